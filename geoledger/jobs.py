@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoledger.operators import layers as L
+from geoledger.operators import summaries as S
+from geoledger.operators import trends as T
 from geoledger.operators import validation as V
 from geoledger.session import read_table
 
@@ -84,3 +87,121 @@ def rule_duplicate_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = V.with_id_copies(raw)
     return df.filter(F.col("_copies") > 1).select("id", F.col("_id_key").alias("id_key"),
                                                   F.col("_copies").alias("copies"))
+
+
+# --- summaries of the stored table ---------------------------------------------------------
+
+def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, STORE)
+
+
+def occurrences_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and state: total, first and last date and centroid."""
+    return S.occurrences_by_city(_store(spark, tables_dir))
+
+
+def occurrences_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: total and percentage of all rows."""
+    return S.occurrences_by_category(_store(spark, tables_dir))
+
+
+def daily_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per occurrence date, gaps not filled."""
+    return S.daily_occurrences(_store(spark, tables_dir))
+
+
+def city_category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per city, state and category, largest first."""
+    return S.city_category_ranking(_store(spark, tables_dir))
+
+
+def map_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean latitude and longitude over all stored rows."""
+    return S.map_center(_store(spark, tables_dir))
+
+
+def heat_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored point for the heat layer."""
+    return S.heat_points(_store(spark, tables_dir))
+
+
+def city_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One marker per city at its centroid, with popup and tooltip."""
+    return S.city_markers(_store(spark, tables_dir))
+
+
+def category_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of its city's rows."""
+    return S.category_share_by_city(_store(spark, tables_dir))
+
+
+def city_category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts with subtotals by state, city and category."""
+    return S.city_category_rollup(_store(spark, tables_dir))
+
+
+def top_categories_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most frequent categories per city, ties kept."""
+    return S.top_categories_per_city(_store(spark, tables_dir))
+
+
+def monthly_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts per category with the change from the previous month."""
+    return T.monthly_category_trend(_store(spark, tables_dir))
+
+
+def rolling_7day_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and day: the day's rows and the trailing seven-day total."""
+    return T.rolling_7day_city_counts(_store(spark, tables_dir))
+
+
+def daily_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City days far above their previous four weeks."""
+    return T.daily_anomalies(_store(spark, tables_dir))
+
+
+def weekly_category_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares trend of weekly counts per category."""
+    return T.weekly_category_slope(_store(spark, tables_dir))
+
+
+def forecast_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-week day-of-week forecast of each city's daily counts."""
+    return T.forecast_daily_counts(_store(spark, tables_dir))
+
+
+# --- map layers ----------------------------------------------------------------------------
+
+def heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point counts per Web Mercator cell at zoom 8 with 15-pixel cells."""
+    return L.heat_grid(_store(spark, tables_dir))
+
+
+def marker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marker clusters per cell for zooms 0 to 18 with 80-pixel cells."""
+    return L.marker_clusters(_store(spark, tables_dir))
+
+
+def sample_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded sample of at most 2,000 stored rows with popup text."""
+    return L.sample_markers(_store(spark, tables_dir))
+
+
+def stratified_city_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 100 seeded rows per city."""
+    return L.stratified_city_sample(_store(spark, tables_dir))
+
+
+def radius_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows within 10 km of (-23.5, -47.5)."""
+    return L.radius_search(_store(spark, tables_dir))
+
+
+def approx_heavy_hitter_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map cells holding at least 0.5% of stored rows."""
+    return L.heavy_hitter_cells(_store(spark, tables_dir))
+
+
+def hot_cell_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected areas of dense map cells."""
+    return L.hot_cell_components(spark, _store(spark, tables_dir))
