@@ -86,7 +86,7 @@ def _on_boundary(ring: Column, px: Column, py: Column) -> Column:
 
 def polygon_contains(polygon: Column, px: Column, py: Column) -> Column:
     """Point in polygon: inside or on the outer ring, and not strictly inside any hole."""
-    outer = F.element_at(polygon, 1)
+    outer = F.try_element_at(polygon, F.lit(1))
     in_outer = _on_boundary(outer, px, py) | (_crossings(outer, px, py) % 2 == 1)
     holes = F.slice(polygon, 2, F.greatest(F.size(polygon) - 1, F.lit(0)))
     in_hole = F.exists(holes, lambda h: ~_on_boundary(h, px, py) & (_crossings(h, px, py) % 2 == 1))

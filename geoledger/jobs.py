@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.operators import layers as L
+from geoledger.operators import profiling as P
+from geoledger.operators import spatial as G
 from geoledger.operators import summaries as S
 from geoledger.operators import trends as T
 from geoledger.operators import validation as V
@@ -205,3 +207,105 @@ def approx_heavy_hitter_cells(spark: SparkSession, tables_dir: str) -> DataFrame
 def hot_cell_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected areas of dense map cells."""
     return L.hot_cell_components(spark, _store(spark, tables_dir))
+
+
+# --- profiles of the raw feed and the batch --------------------------------------------------
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, RAW)
+
+
+def source_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows received, accepted and rejected per landing file, with the arrival span."""
+    return P.source_file_report(V.tag(_raw(spark, tables_dir)))
+
+
+def rejection_rate_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of rejected rows per normalised city and arrival month."""
+    return P.rejection_rate_by_city_month(V.tag(_raw(spark, tables_dir)))
+
+
+def normalize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw category spelling with its normalised category and count."""
+    return P.normalize_categories(_raw(spark, tables_dir))
+
+
+def normalize_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw city spelling with its normalised name and count."""
+    return P.normalize_city_names(_raw(spark, tables_dir))
+
+
+def duplicate_id_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of each repeated raw id."""
+    return P.duplicate_id_groups(_raw(spark, tables_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records delivered more than once verbatim."""
+    return P.exact_duplicate_rows(_raw(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day: rows, dated rows and rows more than three days late."""
+    return P.late_arrivals(_raw(spark, tables_dir))
+
+
+def approx_distinct_ids_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ids per normalised city."""
+    return P.approx_distinct_ids_per_city(_raw(spark, tables_dir))
+
+
+def approx_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate arrival-lag percentiles per normalised city."""
+    return P.approx_arrival_lag_quantiles(_raw(spark, tables_dir))
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows that would break a stored-table constraint, by constraint."""
+    return P.constraint_violations(V.validate(_raw(spark, tables_dir)))
+
+
+def store_batch_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert, update, unchanged or keep per id when the clean batch meets the store."""
+    return P.batch_diff(_store(spark, tables_dir), V.validate(_raw(spark, tables_dir)))
+
+
+def near_duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of stored reports likely describing the same problem."""
+    return P.near_duplicate_pairs(_store(spark, tables_dir))
+
+
+# --- municipality boundaries ------------------------------------------------------------------
+
+def _municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, MUNICIPALITY)
+
+
+def assign_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The municipality polygon containing each stored point."""
+    return G.assign_municipality(_store(spark, tables_dir), _municipality(spark, tables_dir))
+
+
+def occurrences_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored points and their date range per municipality polygon, zero counts included."""
+    return G.occurrences_by_municipality(_store(spark, tables_dir), _municipality(spark, tables_dir))
+
+
+def city_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows whose typed city and state disagree with the containing polygon."""
+    return G.city_name_mismatch(_store(spark, tables_dir), _municipality(spark, tables_dir))
+
+
+def municipality_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences per square kilometre per municipality."""
+    return G.municipality_density(_store(spark, tables_dir), _municipality(spark, tables_dir))
+
+
+def nearest_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest municipality anchor for stored points outside every polygon."""
+    return G.nearest_municipality(_store(spark, tables_dir), _municipality(spark, tables_dir))
+
+
+def municipality_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per municipality (located by the point) and category."""
+    return G.municipality_category_counts(_store(spark, tables_dir), _municipality(spark, tables_dir))
