@@ -7,6 +7,8 @@ checkpoint folder in a fresh sub-folder per run, and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,15 @@ from geoledger.operators import profiling as P
 from geoledger.operators import spatial as G
 from geoledger.operators import summaries as S
 from geoledger.operators import trends as T
+from geoledger.operators import merge as MG
 from geoledger.operators import validation as V
-from geoledger.session import read_table
+from geoledger.plans import maintenance as MT
+from geoledger.plans import stages as ST
+from geoledger.plans import synthetic as SY
+from geoledger.session import checkpoint_dir, new_work_path, read_table
+from geoledger.sources import tables as TB
+from geoledger.sources.csv import read_csv_text, write_csv
+from geoledger.sources.geojson import parsed_features, read_feature_lines, with_feature_checks, write_features
 
 RAW = "occurrence_raw"
 GEOJSON = "occurrence_geojson"
@@ -309,3 +318,205 @@ def nearest_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def municipality_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per municipality (located by the point) and category."""
     return G.municipality_category_counts(_store(spark, tables_dir), _municipality(spark, tables_dir))
+
+
+# --- files, stored tables and stages -----------------------------------------------------------
+
+def read_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records written as a headed CSV folder and read back as text, bound by header name."""
+    path = new_work_path(spark, "raw-csv")
+    write_csv(_raw(spark, tables_dir).select(*V.RECORD_COLUMNS), path)
+    return read_csv_text(spark, path, V.RECORD_COLUMNS)
+
+
+REJECTED_CSV_COLUMNS = ("id", "reason", "occurrence_date", "category", "latitude", "longitude")
+
+
+def write_rejected_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows written as a headed CSV folder (replacing earlier contents) and read back."""
+    path = new_work_path(spark, "rejected-csv")
+    rejected = V.rejected_rows(V.tag(_raw(spark, tables_dir)))
+    write_csv(rejected, path)
+    write_csv(rejected, path)
+    return read_csv_text(spark, path, REJECTED_CSV_COLUMNS)
+
+
+CLEAN_PROPERTIES = ["id", "occurrence_date", "category", "description", "city_name", "state_code",
+                    "latitude", "longitude"]
+
+
+def write_clean_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows written as GeoJSON point features, one per line, and read back."""
+    path = new_work_path(spark, "clean-geojson")
+    clean = V.validate(_raw(spark, tables_dir))
+    write_features(clean, path, CLEAN_PROPERTIES, date_columns=("occurrence_date",))
+    v = F.col("_v")
+    back = read_feature_lines(spark, path).select(F.try_parse_json("feature").alias("_v"))
+    return back.select(
+        F.try_variant_get(v, "$.properties.id", "bigint").alias("id"),
+        *[F.try_variant_get(v, f"$.properties.{c}", "string").alias(c)
+          for c in ("occurrence_date", "category", "description", "city_name", "state_code")],
+        F.try_variant_get(v, "$.properties.latitude", "double").alias("latitude"),
+        F.try_variant_get(v, "$.properties.longitude", "double").alias("longitude"),
+        F.try_variant_get(v, "$.geometry.type", "string").alias("geometry_type"),
+        F.try_variant_get(v, "$.geometry.coordinates[0]", "double").alias("geometry_x"),
+        F.try_variant_get(v, "$.geometry.coordinates[1]", "double").alias("geometry_y"))
+
+
+def _checked_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return with_feature_checks(read_table(spark, tables_dir, GEOJSON))
+
+
+def ingest_geojson_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed point rows of the well-formed exported feature lines.
+
+    Rejected lines are quarantined (line_id, source_file, feature, problem) in a folder beside
+    the job's other outputs.
+    """
+    checkpoint_dir(spark)
+    checked = _checked_features(spark, tables_dir).checkpoint()
+    checked.filter(F.col("problem").isNotNull()).select("line_id", "source_file", "feature", "problem") \
+        .write.mode("overwrite").parquet(new_work_path(spark, "geojson-quarantine"))
+    return parsed_features(checked.drop("source_file"))
+
+
+def geojson_line_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first problem of every exported feature line that fails ingestion."""
+    return _checked_features(spark, tables_dir).filter(F.col("problem").isNotNull()) \
+        .select("line_id", "source_file", "problem")
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored occurrences table after replacing its contents with the batch twice."""
+    root = new_work_path(spark, "full-refresh")
+    name = _table_name("occurrences")
+    batch = _store(spark, tables_dir).select(*TB.OCCURRENCE_COLUMNS)
+    TB.replace(spark, name, batch, root)
+    TB.replace(spark, name, batch, root)
+    return spark.table(name)
+
+
+def date_range_scan(spark: SparkSession, tables_dir: str, start: str = "2024-03-01",
+                    end: str = "2024-05-31") -> DataFrame:
+    """Stored rows dated within [start, end], read from a month-partitioned copy of the table."""
+    path = new_work_path(spark, "by-month")
+    TB.write_partitioned_by_month(_store(spark, tables_dir), path)
+    return TB.read_date_range(spark, path, start, end).select("id", "occurrence_date", "category", "city_name")
+
+
+def spatial_layout_box_scan(spark: SparkSession, tables_dir: str, lat_min: float = -23.8, lat_max: float = -23.2,
+                            lon_min: float = -47.9, lon_max: float = -47.3) -> DataFrame:
+    """Stored rows inside a latitude/longitude box, read from a Z-ordered copy of the table."""
+    path = new_work_path(spark, "z-ordered")
+    TB.write_spatially_clustered(_store(spark, tables_dir), path)
+    return TB.read_box(spark, path, lat_min, lat_max, lon_min, lon_max).select("id", "latitude", "longitude")
+
+
+def load_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constraint check of the clean batch, and the load of both stored tables when it passes."""
+    root = new_work_path(spark, "load")
+    tagged = V.tag(_raw(spark, tables_dir)).checkpoint()
+    summary, _ = ST.load_occurrences(spark, V.clean_rows(tagged), V.rejected_rows(tagged), root, _names())
+    return summary
+
+
+def create_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four summary views defined over the stored table, with their row counts."""
+    name = _table_name("occurrences")
+    spark.catalog.createTable(name, path=f"{tables_dir.rstrip('/')}/{STORE}.parquet", source="parquet")
+    return ST.create_views(spark, name)
+
+
+def build_map_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heat, sample, city and centre layers written as tables, with their sizes."""
+    return ST.build_map_layers(spark, _store(spark, tables_dir), new_work_path(spark, "layers"))
+
+
+def run_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation, loading, views and layers from the raw table, with one row per measure."""
+    return ST.run_all_stages(spark, _raw(spark, tables_dir), new_work_path(spark, "run"), _names())
+
+
+def upsert_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table after merging the clean batch by id."""
+    root = new_work_path(spark, "upsert")
+    name = _table_name("occurrences")
+    TB.replace(spark, name, _store(spark, tables_dir).select(*TB.OCCURRENCE_COLUMNS), root)
+    batch = V.validate(_raw(spark, tables_dir)).filter(F.col("id").isNotNull())
+    MT.apply_batch(spark, name, batch, root, batch_id="occurrence_raw")
+    return spark.table(name)
+
+
+def merge_geojson_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table after merging well-formed exported features by id (greatest line wins)."""
+    from geoledger.functions.text import is_blank, normalize_code, normalize_name
+    root = new_work_path(spark, "geojson-merge")
+    name = _table_name("occurrences")
+    TB.replace(spark, name, _store(spark, tables_dir).select(*TB.OCCURRENCE_COLUMNS), root)
+    checked = _checked_features(spark, tables_dir)
+    checked.filter(F.col("problem").isNotNull()).select("line_id", "source_file", "feature", "problem") \
+        .write.mode("overwrite").parquet(f"{root}/quarantine")
+    feats = parsed_features(checked.drop("source_file"))
+    ok = (feats.filter(F.col("id").isNotNull() & ~is_blank("category")
+                       & V.BRAZIL_BOX.contains(F.col("latitude"), F.col("longitude"))))
+    latest = MG.latest_per_id(ok, "line_id")
+    batch = latest.select(
+        "id", "occurrence_date", normalize_name("category").alias("category"), "description",
+        normalize_name("city_name").alias("city_name"), normalize_code("state_code").alias("state_code"),
+        "latitude", "longitude", "geom")
+    MT.apply_batch(spark, name, batch, root, batch_id="occurrence_geojson")
+    return spark.table(name)
+
+
+def export_layers_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City markers and heat cells written as GeoJSON point features and read back."""
+    path = new_work_path(spark, "layers-geojson")
+    store = _store(spark, tables_dir)
+    key_text = F.coalesce(F.col("city_name"), F.lit("")).cast("string")
+    cities = S.city_markers(store).select(
+        F.lit("cities").alias("layer"),
+        F.concat(key_text, F.lit("/"), F.coalesce(F.col("state_code"), F.lit(""))).alias("feature_key"),
+        F.col("total_occurrences").alias("total"), "popup", "tooltip", "latitude", "longitude")
+    cells = L.heat_grid(store).select(
+        F.lit("cells").alias("layer"),
+        F.concat(F.col("cx").cast("string"), F.lit("/"), F.col("cy").cast("string")).alias("feature_key"),
+        F.col("points").alias("total"), F.lit(None).cast("string").alias("popup"),
+        F.lit(None).cast("string").alias("tooltip"), "latitude", "longitude")
+    both = cities.unionByName(cells)
+    write_features(both, path, ["layer", "feature_key", "total", "popup", "tooltip"])
+    v = F.col("_v")
+    back = read_feature_lines(spark, path).select(F.try_parse_json("feature").alias("_v"))
+    return back.select(
+        F.try_variant_get(v, "$.properties.layer", "string").alias("layer"),
+        F.try_variant_get(v, "$.properties.feature_key", "string").alias("feature_key"),
+        F.try_variant_get(v, "$.properties.total", "bigint").alias("total"),
+        F.try_variant_get(v, "$.geometry.coordinates[0]", "double").alias("longitude"),
+        F.try_variant_get(v, "$.geometry.coordinates[1]", "double").alias("latitude"))
+
+
+def load_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks of each boundary row; well-formed rows replace the stored boundary table."""
+    root = new_work_path(spark, "municipalities")
+    m = _municipality(spark, tables_dir)
+    report = G.boundary_report(m).checkpoint()
+    valid = report.filter("valid").select("id")
+    TB.replace(spark, _table_name("municipalities"), m.join(valid, "id", "left_semi"), root)
+    m.join(report.filter(~F.col("valid")).select("id"), "id", "left_semi") \
+        .write.mode("overwrite").parquet(f"{root}/quarantine")
+    return report
+
+
+def generate_occurrences(spark: SparkSession, tables_dir: str, n: int = 50_000, seed: int = 7) -> DataFrame:
+    """A synthetic raw occurrence file from the municipality list, written as CSV and read back."""
+    path = new_work_path(spark, "generated")
+    write_csv(SY.generate(spark, _municipality(spark, tables_dir), n=n, seed=seed), path)
+    return read_csv_text(spark, path, V.RECORD_COLUMNS)
+
+
+def _names() -> "ST.TableNames":
+    suffix = uuid.uuid4().hex[:8]
+    return ST.TableNames(occurrences=f"occurrences_{suffix}", rejected=f"rejected_occurrences_{suffix}")
+
+
+def _table_name(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:8]}"
