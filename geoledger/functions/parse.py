@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoledger.functions.text import null_if_missing, strip_text
 
 # yyyy-M-d, optionally one space and H:m:s.  ASCII digits only.
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?$"
+DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?: [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
 # A signed decimal with optional fraction and exponent, or inf/infinity, any case.
 NUMBER_PATTERN = r"(?i)^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf(?:inity)?)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -26,20 +26,15 @@ def clean_token(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """The calendar day written as yyyy-M-d (optionally with H:m:s), else NULL.
 
-    Impossible days such as 2023-02-29, other layouts and trailing text all give NULL; the
-    time of day is checked (hour 0-23, minute and second 0-59) and then dropped.
+    One guard pattern fixes the layout (four-digit year other than 0000, one- or two-digit
+    fields); Spark's strict parser then rejects impossible days such as 2023-02-29 and times
+    outside 0-23:0-59:0-59.  The time of day is dropped.
     """
     t = clean_token(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DATE_PATTERN, i)
-
-    has_time = part(4) != ""
-    time_ok = ~has_time | (
-        (part(4).cast("int") <= 23) & (part(5).cast("int") <= 59) & (part(6).cast("int") <= 59)
-    )
-    day = F.try_to_date(F.concat_ws("-", part(1), part(2), part(3)), "yyyy-M-d")
-    return F.when(t.rlike(DATE_PATTERN) & time_ok & (part(1).cast("int") >= 1), day)
+    has_time = F.instr(t, " ") > 0
+    day = F.when(has_time, F.to_date(F.try_to_timestamp(t, F.lit("yyyy-M-d H:m:s")))) \
+        .otherwise(F.try_to_date(t, "yyyy-M-d"))
+    return F.when(t.rlike(DATE_PATTERN), day)
 
 
 def parse_number(c: Column | str) -> Column:

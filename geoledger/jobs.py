@@ -33,43 +33,47 @@ STORE = "occurrence_store"
 MUNICIPALITY = "municipality"
 
 
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, RAW, spread=True)
+
+
 # --- validation ---------------------------------------------------------------------------
 
 def tag_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row with all the validation rules it fails, in rule order."""
-    return V.tag_reasons(read_table(spark, tables_dir, RAW))
+    return V.tag_reasons(_raw(spark, tables_dir))
 
 
 def validate_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, normalised, typed points of the raw feed."""
-    return V.validate(read_table(spark, tables_dir, RAW))
+    return V.validate(_raw(spark, tables_dir))
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined raw rows with their reasons and original text."""
-    return V.rejected_rows(V.tag(read_table(spark, tables_dir, RAW)))
+    return V.rejected_rows(V.tag(_raw(spark, tables_dir)))
 
 
 def validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw, valid, rejected and multi-reason row counts."""
-    return V.validation_counts(V.tag(read_table(spark, tables_dir, RAW)))
+    return V.validation_counts(V.tag(_raw(spark, tables_dir)))
 
 
 def rejection_summary_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per rule label and per exact reason combination."""
-    return V.rejection_summary(V.tag(read_table(spark, tables_dir, RAW)))
+    return V.rejection_summary(V.tag(_raw(spark, tables_dir)))
 
 
 def rule_invalid_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows whose date is missing or not a real day in an accepted form."""
-    df = V.with_row_rules(read_table(spark, tables_dir, RAW).select("id", "occurrence_date", "source_file",
+    df = V.with_row_rules(_raw(spark, tables_dir).select("id", "occurrence_date", "source_file",
                                                                     "category", "latitude", "longitude"))
     return df.filter("_bad_date").select("id", "occurrence_date", "source_file")
 
 
 def rule_blank_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows whose category is missing or only white space."""
-    raw = read_table(spark, tables_dir, RAW)
+    raw = _raw(spark, tables_dir)
     from geoledger.functions.text import is_blank
     return raw.filter(is_blank("category")).select("id", "category", "source_file")
 
@@ -77,7 +81,7 @@ def rule_blank_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows with a missing or non-numeric latitude or longitude."""
     from geoledger.functions.parse import parse_number
-    raw = read_table(spark, tables_dir, RAW)
+    raw = _raw(spark, tables_dir)
     return (raw.filter(parse_number("latitude").isNull() | parse_number("longitude").isNull())
             .select("id", "latitude", "longitude", "source_file"))
 
@@ -85,7 +89,7 @@ def rule_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_outside_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows whose numeric coordinates fall outside the national bounding box."""
     from geoledger.functions.parse import parse_number
-    raw = read_table(spark, tables_dir, RAW).select(
+    raw = _raw(spark, tables_dir).select(
         "id", "latitude", "longitude",
         parse_number("latitude").alias("lat"), parse_number("longitude").alias("lon"))
     inside = V.BRAZIL_BOX.contains(F.col("lat"), F.col("lon"))
@@ -94,7 +98,7 @@ def rule_outside_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_duplicate_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row whose id key occurs on two or more rows, with the number of copies."""
-    raw = read_table(spark, tables_dir, RAW).select("id")
+    raw = _raw(spark, tables_dir).select("id")
     df = V.with_id_copies(raw)
     return df.filter(F.col("_copies") > 1).select("id", F.col("_id_key").alias("id_key"),
                                                   F.col("_copies").alias("copies"))
@@ -220,8 +224,6 @@ def hot_cell_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- profiles of the raw feed and the batch --------------------------------------------------
 
-def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, RAW)
 
 
 def source_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def with_group_count(df: DataFrame, keys: list[str], name: str,
                      hot_share: float = HOT_SHARE, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """`df` plus column `name` = number of rows of `df` sharing the values of `keys`."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    total = counts.agg(F.coalesce(F.sum(name), F.lit(0))).scalar()
+    total = df.select(F.count(F.lit(1))).scalar()
 
     hk = [f"_hot_k{i}" for i in range(len(keys))]
     hot = (counts.filter(F.col(name) >= total * F.lit(hot_share))

@@ -9,9 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 WORK_SUBDIR = "geoledger-work"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Parquet table `<tables_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A Parquet table `<tables_dir>/<name>.parquet`.
+
+    With `spread`, a scan yielding fewer splits than the cluster's default parallelism (a small
+    file with one row group, say) is round-robin repartitioned so per-row work uses every core.
+    Large inputs already arrive in many splits and are left alone.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin repartition `df` to the default parallelism when it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
