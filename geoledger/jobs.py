@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.operators import layers as L
+from geoledger.operators import learning as ML
 from geoledger.operators import profiling as P
 from geoledger.operators import spatial as G
 from geoledger.operators import summaries as S
@@ -522,3 +523,25 @@ def _names() -> "ST.TableNames":
 
 def _table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:8]}"
+
+
+# --- models --------------------------------------------------------------------------------
+
+def kmeans_occurrence_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """k spatial clusters of stored points: centre, size and mean distance to the centre."""
+    _, summary = ML.kmeans_clusters(_store(spark, tables_dir), k=k)
+    return summary
+
+
+def predict_blank_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested categories for raw rows rejected with a blank category, from a model trained on
+    stored descriptions; the model is saved and its held-out accuracy recorded beside it."""
+    from geoledger.functions.text import is_blank, null_if_missing
+    trained = ML.train_category_model(_store(spark, tables_dir))
+    path = new_work_path(spark, "category-model")
+    trained.model.write().overwrite().save(f"{path}/model")
+    spark.createDataFrame([(trained.held_out_accuracy, trained.held_out_rows)],
+                          "held_out_accuracy double, held_out_rows long").write.mode("overwrite").parquet(f"{path}/metrics")
+    raw = _raw(spark, tables_dir)
+    blank = raw.filter(is_blank("category") & null_if_missing("description").isNotNull()).select("id", "description")
+    return ML.predict_categories(trained.model, blank).select("id", "description", "predicted_category")

@@ -182,3 +182,23 @@ def boundary_report(municipality: DataFrame) -> DataFrame:
         "id", "city_code", "city_name", "state_code",
         F.size(geom).cast("int").alias("polygons"), F.size(rings).cast("int").alias("rings"),
         n_points.cast("int").alias("points"), F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
+# --- reference SQL (DuckDB) over `municipality` ------------------------------------------------
+
+BOUNDARY_REPORT_SQL = r"""
+WITH g AS (SELECT *, coalesce(geom, []) AS gg FROM municipality),
+f AS (SELECT *, flatten(gg) AS rings FROM g)
+SELECT id, city_code, city_name, state_code, CAST(len(gg) AS INT) AS polygons, CAST(len(rings) AS INT) AS rings,
+  CAST(coalesce(list_sum(list_transform(rings, lambda r: len(r))), 0) AS INT) AS points,
+  coalesce(
+    city_name IS NOT NULL AND regexp_replace(city_name, '^\s+|\s+$', '', 'g') <> ''
+    AND regexp_full_match(regexp_replace(coalesce(state_code, ''), '^\s+|\s+$', '', 'g'), '\p{L}{2}')
+    AND len(gg) >= 1 AND list_bool_and(list_transform(gg, lambda p: len(coalesce(p, [])) >= 1))
+    AND coalesce(list_bool_and(list_transform(rings, lambda r:
+          len(r) >= 4 AND r[1].x = r[-1].x AND r[1].y = r[-1].y
+          AND list_bool_and(list_transform(r, lambda p: p IS NOT NULL AND p.x BETWEEN -180 AND 180
+                                                         AND p.y BETWEEN -90 AND 90)))), true),
+    false) AS valid
+FROM f
+"""

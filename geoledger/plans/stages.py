@@ -169,3 +169,46 @@ def run_all_stages(spark: SparkSession, raw: DataFrame, root: str, names: TableN
     order = ["raw_rows", "valid_rows", "rejected_rows", "violations", "loaded", "stored_rows", "stored_rejected",
              "view_rows", "heat_rows", "sample_rows", "city_rows"]
     return spark.createDataFrame([(k, measures[k]) for k in order], "measure string, value bigint")
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+def _reference_sql():
+    from geoledger.operators.summaries import (
+        CITY_CATEGORY_RANKING_SQL, CITY_MARKERS_SQL, DAILY_OCCURRENCES_SQL, OCCURRENCES_BY_CATEGORY_SQL,
+        OCCURRENCES_BY_CITY_SQL,
+    )
+    from geoledger.operators.validation import TAGGED_RAW_SQL, _sql_missing_to_null, _sql_strip, _sql_title
+    clean = f"""
+      SELECT p_id AS id, {_sql_title(_sql_strip(_sql_missing_to_null('category')))} AS category,
+        {_sql_title(_sql_strip(_sql_missing_to_null('city_name')))} AS city_name,
+        upper({_sql_strip(_sql_missing_to_null('state_code'))}) AS state_code, p_lat AS latitude, p_lon AS longitude
+      FROM tagged WHERE reason = ''"""
+    checks = f"""
+WITH tagged AS ({TAGGED_RAW_SQL}), clean AS ({clean}),
+c AS (SELECT count_if(id IS NULL) AS not_null_id, count_if(category IS NULL) AS not_null_category,
+        count_if(latitude IS NULL) AS not_null_latitude, count_if(longitude IS NULL) AS not_null_longitude,
+        count_if(longitude IS NULL OR latitude IS NULL) AS not_null_geom,
+        COUNT(id) - COUNT(DISTINCT id) AS unique_id, count_if(length(category) > 100) AS category_length,
+        count_if(length(city_name) > 150) AS city_length, count_if(length(state_code) > 2) AS state_length,
+        (SELECT count_if(reason IS NULL) FROM tagged WHERE reason <> '') AS not_null_reason FROM clean),
+u AS (UNPIVOT c ON COLUMNS(*) INTO NAME constraint_name VALUE violations)
+SELECT constraint_name, CAST(violations AS BIGINT) AS violations,
+  (SELECT SUM(violations) FROM u) = 0 AS loaded FROM u
+"""
+    views = f"""
+SELECT 'vw_occurrences_by_city' AS view_name, COUNT(*) AS total_rows FROM ({OCCURRENCES_BY_CITY_SQL})
+UNION ALL SELECT 'vw_occurrences_by_category', COUNT(*) FROM ({OCCURRENCES_BY_CATEGORY_SQL})
+UNION ALL SELECT 'vw_daily_occurrences', COUNT(*) FROM ({DAILY_OCCURRENCES_SQL})
+UNION ALL SELECT 'vw_city_category_ranking', COUNT(*) FROM ({CITY_CATEGORY_RANKING_SQL})
+"""
+    layers = f"""
+SELECT 'heat' AS layer, COUNT(*) AS total_rows FROM occurrence_store WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+UNION ALL SELECT 'sample', least(2000, COUNT(*)) FROM occurrence_store
+UNION ALL SELECT 'cities', COUNT(*) FROM ({CITY_MARKERS_SQL})
+UNION ALL SELECT 'centre', 1
+"""
+    return checks, views, layers
+
+
+LOAD_OCCURRENCES_SQL, CREATE_VIEWS_SQL, BUILD_MAP_LAYERS_SQL = _reference_sql()

@@ -66,3 +66,17 @@ def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...], mult
     df = (spark.read.options(**READ_OPTIONS).option("header", "true").option("enforceSchema", "true")
           .option("multiLine", multi_line).schema(schema).csv(path))
     return df.select(*[null_if_missing(F.col(positional[header.index(c)])).alias(c) for c in columns])
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+def _reference_sql():
+    from geoledger.operators.validation import REJECTED_ROWS_SQL, RECORD_COLUMNS, _sql_missing_to_null
+    raw = ", ".join(f"{_sql_missing_to_null(c)} AS {c}" for c in RECORD_COLUMNS)
+    read_back = f"SELECT {raw} FROM occurrence_raw"
+    rejected = (f"SELECT CAST(id AS VARCHAR) AS id, reason, occurrence_date, category, latitude, longitude "
+                f"FROM ({REJECTED_ROWS_SQL})")
+    return read_back, rejected
+
+
+READ_RAW_CSV_SQL, WRITE_REJECTED_CSV_SQL = _reference_sql()

@@ -94,3 +94,72 @@ def parsed_features(checked: DataFrame) -> DataFrame:
 def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
     """A folder of feature lines as a `feature` text column."""
     return spark.read.text(path).withColumnRenamed("value", "feature")
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------------
+
+_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+GEOJSON_CHECKS_SQL = f"""
+SELECT *,
+  CASE WHEN NOT coalesce(json_valid(feature), false) OR json_type(feature) <> 'OBJECT' THEN 'not_json'
+       WHEN coalesce(json_type(feature, '$.type'), '') <> 'VARCHAR' OR feature->>'$.type' <> 'Feature' THEN 'not_feature'
+       WHEN coalesce(json_type(feature, '$.properties'), '') <> 'OBJECT' THEN 'no_properties'
+       WHEN coalesce(json_type(feature, '$.geometry'), 'NULL') = 'NULL' THEN 'no_geometry'
+       WHEN coalesce(json_type(feature, '$.geometry.type'), '') <> 'VARCHAR'
+            OR feature->>'$.geometry.type' <> 'Point' THEN 'not_point'
+       WHEN coalesce(json_type(feature, '$.geometry.coordinates'), '') <> 'ARRAY'
+            OR json_array_length(feature, '$.geometry.coordinates') <> 2
+            OR coalesce(json_type(feature, '$.geometry.coordinates[0]'), '') NOT IN {_NUM}
+            OR coalesce(json_type(feature, '$.geometry.coordinates[1]'), '') NOT IN {_NUM} THEN 'bad_coordinates'
+  END AS problem
+FROM occurrence_geojson
+"""
+
+GEOJSON_LINE_PROBLEMS_SQL = f"SELECT line_id, source_file, problem FROM ({GEOJSON_CHECKS_SQL}) WHERE problem IS NOT NULL"
+
+
+def _str(name: str) -> str:
+    return f"CASE WHEN json_type(feature, '$.properties.{name}') = 'VARCHAR' THEN feature->>'$.properties.{name}' END"
+
+
+INGEST_GEOJSON_FEATURES_SQL = f"""
+SELECT line_id,
+  CASE WHEN json_type(feature, '$.properties.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(feature->>'$.properties.id' AS BIGINT)
+       WHEN json_type(feature, '$.properties.id') = 'VARCHAR' AND regexp_full_match(feature->>'$.properties.id', '[0-9]+')
+       THEN TRY_CAST(feature->>'$.properties.id' AS BIGINT) END AS id,
+  CASE WHEN regexp_full_match({_str('occurrence_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN TRY_CAST({_str('occurrence_date')} AS DATE) END AS occurrence_date,
+  {_str('category')} AS category, {_str('description')} AS description, {_str('city_name')} AS city_name,
+  {_str('state_code')} AS state_code,
+  CAST(feature->>'$.geometry.coordinates[1]' AS DOUBLE) AS latitude,
+  CAST(feature->>'$.geometry.coordinates[0]' AS DOUBLE) AS longitude,
+  {{'x': CAST(feature->>'$.geometry.coordinates[0]' AS DOUBLE),
+    'y': CAST(feature->>'$.geometry.coordinates[1]' AS DOUBLE)}} AS geom
+FROM ({GEOJSON_CHECKS_SQL}) WHERE problem IS NULL
+"""
+
+
+def _clean_geojson_sql():
+    from geoledger.operators.validation import CLEAN_ROWS_SQL
+    return f"""
+SELECT id, strftime(occurrence_date, '%Y-%m-%d') AS occurrence_date, category, description, city_name, state_code,
+  latitude, longitude, 'Point' AS geometry_type, longitude AS geometry_x, latitude AS geometry_y
+FROM ({CLEAN_ROWS_SQL})
+"""
+
+
+WRITE_CLEAN_GEOJSON_SQL = _clean_geojson_sql()
+
+
+def _layers_sql():
+    from geoledger.operators.layers import HEAT_GRID_SQL
+    return f"""
+SELECT 'cities' AS layer, coalesce(city_name, '') || '/' || coalesce(state_code, '') AS feature_key,
+  COUNT(*) AS total, AVG(longitude) AS longitude, AVG(latitude) AS latitude
+FROM occurrence_store GROUP BY city_name, state_code
+UNION ALL
+SELECT 'cells', CAST(cx AS VARCHAR) || '/' || CAST(cy AS VARCHAR), points, longitude, latitude FROM ({HEAT_GRID_SQL})
+"""
+
+
+EXPORT_LAYERS_GEOJSON_SQL = _layers_sql()

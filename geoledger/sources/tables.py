@@ -132,3 +132,19 @@ def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
         out = out.repartition(partitions)
     (out.write.mode("overwrite").option("truncate", "true")
      .jdbc(url, table, properties=properties or {}))
+
+
+# --- reference SQL (DuckDB) over `occurrence_store` ---------------------------------------
+
+FULL_REFRESH_SQL = """
+SELECT id, occurrence_date, category, description, city_name, state_code, latitude, longitude, geom, created_at
+FROM occurrence_store
+"""
+DATE_RANGE_SCAN_SQL = """
+SELECT id, occurrence_date, category, city_name FROM occurrence_store
+WHERE occurrence_date BETWEEN DATE '2024-03-01' AND DATE '2024-05-31'
+"""
+SPATIAL_LAYOUT_BOX_SCAN_SQL = """
+SELECT id, latitude, longitude FROM occurrence_store
+WHERE latitude BETWEEN -23.8 AND -23.2 AND longitude BETWEEN -47.9 AND -47.3
+"""
