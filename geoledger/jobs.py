@@ -545,3 +545,8 @@ def predict_blank_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     blank = raw.filter(is_blank("category") & null_if_missing("description").isNotNull()).select("id", "description")
     return ML.predict_categories(trained.model, blank).select("id", "description", "predicted_category")
+
+
+def validated_city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-city totals, date span and centroid of the freshly validated raw feed."""
+    return S.occurrences_by_city(V.validate(_raw(spark, tables_dir)))

@@ -286,3 +286,11 @@ RULE_DUPLICATE_ID_SQL = f"""
 WITH tagged AS ({TAGGED_RAW_SQL})
 SELECT id, id_key, COUNT(*) OVER (PARTITION BY id_key) AS copies FROM tagged QUALIFY copies > 1
 """
+
+VALIDATED_CITY_SUMMARY_SQL = f"""
+WITH clean AS ({CLEAN_ROWS_SQL})
+SELECT city_name, state_code, COUNT(*) AS total_occurrences, MIN(occurrence_date) AS first_occurrence_date,
+  MAX(occurrence_date) AS last_occurrence_date, AVG(latitude) AS latitude, AVG(longitude) AS longitude,
+  {{'x': AVG(longitude), 'y': AVG(latitude)}} AS geom
+FROM clean GROUP BY city_name, state_code
+"""
