@@ -30,7 +30,12 @@ def parse_date(c: Column | str) -> Column:
     fields); Spark's strict parser then rejects impossible days such as 2023-02-29 and times
     outside 0-23:0-59:0-59.  The time of day is dropped.
     """
-    t = clean_token(c)
+    return parse_clean_date(clean_token(c))
+
+
+def parse_clean_date(t: Column | str) -> Column:
+    """`parse_date` of text already passed through `clean_token`."""
+    t = _col(t)
     has_time = F.instr(t, " ") > 0
     day = F.when(has_time, F.to_date(F.try_to_timestamp(t, F.lit("yyyy-M-d H:m:s")))) \
         .otherwise(F.try_to_date(t, "yyyy-M-d"))
@@ -39,7 +44,12 @@ def parse_date(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """A double from decimal text (infinity allowed), else NULL; NaN and Java literals are refused."""
-    t = clean_token(c)
+    return parse_clean_number(clean_token(c))
+
+
+def parse_clean_number(t: Column | str) -> Column:
+    """`parse_number` of text already passed through `clean_token`."""
+    t = _col(t)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoledger.functions.geometry import make_point
-from geoledger.functions.parse import id_key, parse_date, parse_id, parse_number
+from geoledger.functions.parse import (
+    clean_token, id_key, parse_clean_date, parse_clean_number, parse_id,
+)
 from geoledger.functions.text import (
     is_blank, normalize_code, normalize_name, null_if_missing,
 )
@@ -62,13 +64,19 @@ def with_row_rules(raw: DataFrame, box: BoundingBox = BRAZIL_BOX) -> DataFrame:
     """Add parsed values and the four per-row rule flags (no shuffle).
 
     Added columns: `_date`, `_lat`, `_lon`, `_bad_date`, `_blank_category`, `_bad_coords`,
-    `_outside`.
+    `_outside`.  Each raw field is cleaned once (missing tokens to NULL, white space stripped) in
+    its own projection, so the parsers reuse the cleaned text rather than repeating the clean-up.
     """
-    df = raw.withColumns({
-        "_date": parse_date("occurrence_date"),
-        "_lat": parse_number("latitude"),
-        "_lon": parse_number("longitude"),
+    cleaned = raw.withColumns({
+        "_date_t": clean_token("occurrence_date"),
+        "_lat_t": clean_token("latitude"),
+        "_lon_t": clean_token("longitude"),
     })
+    df = cleaned.withColumns({
+        "_date": parse_clean_date("_date_t"),
+        "_lat": parse_clean_number("_lat_t"),
+        "_lon": parse_clean_number("_lon_t"),
+    }).drop("_date_t", "_lat_t", "_lon_t")
     return df.withColumns({
         "_bad_date": F.col("_date").isNull(),
         "_blank_category": is_blank("category"),

@@ -212,3 +212,40 @@ UNION ALL SELECT 'centre', 1
 
 
 LOAD_OCCURRENCES_SQL, CREATE_VIEWS_SQL, BUILD_MAP_LAYERS_SQL = _reference_sql()
+
+
+def _run_all_sql():
+    from geoledger.operators.validation import TAGGED_RAW_SQL, _sql_missing_to_null, _sql_strip, _sql_title
+    name = _sql_title(_sql_strip(_sql_missing_to_null("city_name")))
+    cat = _sql_title(_sql_strip(_sql_missing_to_null("category")))
+    state = f"upper({_sql_strip(_sql_missing_to_null('state_code'))})"
+    return f"""
+WITH tagged AS ({TAGGED_RAW_SQL}),
+clean AS (SELECT p_id AS id, p_date AS d, {cat} AS category, {name} AS city_name, {state} AS state_code,
+            p_lat AS latitude, p_lon AS longitude FROM tagged WHERE reason = ''),
+v AS (SELECT count_if(id IS NULL) + count_if(category IS NULL) + count_if(latitude IS NULL)
+        + count_if(longitude IS NULL) + count_if(latitude IS NULL OR longitude IS NULL)
+        + (COUNT(id) - COUNT(DISTINCT id)) + count_if(length(category) > 100) + count_if(length(city_name) > 150)
+        + count_if(length(state_code) > 2) AS violations FROM clean),
+m AS (SELECT (SELECT COUNT(*) FROM tagged) AS raw_rows, (SELECT COUNT(*) FROM clean) AS valid_rows,
+        (SELECT count_if(reason <> '') FROM tagged) AS rejected_rows, v.violations,
+        CASE WHEN v.violations = 0 THEN 1 ELSE 0 END AS loaded FROM v),
+views AS (SELECT (SELECT COUNT(DISTINCT (city_name, state_code)) FROM clean)
+        + (SELECT COUNT(DISTINCT category) FROM clean) + (SELECT COUNT(DISTINCT d) FROM clean)
+        + (SELECT COUNT(*) FROM (SELECT DISTINCT city_name, state_code, category FROM clean)) AS n)
+SELECT measure, value FROM (
+  SELECT 'raw_rows' AS measure, raw_rows AS value FROM m
+  UNION ALL SELECT 'valid_rows', valid_rows FROM m
+  UNION ALL SELECT 'rejected_rows', rejected_rows FROM m
+  UNION ALL SELECT 'violations', violations FROM m
+  UNION ALL SELECT 'loaded', loaded FROM m
+  UNION ALL SELECT 'stored_rows', CASE WHEN loaded = 1 THEN valid_rows ELSE 0 END FROM m
+  UNION ALL SELECT 'stored_rejected', CASE WHEN loaded = 1 THEN rejected_rows ELSE 0 END FROM m
+  UNION ALL SELECT 'view_rows', CASE WHEN loaded = 1 THEN (SELECT n FROM views) END FROM m
+  UNION ALL SELECT 'heat_rows', CASE WHEN loaded = 1 THEN valid_rows END FROM m
+  UNION ALL SELECT 'sample_rows', CASE WHEN loaded = 1 THEN least(2000, valid_rows) END FROM m
+  UNION ALL SELECT 'city_rows', CASE WHEN loaded = 1 THEN (SELECT COUNT(DISTINCT (city_name, state_code)) FROM clean) END FROM m)
+"""
+
+
+RUN_ALL_STAGES_SQL = _run_all_sql()

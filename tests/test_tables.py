@@ -91,3 +91,28 @@ def test_z_order_key_interleaves(spark):
     df = spark.createDataFrame([(-90.0, -180.0), (90.0, 180.0)], "latitude double, longitude double")
     keys = [r[0] for r in df.select(TB.z_order_key()).collect()]
     assert keys[0] == 0 and keys[1] == (1 << 32) - 1
+
+
+def test_run_all_stages_end_to_end_and_rerun(spark):
+    """A clean batch with one planted defect of each kind loads, builds views and layers, and a
+    rerun leaves the same measures."""
+    rows = []
+    for i in range(1, 41):
+        rows.append((str(i), f"2024-01-{(i % 28) + 1:02d}", ["Furto", "Roubo"][i % 2], "texto", ["a", "b", "c"][i % 3],
+                     "SP", f"{-23 - i / 100:.6f}", f"{-46 - i / 100:.6f}", "f.csv", None))
+    rows += [("41", "data_invalida", "Furto", "x", "a", "SP", "-23.1", "-46.1", "f.csv", None),
+             ("42", "2024-01-02", "", "x", "a", "SP", "-23.1", "-46.1", "f.csv", None),
+             ("43", "2024-01-02", "Furto", "x", "a", "SP", None, "-46.1", "f.csv", None),
+             ("44", "2024-01-02", "Furto", "x", "a", "SP", "80", "120", "f.csv", None)]
+    raw = spark.createDataFrame(rows, "id string, occurrence_date string, category string, description string, "
+                                      "city_name string, state_code string, latitude string, longitude string, "
+                                      "source_file string, received_at timestamp_ntz")
+    root = new_work_path(spark, "t-run")
+    names = ST.TableNames(occurrences=f"o_{uuid.uuid4().hex[:8]}", rejected=f"r_{uuid.uuid4().hex[:8]}")
+    first = {r.measure: r.value for r in ST.run_all_stages(spark, raw, root, names).collect()}
+    assert first["raw_rows"] == 44 and first["valid_rows"] == 40 and first["rejected_rows"] == 4
+    assert first["loaded"] == 1 and first["stored_rows"] == 40 and first["stored_rejected"] == 4
+    assert first["heat_rows"] == 40 and first["sample_rows"] == 40 and first["city_rows"] == 3
+    assert first["view_rows"] == 3 + 2 + 28 + 6
+    again = {r.measure: r.value for r in ST.run_all_stages(spark, raw, root, names).collect()}
+    assert again == first
