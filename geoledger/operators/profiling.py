@@ -11,6 +11,7 @@ from geoledger.functions.text import is_blank, normalize_name, normalize_name_or
 from geoledger.operators.skew import with_group_count
 from geoledger.operators.summaries import percent_of
 from geoledger.operators.validation import RECORD_COLUMNS
+from geoledger.session import checkpoint_dir
 
 SECONDS_PER_DAY = 86400.0
 
@@ -176,20 +177,25 @@ def near_duplicate_pairs(store: DataFrame, threshold: float = 0.8) -> DataFrame:
     freq = exploded.groupBy(*keys, "word").agg(_n().alias("freq"))
     ranked = (exploded.join(freq, keys + ["word"])
               .groupBy("id", *keys).agg(F.array_sort(F.collect_list(F.struct("freq", "word"))).alias("_ordered")))
+    # The ranking feeds both sides of the candidate join and the final scoring: cut its lineage
+    # once (reliable checkpoint in the shared checkpoint folder) instead of recomputing it.
+    checkpoint_dir(store.sparkSession)
+    ranked = ranked.checkpoint()
     size = F.size("_ordered")
     prefix_len = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)) + 1
-    prefixes = ranked.select("id", *keys, F.transform("_ordered", lambda s: s["word"]).alias("words"),
+    prefixes = ranked.select("id", *keys, size.alias("n"),
                              F.explode(F.slice("_ordered", 1, prefix_len)).alias("_p"))
-    prefixes = prefixes.select("id", *keys, "words", F.col("_p.word").alias("token"))
-    a = prefixes.select(*[F.col(c) for c in keys], "token", F.col("id").alias("id_a"), F.col("words").alias("wa"))
-    b = prefixes.select(*[F.col(c) for c in keys], "token", F.col("id").alias("id_b"), F.col("words").alias("wb"))
-    cand = a.join(b, keys + ["token"]).filter(F.col("id_a") < F.col("id_b"))
-    cand = cand.filter((F.size("wb") >= F.size("wa") * threshold - 1e-9)
-                       & (F.size("wa") >= F.size("wb") * threshold - 1e-9))
-    cand = cand.select("id_a", "id_b", "wa", "wb").dropDuplicates(["id_a", "id_b"])
-    inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.size(F.array_union("wa", "wb"))
-    scored = cand.select("id_a", "id_b", inter.alias("_i"), union.alias("_u"))
+    prefixes = prefixes.select("id", *keys, "n", F.col("_p.word").alias("token"))
+    a = prefixes.select(*keys, "token", F.col("id").alias("id_a"), F.col("n").alias("na"))
+    b = prefixes.select(*keys, "token", F.col("id").alias("id_b"), F.col("n").alias("nb"))
+    cand = (a.join(b, keys + ["token"]).filter(F.col("id_a") < F.col("id_b"))
+            .filter((F.col("nb") >= F.col("na") * threshold - 1e-9) & (F.col("na") >= F.col("nb") * threshold - 1e-9))
+            .select("id_a", "id_b").distinct())
+    words = ranked.select("id", F.transform("_ordered", lambda s: s["word"]).alias("w"))
+    wa = words.select(F.col("id").alias("id_a"), F.col("w").alias("wa"))
+    wb = words.select(F.col("id").alias("id_b"), F.col("w").alias("wb"))
+    scored = cand.join(wa, "id_a").join(wb, "id_b").select(
+        "id_a", "id_b", F.size(F.array_intersect("wa", "wb")).alias("_i"), F.size(F.array_union("wa", "wb")).alias("_u"))
     return (scored.filter(F.col("_i") >= F.col("_u") * F.lit(threshold) - 1e-9)
             .select("id_a", "id_b", (F.col("_i") / F.col("_u")).alias("similarity")))
 
