@@ -394,8 +394,8 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_path(spark, "full-refresh")
     name = _table_name("occurrences")
     batch = _store(spark, tables_dir).select(*TB.OCCURRENCE_COLUMNS)
-    TB.replace(spark, name, batch, root)
-    TB.replace(spark, name, batch, root)
+    TB.replace(spark, name, batch, root, TB.OCCURRENCE_BUCKETS)
+    TB.replace(spark, name, batch, root, TB.OCCURRENCE_BUCKETS)
     return spark.table(name)
 
 
@@ -444,7 +444,7 @@ def upsert_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table after merging the clean batch by id."""
     root = new_work_path(spark, "upsert")
     name = _table_name("occurrences")
-    TB.replace(spark, name, _store(spark, tables_dir).select(*TB.OCCURRENCE_COLUMNS), root)
+    TB.replace(spark, name, _store(spark, tables_dir).select(*TB.OCCURRENCE_COLUMNS), root, TB.OCCURRENCE_BUCKETS)
     batch = V.validate(_raw(spark, tables_dir)).filter(F.col("id").isNotNull())
     MT.apply_batch(spark, name, batch, root, batch_id="occurrence_raw")
     return spark.table(name)
@@ -455,7 +455,7 @@ def merge_geojson_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     from geoledger.functions.text import is_blank, normalize_code, normalize_name
     root = new_work_path(spark, "geojson-merge")
     name = _table_name("occurrences")
-    TB.replace(spark, name, _store(spark, tables_dir).select(*TB.OCCURRENCE_COLUMNS), root)
+    TB.replace(spark, name, _store(spark, tables_dir).select(*TB.OCCURRENCE_COLUMNS), root, TB.OCCURRENCE_BUCKETS)
     checked = _checked_features(spark, tables_dir)
     checked.filter(F.col("problem").isNotNull()).select("line_id", "source_file", "feature", "problem") \
         .write.mode("overwrite").parquet(f"{root}/quarantine")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geoledger.operators.merge import merge_by_id, merge_counts
 from geoledger.sources import tables as TB
 
-LOG_DDL = "batch_id STRING, fingerprint STRING, version_path STRING, applied_at TIMESTAMP_NTZ"
+LOG_DDL = "batch_id STRING, fingerprint STRING, version STRING, applied_at TIMESTAMP_NTZ"
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -31,18 +31,13 @@ def apply_batch(spark: SparkSession, table: str, batch: DataFrame, root: str, ba
     fp = fingerprint(batch)
     done = spark.table(log).filter((F.col("batch_id") == batch_id) & (F.col("fingerprint") == fp)).collect()
     if done:
-        path = done[0].version_path
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
+        TB.publish(spark, table, done[0].version)
         return spark.createDataFrame([(0, 0, 0)], "inserted long, updated long, unchanged long")
     current = spark.table(table)
     counts = merge_counts(current, batch).collect()[0]
     at = TB.load_time()
-    merged = merge_by_id(current, batch, at)
-    path = TB.version_path(root, table)
-    merged.write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame([(batch_id, fp, path, at)], LOG_DDL)
+    version = TB.stage(spark, table, merge_by_id(current, batch, at), root, TB.OCCURRENCE_BUCKETS)
+    entry = spark.createDataFrame([(batch_id, fp, version, at)], LOG_DDL)
     TB.replace(spark, log, spark.table(log).unionByName(entry), root)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(table)
+    TB.publish(spark, table, version)
     return spark.createDataFrame([tuple(counts)], "inserted long, updated long, unchanged long")

@@ -64,13 +64,14 @@ def load_occurrences(spark: SparkSession, clean: DataFrame, rejected: DataFrame,
     the attempt.  Nothing is written before all checks pass; on failure the tables keep their
     previous contents.
     """
-    TB.create_if_missing(spark, names.occurrences, TB.OCCURRENCES_DDL, root)
+    TB.create_if_missing(spark, names.occurrences, TB.OCCURRENCES_DDL, root, TB.OCCURRENCE_BUCKETS)
     TB.create_if_missing(spark, names.rejected, TB.REJECTED_DDL, root)
     summary = constraint_summary(clean, rejected).collect()
     loaded = all(r.violations == 0 for r in summary)
     if loaded:
         at = TB.load_time()
-        TB.replace(spark, names.occurrences, TB.stamp(clean, at).select(*TB.OCCURRENCE_COLUMNS), root)
+        TB.replace(spark, names.occurrences, TB.stamp(clean, at).select(*TB.OCCURRENCE_COLUMNS), root,
+                   TB.OCCURRENCE_BUCKETS)
         TB.replace(spark, names.rejected, TB.stamp(rejected, at).select(*TB.REJECTED_COLUMNS), root)
     counts = {"stored_rows": TB.row_count(spark, names.occurrences),
               "stored_rejected": TB.row_count(spark, names.rejected)}

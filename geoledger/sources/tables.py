@@ -1,9 +1,10 @@
 """Stored tables: Parquet folders registered in the Spark catalog, replaced by staging.
 
-A replacement writes the new contents to a fresh version folder first and only then points the
-catalog table at it (`ALTER TABLE ... SET LOCATION`).  Readers resolving the table see the old
-or the new version, never a half-written one, and a write that fails leaves the table as it
-was.  Old version folders are left in place for the operator's retention policy.
+A replacement writes the new contents as a fresh version (its own folder and catalog table)
+first, and only then points the table's name at it (`CREATE OR REPLACE VIEW name AS SELECT *
+FROM version`).  Readers resolving the name see the old or the new version, never a
+half-written one, and a write that fails leaves the name as it was.  Old versions are left in
+place for the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ REJECTED_DDL = ("id BIGINT, reason STRING, occurrence_date STRING, category STRI
 MUNICIPALITIES_DDL = ("id INT, city_code STRING, city_name STRING, state_code STRING, "
                       "geom ARRAY<ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>>, created_at TIMESTAMP_NTZ")
 
+# Stored occurrences are bucketed by id so merges and diffs by id do not reshuffle the store.
+OCCURRENCE_BUCKETS = (32, "id")
+
 OCCURRENCE_COLUMNS = ("id", "occurrence_date", "category", "description", "city_name", "state_code",
                       "latitude", "longitude", "geom", "created_at")
 REJECTED_COLUMNS = ("id", "reason", "occurrence_date", "category", "latitude", "longitude", "created_at")
@@ -42,23 +46,42 @@ def version_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/v-{datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def create_if_missing(spark: SparkSession, name: str, ddl: str, root: str) -> None:
+def create_if_missing(spark: SparkSession, name: str, ddl: str, root: str,
+                      bucket: tuple[int, str] | None = None) -> None:
     """Create an empty stored table with the given layout unless it exists."""
     if not spark.catalog.tableExists(name):
         empty = spark.createDataFrame([], ddl)
-        replace(spark, name, empty, root)
+        replace(spark, name, empty, root, bucket)
 
 
-def replace(spark: SparkSession, name: str, df: DataFrame, root: str) -> str:
-    """Stage `df` as a new version of table `name` under `root`, then switch the table to it."""
+def stage(spark: SparkSession, name: str, df: DataFrame, root: str, bucket: tuple[int, str] | None = None) -> str:
+    """Write `df` as a new, not yet visible version of `name`; returns the version's table name.
+
+    With `bucket=(n, column)` the version is bucketed and sorted by that column, so later joins
+    on it (merges, diffs) read it already partitioned and only shuffle the other side.
+    """
     path = version_path(root, name)
-    df.write.mode("errorifexists").parquet(path)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
-    return path
+    version = f"{name}__{path.rsplit('/', 1)[-1].replace('-', '_')}"
+    writer = df
+    if bucket:
+        writer = df.repartition(bucket[0], bucket[1])
+    w = writer.write.mode("errorifexists").format("parquet").option("path", path)
+    if bucket:
+        w = w.bucketBy(bucket[0], bucket[1]).sortBy(bucket[1])
+    w.saveAsTable(version)
+    return version
+
+
+def publish(spark: SparkSession, name: str, version: str) -> None:
+    """Point `name` at a staged version (one catalog update, so readers see old or new)."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+
+
+def replace(spark: SparkSession, name: str, df: DataFrame, root: str, bucket: tuple[int, str] | None = None) -> str:
+    """Stage `df` as a new version of table `name` under `root`, then switch the table to it."""
+    version = stage(spark, name, df, root, bucket)
+    publish(spark, name, version)
+    return version
 
 
 def row_count(spark: SparkSession, name: str) -> int:

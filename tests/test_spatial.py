@@ -86,3 +86,56 @@ def test_nearest_is_true_minimum(spark, small):
 def test_by_municipality_sums_to_store(spark, small):
     total = sum(r.occurrences for r in jobs.occurrences_by_municipality(spark, small).collect())
     assert total == spark.read.parquet(f"{small}/occurrence_store.parquet").count()
+
+
+def _load(spark, small):
+    store = [r.asDict(recursive=True) for r in spark.read.parquet(f"{small}/occurrence_store.parquet").collect()]
+    munis = [r.asDict(recursive=True) for r in spark.read.parquet(f"{small}/municipality.parquet").collect()]
+    return store, munis
+
+
+def test_mismatch_and_category_counts_match_brute_force(spark, small):
+    store, munis = _load(spark, small)
+    placed = brute(store, munis)
+    by_id = {m["id"]: m for m in munis}
+
+    def fold(v):
+        return None if v is None else v.strip().lower()
+    exp = set()
+    for s in store:
+        mid = placed[s["id"]]
+        if mid is None:
+            continue
+        m = by_id[mid]
+        if not (fold(s["city_name"]) == fold(m["city_name"]) and fold(s["state_code"]) == fold(m["state_code"])) \
+                or s["city_name"] is None or s["state_code"] is None:
+            exp.add(s["id"])
+    got = {r.id for r in jobs.city_name_mismatch(spark, small).collect()}
+    assert got == exp
+    counts = {}
+    for s in store:
+        k = (placed[s["id"]], s["category"])
+        counts[k] = counts.get(k, 0) + 1
+    got_counts = {(r.municipality_id, r.category): r.total_occurrences
+                  for r in jobs.municipality_category_counts(spark, small).collect()}
+    assert got_counts == counts
+
+
+def test_density_areas(spark, small):
+    store, munis = _load(spark, small)
+
+    def ring_area(r):
+        return abs(sum(a["x"] * b["y"] - b["x"] * a["y"] for a, b in zip(r, r[1:]))) / 2
+
+    placed = brute(store, munis)
+    for r in jobs.municipality_density(spark, small).collect():
+        m = next(x for x in munis if x["id"] == r.municipality_id)
+        area = 0.0
+        for poly in m["geom"] or []:
+            outer = poly[0]
+            mean_lat = sum(p["y"] for p in outer[:-1]) / (len(outer) - 1)
+            deg2 = ring_area(outer) - sum(ring_area(h) for h in poly[1:])
+            area += deg2 * 111.32 ** 2 * math.cos(math.radians(mean_lat))
+        assert math.isclose(r.area_km2, area, rel_tol=1e-9)
+        n = sum(1 for v in placed.values() if v == r.municipality_id)
+        assert r.occurrences == n and math.isclose(r.density, n / area, rel_tol=1e-9)
