@@ -96,6 +96,33 @@ def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "feature")
 
 
+def write_feature_collections(df: DataFrame, path: str, properties: list[str], key: str = "id",
+                              max_features: int = 50_000, lon: str = "longitude", lat: str = "latitude",
+                              date_columns: tuple[str, ...] = ()) -> int:
+    """Replace the folder at `path` with FeatureCollection files, one per hash shard of `key`.
+
+    The number of shards is ceil(rows / max_features), so no collection (and no task writing
+    one) holds more than about `max_features` features.  Returns the number of shards.
+    """
+    n = df.count()
+    shards = max(1, -(-n // max_features))
+    feats = df.select(F.pmod(F.xxhash64(F.col(key)), F.lit(shards)).alias("_shard"),
+                      feature_json(df, properties, lon, lat, date_columns).alias("_f"))
+    collections = (feats.repartition(shards, "_shard").groupBy("_shard")
+                   .agg(F.concat(F.lit('{"type":"FeatureCollection","features":['),
+                                 F.array_join(F.collect_list("_f"), ","), F.lit("]}")).alias("value")))
+    collections.select("value").write.mode("overwrite").option("compression", "none").text(path)
+    return shards
+
+
+def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
+    """FeatureCollection files as one `feature` JSON text per feature (each file is read whole by
+    one task, so files should stay bounded, as `write_feature_collections` makes them)."""
+    files = spark.read.option("wholetext", "true").text(path)
+    feats = F.try_variant_get(F.try_parse_json("value"), "$.features", "array<variant>")
+    return files.select(F.explode(feats).alias("_v")).select(F.to_json("_v").alias("feature"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
 _NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"

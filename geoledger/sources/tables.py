@@ -140,6 +140,27 @@ def point_wkt(geom: str = "geom") -> F.Column:
                     F.col(f"{geom}.y").cast("string"), F.lit(")"))
 
 
+def wkt_point(text: str = "geom") -> F.Column:
+    """A `POINT(x y)` well-known text as a point struct (NULL when it is not one)."""
+    pattern = r"^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$"
+    x = F.regexp_extract(F.col(text), pattern, 1).try_cast("double")
+    y = F.regexp_extract(F.col(text), pattern, 2).try_cast("double")
+    return F.when(F.col(text).rlike(pattern), F.struct(x.alias("x"), y.alias("y")))
+
+
+def import_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
+                partitions: int, properties: dict[str, str] | None = None,
+                geom_columns: tuple[str, ...] = ("geom",)) -> DataFrame:
+    """Read a database table over JDBC in `partitions` parallel range queries on a numeric column;
+    WKT point columns come back as point structs."""
+    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                         numPartitions=partitions, properties=properties or {})
+    for g in geom_columns:
+        if g in df.columns:
+            df = df.withColumn(g, wkt_point(g))
+    return df
+
+
 def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                 geom_columns: tuple[str, ...] = ("geom",), partitions: int | None = None) -> None:
     """Replace a database table with `df` over JDBC; point columns travel as WKT text.

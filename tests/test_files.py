@@ -52,3 +52,22 @@ def test_feature_checks(spark):
                    6: "not_point", 7: "bad_coordinates", 8: "bad_coordinates", 9: "not_json"}
     row = parsed_features(checked).collect()[0]
     assert (row.id, row.category, row.latitude, row.longitude) == (7, "Aç", -23.5, -46.5)
+
+
+def test_feature_collections_round_trip(spark, small):
+    from geoledger.sources.geojson import read_feature_collections, write_feature_collections
+    store = spark.read.parquet(f"{small}/occurrence_store.parquet")
+    path = new_work_path(spark, "t-fc")
+    shards = write_feature_collections(store, path, ["id", "category"], max_features=100)
+    assert shards == -(-store.count() // 100)
+    back = parsed_features(with_feature_checks(read_feature_collections(spark, path)))
+    got = sorted((r.id, r.category, r.latitude, r.longitude) for r in back.collect())
+    exp = sorted((r.id, r.category, r.latitude, r.longitude) for r in store.collect())
+    assert got == exp
+
+
+def test_wkt_round_trip(spark):
+    from geoledger.sources.tables import point_wkt, wkt_point
+    df = spark.createDataFrame([((-46.5, -23.25),), (None,)], "geom struct<x: double, y: double>")
+    back = df.select(point_wkt("geom").alias("t")).select(wkt_point("t").alias("g")).collect()
+    assert back[0].g.x == -46.5 and back[0].g.y == -23.25 and back[1].g is None
