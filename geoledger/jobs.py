@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoledger.functions.parse import parse_date, parse_number
+from geoledger.functions.text import is_blank, normalize_code, normalize_name, null_if_missing
 from geoledger.operators import layers as L
 from geoledger.operators import learning as ML
 from geoledger.operators import profiling as P
@@ -67,21 +69,18 @@ def rejection_summary_by_reason(spark: SparkSession, tables_dir: str) -> DataFra
 
 def rule_invalid_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows whose date is missing or not a real day in an accepted form."""
-    df = V.with_row_rules(_raw(spark, tables_dir).select("id", "occurrence_date", "source_file",
-                                                                    "category", "latitude", "longitude"))
-    return df.filter("_bad_date").select("id", "occurrence_date", "source_file")
+    raw = _raw(spark, tables_dir)
+    return raw.filter(parse_date("occurrence_date").isNull()).select("id", "occurrence_date", "source_file")
 
 
 def rule_blank_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows whose category is missing or only white space."""
     raw = _raw(spark, tables_dir)
-    from geoledger.functions.text import is_blank
     return raw.filter(is_blank("category")).select("id", "category", "source_file")
 
 
 def rule_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows with a missing or non-numeric latitude or longitude."""
-    from geoledger.functions.parse import parse_number
     raw = _raw(spark, tables_dir)
     return (raw.filter(parse_number("latitude").isNull() | parse_number("longitude").isNull())
             .select("id", "latitude", "longitude", "source_file"))
@@ -89,7 +88,6 @@ def rule_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_outside_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows whose numeric coordinates fall outside the national bounding box."""
-    from geoledger.functions.parse import parse_number
     raw = _raw(spark, tables_dir).select(
         "id", "latitude", "longitude",
         parse_number("latitude").alias("lat"), parse_number("longitude").alias("lon"))
@@ -452,7 +450,6 @@ def upsert_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_geojson_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table after merging well-formed exported features by id (greatest line wins)."""
-    from geoledger.functions.text import is_blank, normalize_code, normalize_name
     root = new_work_path(spark, "geojson-merge")
     name = _table_name("occurrences")
     TB.replace(spark, name, _store(spark, tables_dir).select(*TB.OCCURRENCE_COLUMNS), root, TB.OCCURRENCE_BUCKETS)
@@ -536,7 +533,6 @@ def kmeans_occurrence_clusters(spark: SparkSession, tables_dir: str, k: int = 8)
 def predict_blank_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggested categories for raw rows rejected with a blank category, from a model trained on
     stored descriptions; the model is saved and its held-out accuracy recorded beside it."""
-    from geoledger.functions.text import is_blank, null_if_missing
     trained = ML.train_category_model(_store(spark, tables_dir))
     path = new_work_path(spark, "category-model")
     trained.model.write().overwrite().save(f"{path}/model")

@@ -192,7 +192,7 @@ def hot_cell_components(spark: SparkSession, store: DataFrame, zoom: int = 8, ce
         "area_cells", "area_points")
 
 
-# --- reference SQL (DuckDB) over `occurrence_store` ---------------------------------------
+# --- DuckDB statements of the results over `occurrence_store` ---------------------------------------
 
 def _cell_sql(zoom: int, cell_px: int) -> str:
     w = f"(256.0 * pow(2, {zoom}) / {cell_px})"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoledger.functions.parse import id_key, parse_date
-from geoledger.functions.text import is_blank, normalize_name, normalize_name_or_null
+from geoledger.functions.text import is_blank, normalize_name, normalize_name_or_null, word_set
 from geoledger.operators.skew import with_group_count
 from geoledger.operators.summaries import percent_of
 from geoledger.operators.validation import RECORD_COLUMNS
@@ -166,7 +166,6 @@ def near_duplicate_pairs(store: DataFrame, threshold: float = 0.8) -> DataFrame:
     word in those prefixes, so joining on (group, prefix word) finds every qualifying pair without
     forming all pairs of a group; a length filter and the exact similarity then decide.
     """
-    from geoledger.functions.text import word_set
     keys = ["city_name", "state_code", "occurrence_date", "category"]
     docs = (store.filter(F.col("description").isNotNull())
             .dropna(subset=keys)
@@ -200,7 +199,7 @@ def near_duplicate_pairs(store: DataFrame, threshold: float = 0.8) -> DataFrame:
             .select("id_a", "id_b", (F.col("_i") / F.col("_u")).alias("similarity")))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- DuckDB statements of the results ------------------------------------------------------------------
 
 def _raw_sql():
     from geoledger.operators.validation import TAGGED_RAW_SQL, _sql_missing_to_null, _sql_strip, _sql_title

@@ -184,7 +184,7 @@ def boundary_report(municipality: DataFrame) -> DataFrame:
         n_points.cast("int").alias("points"), F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
-# --- reference SQL (DuckDB) over `municipality` ------------------------------------------------
+# --- DuckDB statements of the results over `municipality` ------------------------------------------------
 
 BOUNDARY_REPORT_SQL = r"""
 WITH g AS (SELECT *, coalesce(geom, []) AS gg FROM municipality),

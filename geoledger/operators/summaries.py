@@ -112,7 +112,7 @@ def top_categories_per_city(store: DataFrame, top: int = 3) -> DataFrame:
     return agg.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= top)
 
 
-# --- reference SQL (DuckDB) over `occurrence_store` ---------------------------------------
+# --- DuckDB statements of the results over `occurrence_store` ---------------------------------------
 
 def _pct_sql(part: str, whole: str) -> str:
     return f"CAST(((({part}) * 20000 + ({whole})) // (2 * ({whole}))) / 100 AS DECIMAL(5,2))"

@@ -125,7 +125,7 @@ def forecast_daily_counts(store: DataFrame, horizon_days: int = 28, history_week
         F.coalesce(F.col("history_days"), F.lit(0)).cast("bigint").alias("history_days"))
 
 
-# --- reference SQL (DuckDB) over `occurrence_store` ---------------------------------------
+# --- DuckDB statements of the results over `occurrence_store` ---------------------------------------
 
 MONTHLY_CATEGORY_TREND_SQL = """
 WITH d AS (SELECT category, CAST(date_trunc('month', occurrence_date) AS DATE) AS month

@@ -162,7 +162,7 @@ def rejection_summary(tagged: DataFrame, labels: tuple[str, ...] = RULE_LABELS)
     return rules.unionByName(combos)
 
 
-# --- reference SQL (DuckDB) stating what the validation queries return ----------------------
+# --- DuckDB statements of what the validation queries return ----------------------
 # `occurrence_raw` is the raw table.  The white-space class lists Unicode White_Space plus
 # U+001C..U+001F; RE2's own \s is ASCII only.
 

@@ -172,9 +172,9 @@ def run_all_stages(spark: SparkSession, raw: DataFrame, root: str, names: TableN
     return spark.createDataFrame([(k, measures[k]) for k in order], "measure string, value bigint")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- DuckDB statements of the results -------------------------------------------------------------------
 
-def _reference_sql():
+def _duckdb_sql():
     from geoledger.operators.summaries import (
         CITY_CATEGORY_RANKING_SQL, CITY_MARKERS_SQL, DAILY_OCCURRENCES_SQL, OCCURRENCES_BY_CATEGORY_SQL,
         OCCURRENCES_BY_CITY_SQL,
@@ -212,7 +212,7 @@ UNION ALL SELECT 'centre', 1
     return checks, views, layers
 
 
-LOAD_OCCURRENCES_SQL, CREATE_VIEWS_SQL, BUILD_MAP_LAYERS_SQL = _reference_sql()
+LOAD_OCCURRENCES_SQL, CREATE_VIEWS_SQL, BUILD_MAP_LAYERS_SQL = _duckdb_sql()
 
 
 def _run_all_sql():

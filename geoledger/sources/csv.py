@@ -68,9 +68,9 @@ def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...], mult
     return df.select(*[null_if_missing(F.col(positional[header.index(c)])).alias(c) for c in columns])
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- DuckDB statements of the results -------------------------------------------------------------------
 
-def _reference_sql():
+def _duckdb_sql():
     from geoledger.operators.validation import REJECTED_ROWS_SQL, RECORD_COLUMNS, _sql_missing_to_null
     raw = ", ".join(f"{_sql_missing_to_null(c)} AS {c}" for c in RECORD_COLUMNS)
     read_back = f"SELECT {raw} FROM occurrence_raw"
@@ -79,4 +79,4 @@ def _reference_sql():
     return read_back, rejected
 
 
-READ_RAW_CSV_SQL, WRITE_REJECTED_CSV_SQL = _reference_sql()
+READ_RAW_CSV_SQL, WRITE_REJECTED_CSV_SQL = _duckdb_sql()

@@ -123,7 +123,7 @@ def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.explode(feats).alias("_v")).select(F.to_json("_v").alias("feature"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- DuckDB statements of the results -------------------------------------------------------------------
 
 _NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 GEOJSON_CHECKS_SQL = f"""

@@ -178,7 +178,7 @@ def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
      .jdbc(url, table, properties=properties or {}))
 
 
-# --- reference SQL (DuckDB) over `occurrence_store` ---------------------------------------
+# --- DuckDB statements of the results over `occurrence_store` ---------------------------------------
 
 FULL_REFRESH_SQL = """
 SELECT id, occurrence_date, category, description, city_name, state_code, latitude, longitude, geom, created_at
