@@ -365,7 +365,7 @@ def write_clean_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checked_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_feature_checks(read_table(spark, tables_dir, GEOJSON))
+    return with_feature_checks(read_table(spark, tables_dir, GEOJSON, spread=True))
 
 
 def ingest_geojson_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,3 +116,46 @@ def test_run_all_stages_end_to_end_and_rerun(spark):
     assert first["view_rows"] == 3 + 2 + 28 + 6
     again = {r.measure: r.value for r in ST.run_all_stages(spark, raw, root, names).collect()}
     assert again == first
+
+
+def _compare_merge(spark, tables, merged, batch_sql):
+    from helpers import duck, norm
+    con = duck(tables)
+    cols = ["id", "occurrence_date", "category", "description", "city_name", "state_code", "latitude", "longitude"]
+    exp_sql = f"""
+        WITH b AS ({batch_sql})
+        SELECT {', '.join(cols)}, created_at, false AS from_batch FROM occurrence_store WHERE id NOT IN (SELECT id FROM b)
+        UNION ALL SELECT {', '.join(cols)}, NULL AS created_at, true FROM b"""
+    exp = {r[0]: r for r in con.sql(exp_sql).fetchall()}
+    got = {r.id: r for r in merged.collect()}
+    assert set(got) == set(exp)
+    for i, e in exp.items():
+        g = got[i]
+        assert tuple(norm(g[c]) for c in cols) == tuple(norm(x) for x in e[:len(cols)])
+        if not e[-1]:
+            assert g.created_at == e[len(cols)]
+
+
+def test_upsert_matches_statement(spark, small):
+    from geoledger import jobs
+    from geoledger.operators.validation import CLEAN_ROWS_SQL
+    merged = jobs.upsert_occurrences(spark, small)
+    _compare_merge(spark, small, merged, f"SELECT * FROM ({CLEAN_ROWS_SQL}) WHERE id IS NOT NULL")
+
+
+def test_geojson_merge_matches_statement(spark, small):
+    from geoledger import jobs
+    from geoledger.operators.validation import _sql_strip, _sql_title
+    from geoledger.sources.geojson import INGEST_GEOJSON_FEATURES_SQL
+    batch = f"""
+        SELECT id, occurrence_date, {_sql_title(_sql_strip('category'))} AS category, description,
+          {_sql_title(_sql_strip('city_name'))} AS city_name, upper({_sql_strip('state_code')}) AS state_code,
+          latitude, longitude
+        FROM ({INGEST_GEOJSON_FEATURES_SQL})
+        WHERE id IS NOT NULL AND category IS NOT NULL AND category NOT IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA',
+          '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
+          AND NOT regexp_full_match(category, '[\\x{{0009}}-\\x{{000d}}\\x{{001c}}-\\x{{0020}}\\x{{0085}}\\x{{00a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]*')
+          AND latitude BETWEEN -34 AND 6 AND longitude BETWEEN -74 AND -34
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1"""
+    merged = jobs.merge_geojson_into_store(spark, small)
+    _compare_merge(spark, small, merged, batch)
