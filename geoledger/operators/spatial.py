@@ -2,8 +2,8 @@
 
 Polygons are bucketed into a regular grid of `cell_deg`-degree cells covering each outer ring's
 bounding box, and the candidates of each cell are kept together as one array.  Every point
-then joins exactly one grid row (broadcast when the boundary table is small, a plain shuffle
-join otherwise) and is tested against its few candidates with Spark's higher-order array
+then joins exactly one grid row (broadcast when the grid's estimated size is small, a shuffle
+join on the cell otherwise) and is tested against its few candidates with Spark's higher-order array
 functions: no Python, no per-pair rows, one output row per point.
 """
 
@@ -18,15 +18,21 @@ from geoledger.functions.geometry import (
 from geoledger.functions.text import strip_text
 
 DEFAULT_CELL_DEG = 0.1
-# Boundary grids up to this many rows are broadcast to every task; larger ones are shuffle-joined.
-BROADCAST_MAX_ROWS = 200_000
+# Boundary grids up to this estimated size are broadcast to every task; larger ones are
+# shuffle-joined on the grid cell.  A polygon is copied into every cell its bounding box covers,
+# so the estimate counts the polygon points each cell carries (16 bytes per point).
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+BYTES_PER_POINT = 16
 # The nearest-anchor search holds every anchor in one broadcast array; it refuses beyond this.
 ANCHOR_MAX_ROWS = 100_000
 
 
-def _bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    n = df.count()
-    return (F.broadcast(df), True) if n <= max_rows else (df, False)
+def _grid_for_join(grid: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """The grid marked for broadcast when its estimated size is within `max_bytes`."""
+    points = F.aggregate(F.col("cands"), F.lit(0).cast("long"),
+                         lambda acc, c: acc + F.size(F.flatten(c["polygon"])).cast("long"))
+    carried = grid.agg(F.coalesce(F.sum(points), F.lit(0)).alias("p")).collect()[0].p
+    return F.broadcast(grid) if carried * BYTES_PER_POINT <= max_bytes else grid
 
 
 def polygon_grid(municipality: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
@@ -50,10 +56,11 @@ def polygon_grid(municipality: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) ->
 
 
 def assign_points(points: DataFrame, municipality: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
-                  x: str = "longitude", y: str = "latitude") -> DataFrame:
+                  x: str = "longitude", y: str = "latitude",
+                  broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """`points` plus municipality_id, municipality_name and municipality_state of the containing
     municipality (smallest id when several contain the point; NULL when none does)."""
-    grid, _ = _bounded_broadcast(polygon_grid(municipality, cell_deg), BROADCAST_MAX_ROWS)
+    grid = _grid_for_join(polygon_grid(municipality, cell_deg), broadcast_max_bytes)
     g = F.lit(cell_deg)
     keyed = points.withColumns({"_gx": F.floor(F.col(x) / g), "_gy": F.floor(F.col(y) / g)})
     joined = keyed.join(grid, (keyed["_gx"] == grid["gx"]) & (keyed["_gy"] == grid["gy"]), "left")

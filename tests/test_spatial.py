@@ -139,3 +139,12 @@ def test_density_areas(spark, small):
         assert math.isclose(r.area_km2, area, rel_tol=1e-9)
         n = sum(1 for v in placed.values() if v == r.municipality_id)
         assert r.occurrences == n and math.isclose(r.density, n / area, rel_tol=1e-9)
+
+
+def test_shuffle_join_path_agrees(spark, small):
+    store = spark.read.parquet(f"{small}/occurrence_store.parquet").select("id", "latitude", "longitude")
+    m = spark.read.parquet(f"{small}/municipality.parquet")
+    wide = {r.id: r.municipality_id for r in G.assign_points(store, m).collect()}
+    shuffled = G.assign_points(store, m, broadcast_max_bytes=0)
+    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.municipality_id for r in shuffled.collect()} == wide
