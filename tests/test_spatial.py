@@ -145,6 +145,19 @@ def test_shuffle_join_path_agrees(spark, small):
     store = spark.read.parquet(f"{small}/occurrence_store.parquet").select("id", "latitude", "longitude")
     m = spark.read.parquet(f"{small}/municipality.parquet")
     wide = {r.id: r.municipality_id for r in G.assign_points(store, m).collect()}
-    shuffled = G.assign_points(store, m, broadcast_max_bytes=0)
-    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
-    assert {r.id: r.municipality_id for r in shuffled.collect()} == wide
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        shuffled = G.assign_points(store, m, broadcast_max_bytes=0)
+        got = {r.id: r.municipality_id for r in shuffled.collect()}
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert got == wide
