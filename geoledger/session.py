@@ -21,9 +21,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
 
 
 def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin repartition `df` to the default parallelism when it has fewer partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    """Round-robin repartition `df` to the default parallelism when it has fewer partitions.
+
+    Sessions without a local SparkContext (Spark Connect) leave `df` as it is.
+    """
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -32,13 +39,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     When the session names none, a folder under the SQL warehouse is registered, so that
     checkpoints and job outputs always land in storage every executor can reach.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = f"{warehouse.rstrip('/')}/{WORK_SUBDIR}/checkpoints"
-        sc.setCheckpointDir(current)
-    elif not sc.getCheckpointDir():
+    if sc and not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current.rstrip("/")
 
