@@ -209,3 +209,76 @@ SELECT id, city_code, city_name, state_code, CAST(len(gg) AS INT) AS polygons, C
     false) AS valid
 FROM f
 """
+
+
+# Point placement as a DuckDB statement: every (point, polygon) pair is tested with list lambdas.
+_EDGES = "list_zip(r[1:len(r) - 1], r[2:len(r)])"
+_CROSS = ("len(list_filter(" + _EDGES + ", lambda e: (e[1].y > py) <> (e[2].y > py) "
+          "AND px < e[1].x + (py - e[1].y) * (e[2].x - e[1].x) / (e[2].y - e[1].y))) % 2 = 1")
+_ON = ("len(list_filter(" + _EDGES + ", lambda e: (e[2].x - e[1].x) * (py - e[1].y) - (e[2].y - e[1].y) * (px - e[1].x) = 0 "
+       "AND px BETWEEN least(e[1].x, e[2].x) AND greatest(e[1].x, e[2].x) "
+       "AND py BETWEEN least(e[1].y, e[2].y) AND greatest(e[1].y, e[2].y))) > 0")
+
+PLACED_POINTS_SQL = f"""
+WITH polys AS (SELECT m.id AS mid, m.city_name AS m_city, m.state_code AS m_state, unnest(m.geom) AS poly
+               FROM municipality m),
+pairs AS (SELECT s.id, s.longitude AS px, s.latitude AS py, p.mid, p.poly FROM occurrence_store s, polys p),
+tested AS (SELECT id, mid,
+  (SELECT ({_ON.replace('r[', 'poly[1][').replace('len(r)', 'len(poly[1])')})
+       OR ({_CROSS.replace('r[', 'poly[1][').replace('len(r)', 'len(poly[1])')})) AS in_outer,
+  len(list_filter(poly[2:], lambda r: NOT ({_ON}) AND ({_CROSS}))) > 0 AS in_hole
+  FROM pairs)
+SELECT s.*, t.mid AS municipality_id FROM occurrence_store s
+LEFT JOIN (SELECT id, MIN(mid) AS mid FROM tested WHERE in_outer AND NOT in_hole GROUP BY id) t ON s.id = t.id
+"""
+
+ASSIGN_MUNICIPALITY_SQL = f"SELECT id, municipality_id FROM ({PLACED_POINTS_SQL})"
+
+OCCURRENCES_BY_MUNICIPALITY_SQL = f"""
+WITH placed AS ({PLACED_POINTS_SQL}),
+agg AS (SELECT municipality_id, COUNT(*) AS occurrences, MIN(occurrence_date) AS first_occurrence_date,
+          MAX(occurrence_date) AS last_occurrence_date FROM placed GROUP BY municipality_id)
+SELECT coalesce(m.id, a.municipality_id) AS municipality_id, m.city_name, m.state_code,
+  coalesce(a.occurrences, 0) AS occurrences, a.first_occurrence_date, a.last_occurrence_date
+FROM municipality m FULL JOIN agg a ON m.id = a.municipality_id
+"""
+
+CITY_NAME_MISMATCH_SQL = rf"""
+WITH placed AS ({PLACED_POINTS_SQL})
+SELECT p.id, p.city_name, p.state_code, p.municipality_id, m.city_name AS municipality_name,
+  m.state_code AS municipality_state
+FROM placed p JOIN municipality m ON p.municipality_id = m.id
+WHERE NOT coalesce(lower(regexp_replace(p.city_name, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(m.city_name, '^\s+|\s+$', '', 'g'))
+               AND lower(regexp_replace(p.state_code, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(m.state_code, '^\s+|\s+$', '', 'g')), false)
+"""
+
+MUNICIPALITY_CATEGORY_COUNTS_SQL = f"""
+SELECT municipality_id, category, COUNT(*) AS total_occurrences FROM ({PLACED_POINTS_SQL}) GROUP BY ALL
+"""
+
+_RING_AREA = "abs(list_sum(list_transform(list_zip(r[1:len(r) - 1], r[2:len(r)]), lambda e: e[1].x * e[2].y - e[2].x * e[1].y))) / 2"
+
+MUNICIPALITY_DENSITY_SQL = f"""
+WITH polys AS (SELECT id, unnest(geom) AS poly FROM municipality),
+areas AS (SELECT id, SUM((
+    (SELECT {_RING_AREA.replace('r[', 'poly[1][').replace('len(r)', 'len(poly[1])')})
+    - coalesce(list_sum(list_transform(poly[2:], lambda r: {_RING_AREA})), 0))
+    * 111.32 * 111.32 * cos(radians(list_avg(list_transform(poly[1][1:len(poly[1]) - 1], lambda q: q.y))))) AS area_km2
+  FROM polys GROUP BY id),
+counts AS (SELECT municipality_id, COUNT(*) AS n FROM ({PLACED_POINTS_SQL}) WHERE municipality_id IS NOT NULL GROUP BY ALL)
+SELECT m.id AS municipality_id, coalesce(a.area_km2, 0.0) AS area_km2, coalesce(c.n, 0) AS occurrences,
+  coalesce(c.n, 0) / coalesce(a.area_km2, 0.0) AS density
+FROM municipality m LEFT JOIN areas a ON a.id = m.id LEFT JOIN counts c ON c.municipality_id = m.id
+"""
+
+NEAREST_MUNICIPALITY_SQL = f"""
+WITH anchors AS (SELECT id AS mid,
+    list_avg(list_transform(geom[1][1][1:len(geom[1][1]) - 1], lambda q: q.x)) AS ax,
+    list_avg(list_transform(geom[1][1][1:len(geom[1][1]) - 1], lambda q: q.y)) AS ay FROM municipality WHERE len(geom) > 0),
+outside AS (SELECT id, latitude, longitude FROM ({PLACED_POINTS_SQL}) WHERE municipality_id IS NULL),
+d AS (SELECT o.id, o.latitude, o.longitude, a.mid,
+  2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((radians(a.ay) - radians(o.latitude)) / 2), 2)
+    + cos(radians(o.latitude)) * cos(radians(a.ay)) * pow(sin((radians(a.ax) - radians(o.longitude)) / 2), 2)))) AS dist
+  FROM outside o, anchors a)
+SELECT id, latitude, longitude, arg_min(mid, (dist, mid)) AS municipality_id, MIN(dist) AS distance_km FROM d GROUP BY ALL
+"""
