@@ -223,3 +223,19 @@ HEAVY_HITTER_CELLS_SQL = f"""
 SELECT cx, cy, COUNT(*) AS points FROM (SELECT {_cell_sql(8, 15)} FROM occurrence_store)
 GROUP BY cx, cy HAVING COUNT(*) >= 0.005 * (SELECT COUNT(*) FROM occurrence_store)
 """
+
+HOT_CELL_COMPONENTS_SQL = f"""
+WITH RECURSIVE cells AS (
+  SELECT cx, cy, COUNT(*) AS points FROM (SELECT {_cell_sql(8, 15)} FROM occurrence_store) GROUP BY cx, cy),
+hot AS (SELECT * FROM cells WHERE points >= 2 * (SELECT AVG(points) FROM cells)),
+edges AS (SELECT a.cx, a.cy, b.cx AS ncx, b.cy AS ncy FROM hot a JOIN hot b
+          ON abs(a.cx - b.cx) <= 1 AND abs(a.cy - b.cy) <= 1),
+walk(cx, cy, scx, scy) AS (
+  SELECT cx, cy, cx, cy FROM hot
+  UNION SELECT e.ncx, e.ncy, w.scx, w.scy FROM walk w JOIN edges e ON e.cx = w.cx AND e.cy = w.cy),
+lab AS (SELECT cx, cy, min((scx, scy)) AS a FROM walk GROUP BY cx, cy),
+sized AS (SELECT lab.*, h.points, COUNT(*) OVER (PARTITION BY a) AS area_cells,
+                 SUM(h.points) OVER (PARTITION BY a) AS area_points
+          FROM lab JOIN hot h USING (cx, cy))
+SELECT cx, cy, points, a[1] AS area_cx, a[2] AS area_cy, area_cells, CAST(area_points AS BIGINT) AS area_points FROM sized
+"""
