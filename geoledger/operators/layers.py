@@ -149,13 +149,13 @@ def heavy_hitter_cells(store: DataFrame, phi: float = 0.005, zoom: int = 8, cell
 
 
 def hot_cell_components(spark: SparkSession, store: DataFrame, zoom: int = 8, cell_px: int = 15,
-                        factor: float = 2.0, max_rounds: int = 1000) -> DataFrame:
+                        factor: float = 2.0, max_rounds: int = 1000, checkpoint_every: int = 4) -> DataFrame:
     """Connected areas of hot cells (points >= factor * mean points per non-empty cell).
 
     Cells touching in any of 8 directions are adjacent.  Components are found by minimum-label
     propagation over the adjacency edges: each round every cell takes the least label among itself
-    and its neighbours; rounds stop when no label changes.  Each round's labels are checkpointed to
-    the shared checkpoint folder so lineage stays short.
+    and its neighbours; rounds stop when no label changes.  Labels are cached per round and
+    checkpointed to the shared checkpoint folder every `checkpoint_every` rounds.
     """
     checkpoint_dir(spark)
     cells = heat_grid(store, zoom, cell_px).select("cx", "cy", "points")
@@ -173,12 +173,15 @@ def hot_cell_components(spark: SparkSession, store: DataFrame, zoom: int = 8, ce
     edges = nb.join(hot.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy")), ["ncx", "ncy"]) \
         .select("cx", "cy", "ncx", "ncy").checkpoint()
     labels = hot.select("cx", "cy", label_of(F.col("cx"), F.col("cy")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         nl = labels.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("label").alias("nlabel"))
-        step = (edges.join(nl, ["ncx", "ncy"]).groupBy("cx", "cy").agg(F.min("nlabel").alias("label"))
-                .checkpoint())
+        step = edges.join(nl, ["ncx", "ncy"]).groupBy("cx", "cy").agg(F.min("nlabel").alias("label"))
+        # Cached, and materialised by the change count itself: one job per round.  Every few
+        # rounds the labels are checkpointed to the shared folder so lineage stays short.
+        step = step.checkpoint() if round_no % checkpoint_every == 0 else step.cache()
         changed = step.join(labels.withColumnRenamed("label", "old"), ["cx", "cy"]) \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
+            .filter(F.col("label") != F.col("old")).count()
+        labels.unpersist()
         labels = step
         if changed == 0:
             break
