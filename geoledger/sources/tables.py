@@ -48,10 +48,14 @@ def version_path(root: str, name: str) -> str:
 
 def create_if_missing(spark: SparkSession, name: str, ddl: str, root: str,
                       bucket: tuple[int, str] | None = None) -> None:
-    """Create an empty stored table with the given layout unless it exists."""
+    """Create an empty stored table with the given layout unless it exists (catalog DDL only,
+    no Spark job)."""
     if not spark.catalog.tableExists(name):
-        empty = spark.createDataFrame([], ddl)
-        replace(spark, name, empty, root, bucket)
+        path = version_path(root, name)
+        version = f"{name}__{path.rsplit('/', 1)[-1].replace('-', '_')}"
+        clustered = f" CLUSTERED BY ({bucket[1]}) SORTED BY ({bucket[1]}) INTO {bucket[0]} BUCKETS" if bucket else ""
+        spark.sql(f"CREATE TABLE {version} ({ddl}) USING parquet{clustered} LOCATION '{path}'")
+        publish(spark, name, version)
 
 
 def stage(spark: SparkSession, name: str, df: DataFrame, root: str, bucket: tuple[int, str] | None = None) -> str:
