@@ -338,7 +338,6 @@ def write_rejected_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_path(spark, "rejected-csv")
     rejected = V.rejected_rows(V.tag(_raw(spark, tables_dir)))
     write_csv(rejected, path)
-    write_csv(rejected, path)
     return read_csv_text(spark, path, REJECTED_CSV_COLUMNS)
 
 
