@@ -245,6 +245,11 @@ def normalize_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.normalize_city_names(_raw(spark, tables_dir))
 
 
+def city_accent_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised city spellings that differ only by accents, to pick one spelling per city."""
+    return P.city_accent_variants(_raw(spark, tables_dir))
+
+
 def duplicate_id_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of each repeated raw id."""
     return P.duplicate_id_groups(_raw(spark, tables_dir))

@@ -57,6 +57,34 @@ def normalize_city_names(raw: DataFrame) -> DataFrame:
     return agg.select("raw_city", normalize_name_or_null("raw_city").alias("normalized"), "rows")
 
 
+# Accented Latin letters and their unaccented forms (Portuguese and Spanish place names), in
+# matching order: lower case, then upper case.
+ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñýÿÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"
+UNACCENTED = "aaaaaaeeeeiiiiooooouuuucnyyAAAAAAEEEEIIIIOOOOOUUUUCNY"
+
+
+def fold_accents(c: Column | str) -> Column:
+    """Lower case with accents removed from Latin letters (`São` and `Sao` fold alike)."""
+    return F.lower(F.translate(F.col(c) if isinstance(c, str) else c, ACCENTED, UNACCENTED))
+
+
+def city_accent_variants(raw: DataFrame) -> DataFrame:
+    """Normalised city names that differ only by accents or case, grouped by their folded form.
+
+    One row per folded key with two or more distinct normalised spellings: city_key, spellings,
+    rows (raw rows under all of them) and names (the spellings, sorted, joined by ' | ').
+    Counting happens per distinct raw spelling first, so the fold runs once per spelling.
+    """
+    per_spelling = raw.groupBy("city_name").agg(_n().alias("_rows"))
+    named = (per_spelling.select(normalize_name_or_null("city_name").alias("name"), "_rows")
+             .filter(F.col("name").isNotNull())
+             .groupBy("name").agg(F.sum("_rows").alias("_rows")))
+    grouped = named.groupBy(fold_accents("name").alias("city_key")).agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("_rows").cast("bigint").alias("rows"),
+        F.array_join(F.array_sort(F.collect_list("name")), " | ").alias("names"))
+    return grouped.filter(F.col("spellings") >= 2)
+
+
 def duplicate_id_groups(raw: DataFrame) -> DataFrame:
     """Per id key on two or more raw rows: rows, distinct records, files and arrival span."""
     keyed = raw.withColumn("id_key", id_key("id"))
@@ -248,6 +276,15 @@ SELECT id_key, COUNT(*) AS rows,
 FROM tagged GROUP BY id_key HAVING COUNT(*) >= 2
 """
 
+CITY_ACCENT_VARIANTS_SQL = f"""
+WITH n AS (
+  SELECT {_CITY_SQL} AS name, COUNT(*) AS rows FROM occurrence_raw
+  WHERE ({_MISSING('city_name')}) IS NOT NULL AND {_STRIP('city_name')} <> '' GROUP BY 1)
+SELECT lower(strip_accents(name)) AS city_key, COUNT(*) AS spellings, SUM(rows) AS rows,
+  string_agg(name, ' | ' ORDER BY name) AS names
+FROM n GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
 EXACT_DUPLICATE_ROWS_SQL = """
 SELECT id, occurrence_date, category, description, city_name, state_code, latitude, longitude,
   COUNT(*) AS copies, COUNT(DISTINCT source_file) AS files
