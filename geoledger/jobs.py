@@ -265,6 +265,11 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.late_arrivals(_raw(spark, tables_dir))
 
 
+def late_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files whose dated rows mostly arrived more than three days late."""
+    return P.late_landing_files(_raw(spark, tables_dir))
+
+
 def approx_distinct_ids_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct ids per normalised city."""
     return P.approx_distinct_ids_per_city(_raw(spark, tables_dir))

@@ -122,6 +122,23 @@ def late_arrivals(raw: DataFrame, late_days: float = 3.0) -> DataFrame:
     )
 
 
+def late_landing_files(raw: DataFrame, late_days: float = 3.0, min_share: float = 0.5) -> DataFrame:
+    """Landing files where more than `min_share` of the dated rows arrived over `late_days` late.
+
+    Columns: source_file, rows, dated_rows, late_rows, late_share (late over dated rows),
+    first_received.  Feeds that hold reports back and deliver them in batches show up here.
+    """
+    df = with_arrival_lag(raw.select("source_file", "occurrence_date", "received_at"))
+    agg = df.groupBy("source_file").agg(
+        _n().alias("rows"), F.count_if(F.col("_day").isNotNull()).alias("dated_rows"),
+        F.count_if(F.col("_lag_days") > late_days).alias("late_rows"),
+        F.min("received_at").alias("first_received"))
+    return (agg.filter(F.col("dated_rows") > 0)
+            .withColumn("late_share", F.col("late_rows") / F.col("dated_rows"))
+            .filter(F.col("late_share") > min_share)
+            .select("source_file", "rows", "dated_rows", "late_rows", "late_share", "first_received"))
+
+
 def approx_distinct_ids_per_city(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per normalised city: exact rows and a HyperLogLog++ estimate of distinct id keys."""
     df = raw.select(normalize_name("city_name").alias("city"), id_key("id").alias("_key"))
@@ -298,6 +315,15 @@ SELECT CAST(received_at AS DATE) AS arrival_date, COUNT(*) AS rows, count_if(p_d
 FROM tagged GROUP BY ALL
 """
 
+LATE_LANDING_FILES_SQL = f"""
+WITH tagged AS ({_TAGGED}),
+a AS (SELECT source_file, COUNT(*) AS rows, count_if(p_date IS NOT NULL) AS dated_rows,
+        count_if(coalesce({_LAG_SQL} > 3, false)) AS late_rows, MIN(received_at) AS first_received
+      FROM tagged GROUP BY source_file)
+SELECT source_file, rows, dated_rows, late_rows, late_rows / dated_rows AS late_share, first_received
+FROM a WHERE dated_rows > 0 AND late_rows / dated_rows > 0.5
+"""
+
 CHECK_CONSTRAINTS_SQL = f"""
 WITH tagged AS ({_TAGGED}), clean AS (
   SELECT p_id AS id, {_TITLE(_STRIP(_MISSING('category')))} AS category,
