@@ -48,8 +48,13 @@ def tag_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean, normalised, typed points of the raw feed."""
-    return V.validate(_raw(spark, tables_dir))
+    """Clean, normalised, typed points of the raw feed.
+
+    Runs the whole validation stage: clean rows are also written as GeoJSON features, the
+    quarantine as CSV and the raw, valid and rejected counts as a table, under a fresh folder.
+    """
+    tagged, _ = ST.validate_stage(spark, _raw(spark, tables_dir), new_work_path(spark, "validated"))
+    return V.clean_rows(tagged)
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,38 @@ class TableNames:
     ranking: str = "vw_city_category_ranking"
 
 
+CLEAN_FEATURE_PROPERTIES = ["id", "occurrence_date", "category", "description", "city_name", "state_code",
+                            "latitude", "longitude"]
+
+
+def validate_stage(spark: SparkSession, raw: DataFrame, out_root: str) -> tuple[DataFrame, dict[str, int]]:
+    """Validate a raw table once and write the stage's outputs under `out_root`.
+
+    The tagged rows are checkpointed (shared checkpoint folder) so validation runs once for all
+    outputs.  Writes clean rows as GeoJSON point features (`clean_geojson/`, one per line),
+    quarantined rows with their reasons as headed CSV (`rejected_csv/`) and the counts
+    (`counts/`).  Returns the checkpointed tagged rows and the counts.
+    """
+    from geoledger.sources.csv import write_csv
+    from geoledger.sources.geojson import write_features
+    checkpoint_dir(spark)
+    tagged = V.tag(raw).checkpoint()
+    root = out_root.rstrip("/")
+    write_features(V.clean_rows(tagged), f"{root}/clean_geojson", CLEAN_FEATURE_PROPERTIES,
+                   date_columns=("occurrence_date",))
+    write_csv(V.rejected_rows(tagged), f"{root}/rejected_csv")
+    counts_df = V.validation_counts(tagged)
+    counts_df.write.mode("overwrite").parquet(f"{root}/counts")
+    row = spark.read.parquet(f"{root}/counts").collect()[0]
+    return tagged, row.asDict()
+
+
+def validate_csv_stage(spark: SparkSession, csv_path: str, out_root: str) -> tuple[DataFrame, dict[str, int]]:
+    """`validate_stage` over a headed raw CSV folder, columns bound by normalised header name."""
+    from geoledger.sources.csv import read_csv_text
+    return validate_stage(spark, read_csv_text(spark, csv_path, V.RECORD_COLUMNS), out_root)
+
+
 def constraint_summary(clean: DataFrame, rejected: DataFrame) -> DataFrame:
     """Violations per stored-table constraint, in one aggregate pass over each input.
 
@@ -144,14 +176,12 @@ def build_map_layers(spark: SparkSession, store: DataFrame, root: str, sample_si
 def run_all_stages(spark: SparkSession, raw: DataFrame, root: str, names: TableNames = TableNames()) -> DataFrame:
     """Validate, load, define views and build layers in order, stopping at the first failure.
 
-    The tagged raw table is checkpointed once (to the shared checkpoint folder) so validation
-    runs once for the counts and both outputs.  Output: one row per measure.
+    Validation (`validate_stage`) runs once, checkpointed, and also writes the clean GeoJSON,
+    the quarantine CSV and the counts.  Output: one row per measure.
     """
-    checkpoint_dir(spark)
-    tagged = V.tag(raw).checkpoint()
-    counts = V.validation_counts(tagged).collect()[0]
+    tagged, counts = validate_stage(spark, raw, f"{root}/validated")
     measures: dict[str, int | None] = {
-        "raw_rows": counts.raw_rows, "valid_rows": counts.valid_rows, "rejected_rows": counts.rejected_rows,
+        "raw_rows": counts["raw_rows"], "valid_rows": counts["valid_rows"], "rejected_rows": counts["rejected_rows"],
     }
     summary, stored = load_occurrences(spark, V.clean_rows(tagged), V.rejected_rows(tagged), root, names)
     rows = summary.collect()

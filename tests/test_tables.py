@@ -159,3 +159,19 @@ def test_geojson_merge_matches_statement(spark, small):
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC) = 1"""
     merged = jobs.merge_geojson_into_store(spark, small)
     _compare_merge(spark, small, merged, batch)
+
+
+def test_validation_stage_outputs(spark, small):
+    from geoledger.operators import validation as V
+    from geoledger.sources.csv import read_csv_text
+    from geoledger.sources.geojson import parsed_features, read_feature_lines, with_feature_checks
+    raw = spark.read.parquet(f"{small}/occurrence_raw.parquet")
+    out = new_work_path(spark, "t-stage")
+    tagged, counts = ST.validate_stage(spark, raw, out)
+    assert counts["raw_rows"] == raw.count() == counts["valid_rows"] + counts["rejected_rows"]
+    feats = parsed_features(with_feature_checks(read_feature_lines(spark, f"{out}/clean_geojson")))
+    clean = V.clean_rows(tagged)
+    assert sorted((r.id, r.latitude, r.longitude) for r in feats.collect()) == \
+        sorted((r.id, r.latitude, r.longitude) for r in clean.collect())
+    rejected = read_csv_text(spark, f"{out}/rejected_csv", ("id", "reason"))
+    assert rejected.count() == counts["rejected_rows"]
