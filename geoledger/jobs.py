@@ -388,10 +388,13 @@ def ingest_geojson_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rejected lines are quarantined (line_id, source_file, feature, problem) in a folder beside
     the job's other outputs.
     """
-    checkpoint_dir(spark)
+    root = new_work_path(spark, "geojson-ingest")
     checked = _checked_features(spark, tables_dir).checkpoint()
     checked.filter(F.col("problem").isNotNull()).select("line_id", "source_file", "feature", "problem") \
-        .write.mode("overwrite").parquet(new_work_path(spark, "geojson-quarantine"))
+        .write.mode("overwrite").parquet(f"{root}/quarantine")
+    checked.agg(F.count_if(F.col("problem").isNull()).alias("accepted_lines"),
+                F.count_if(F.col("problem").isNotNull()).alias("rejected_lines")) \
+        .write.mode("overwrite").parquet(f"{root}/counts")
     return parsed_features(checked.drop("source_file"))
 
 
@@ -431,7 +434,9 @@ def load_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constraint check of the clean batch, and the load of both stored tables when it passes."""
     root = new_work_path(spark, "load")
     tagged = V.tag(_raw(spark, tables_dir)).checkpoint()
-    summary, _ = ST.load_occurrences(spark, V.clean_rows(tagged), V.rejected_rows(tagged), root, _names())
+    summary, counts = ST.load_occurrences(spark, V.clean_rows(tagged), V.rejected_rows(tagged), root, _names())
+    spark.createDataFrame([(counts["stored_rows"], counts["stored_rejected"])],
+                          "stored_rows long, stored_rejected long").write.mode("overwrite").parquet(f"{root}/counts")
     return summary
 
 
@@ -458,7 +463,7 @@ def upsert_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = _table_name("occurrences")
     TB.replace(spark, name, _store(spark, tables_dir).select(*TB.OCCURRENCE_COLUMNS), root, TB.OCCURRENCE_BUCKETS)
     batch = V.validate(_raw(spark, tables_dir)).filter(F.col("id").isNotNull())
-    MT.apply_batch(spark, name, batch, root, batch_id="occurrence_raw")
+    MT.apply_batch(spark, name, batch, root, batch_id="occurrence_raw").write.mode("overwrite").parquet(f"{root}/counts")
     return spark.table(name)
 
 
@@ -478,7 +483,8 @@ def merge_geojson_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "occurrence_date", normalize_name("category").alias("category"), "description",
         normalize_name("city_name").alias("city_name"), normalize_code("state_code").alias("state_code"),
         "latitude", "longitude", "geom")
-    MT.apply_batch(spark, name, batch, root, batch_id="occurrence_geojson")
+    MT.apply_batch(spark, name, batch, root, batch_id="occurrence_geojson").write.mode("overwrite") \
+        .parquet(f"{root}/counts")
     return spark.table(name)
 
 
