@@ -49,6 +49,7 @@ def test_text(spark):
         ["&lt;script&gt;&#x27;a&#x27;&amp;&quot;b&quot;&lt;/script&gt;", ""]
 
 
+# Raw rows below are made up for the test, many of them deliberately malformed.
 def raw_row(**kw):
     base = dict(id="1", occurrence_date="2024-01-05", category="Furto", description="d", city_name="x",
                 state_code="SP", latitude="-23.5", longitude="-46.6", source_file="f", received_at=None)

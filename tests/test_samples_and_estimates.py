@@ -30,6 +30,7 @@ def test_stratified_sample_sizes(spark, small):
 
 
 def test_popup_escapes_html(spark):
+    # A row made up for the test, with markup in its text.
     rows = spark.createDataFrame([(1, -23.0, -46.0, "<script>", "A&B", "SP", None)],
                                  "id long, latitude double, longitude double, category string, city_name string, state_code string, occurrence_date date")
     popup = L.sample_markers(rows).collect()[0].popup

@@ -48,6 +48,7 @@ def test_assign_matches_brute_force(spark, small):
 
 
 def test_polygon_with_hole_and_edges(spark):
+    # Two squares and points made up for the test: one square has a hole, they share a border.
     square = [[{"x": 0.0, "y": 0.0}, {"x": 4.0, "y": 0.0}, {"x": 4.0, "y": 4.0}, {"x": 0.0, "y": 4.0}, {"x": 0.0, "y": 0.0}],
               [{"x": 1.0, "y": 1.0}, {"x": 2.0, "y": 1.0}, {"x": 2.0, "y": 2.0}, {"x": 1.0, "y": 2.0}, {"x": 1.0, "y": 1.0}]]
     right = [[{"x": 4.0, "y": 0.0}, {"x": 8.0, "y": 0.0}, {"x": 8.0, "y": 4.0}, {"x": 4.0, "y": 4.0}, {"x": 4.0, "y": 0.0}]]

@@ -15,6 +15,7 @@ from geoledger.sources import tables as TB
 OCC = TB.OCCURRENCES_DDL
 
 
+# Stored rows made up for the test.
 def occ_rows(spark, rows):
     full = [(i, date(2024, 1, 1), c, None, "X", "SP", -23.0, -46.0, (-46.0, -23.0), None) for i, c in rows]
     return spark.createDataFrame(full, OCC)
