@@ -38,3 +38,27 @@ def test_tagging_matches_sql(spark, rows):
     assert got == exp
     tagged = V.tag(df)
     assert V.clean_rows(tagged).count() + V.rejected_rows(tagged).count() == len(rows)
+
+
+# Text made up for the test from an alphabet of awkward characters.
+TEXT = st.one_of(
+    st.sampled_from(["NA", "null", "", "#N/A", None]),
+    st.text(alphabet=list('ab ,"\n\r\t  çã;\\\''), max_size=12),
+)
+
+
+@settings(max_examples=5, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=30))
+def test_csv_round_trip(spark, values):
+    from geoledger.functions.text import MISSING_TOKENS
+    from geoledger.session import new_work_path
+    from geoledger.sources.csv import read_csv_text, write_csv
+    rows = [(str(i), a, b) for i, (a, b) in enumerate(values)]
+    path = new_work_path(spark, "t-csv-prop")
+    write_csv(spark.createDataFrame(rows, "id string, category string, description string"), path)
+    got = {r.id: (r.category, r.description) for r in read_csv_text(spark, path, ("id", "category", "description")).collect()}
+
+    def expect(v):
+        return None if v is None or v in MISSING_TOKENS else v
+    assert got == {i: (expect(a), expect(b)) for i, a, b in rows}
