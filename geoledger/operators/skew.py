@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoledger.session import checkpoint_dir
+
 HOT_SHARE = 1e-4
 ROWS_PER_SPLIT = 1_000_000
 
@@ -33,7 +35,11 @@ def _null_safe(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
 def with_group_count(df: DataFrame, keys: list[str], name: str,
                      hot_share: float = HOT_SHARE, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """`df` plus column `name` = number of rows of `df` sharing the values of `keys`."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    # The counts feed three consumers (the total, the hot set and the join side).  They are
+    # checkpointed once to the shared checkpoint folder, a narrow (key, count) table, so the
+    # aggregation runs once instead of once per consumer.
+    checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).checkpoint()
     total = counts.agg(F.coalesce(F.sum(name), F.lit(0))).scalar()
 
     hk = [f"_hot_k{i}" for i in range(len(keys))]
