@@ -153,8 +153,9 @@ def hot_cell_components(spark: SparkSession, store: DataFrame, zoom: int = 8, ce
     """Connected areas of hot cells (points >= factor * mean points per non-empty cell).
 
     Cells touching in any of 8 directions are adjacent.  Components are found by minimum-label
-    propagation over the adjacency edges: each round every cell takes the least label among itself
-    and its neighbours; rounds stop when no label changes.  Labels are cached per round and
+    propagation over the adjacency edges, with pointer jumping: each round every cell takes the
+    least label among itself and its neighbours, then the label held by the cell its label names;
+    rounds stop when no label changes.  Labels are cached per round and
     checkpointed to the shared checkpoint folder every `checkpoint_every` rounds.
     """
     checkpoint_dir(spark)
@@ -176,6 +177,12 @@ def hot_cell_components(spark: SparkSession, store: DataFrame, zoom: int = 8, ce
     for round_no in range(1, max_rounds + 1):
         nl = labels.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("label").alias("nlabel"))
         step = edges.join(nl, ["ncx", "ncy"]).groupBy("cx", "cy").agg(F.min("nlabel").alias("label"))
+        # Pointer jumping: also take the label currently held by the cell a label names.  That
+        # cell lies in the same area and holds a label no greater, so labels stay within their
+        # area while the number of rounds drops from the area's diameter to about its logarithm.
+        held = step.select(label_of(F.col("cx"), F.col("cy")).alias("_via"), F.col("label").alias("_held"))
+        step = (step.join(held, step["label"] == held["_via"], "left")
+                .select("cx", "cy", F.least(F.col("label"), F.coalesce(F.col("_held"), F.col("label"))).alias("label")))
         # Cached, and materialised by the change count itself: one job per round.  Every few
         # rounds the labels are checkpointed to the shared folder so lineage stays short.
         step = step.checkpoint() if round_no % checkpoint_every == 0 else step.cache()

@@ -108,3 +108,26 @@ def test_category_model_accuracy(spark, data_root):
     from geoledger.operators.learning import train_category_model
     store = spark.read.parquet(f"{data_root}/sf0.01/occurrence_store.parquet")
     assert train_category_model(store).held_out_accuracy >= 0.85
+
+
+def test_hot_components_long_chain(spark):
+    """A 30-cell chain of dense cells is one area; sparse far cells are not hot."""
+    from geoledger.operators.layers import hot_cell_components
+    w = 256 * 2 ** 8 / 15
+
+    def centre(cx, cy):
+        lon = (cx + 0.5) / w * 360 - 180
+        lat = math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * (cy + 0.5) / w))))
+        return lat, lon
+    # Points made up for the test: a dense east-west chain and single points in far-apart cells.
+    rows = []
+    for i in range(30):
+        lat, lon = centre(1000 + i, 2000)
+        rows += [(len(rows) + k, lat, lon) for k in range(10)]
+    for j in range(200):
+        lat, lon = centre(100 + 3 * j, 500)
+        rows.append((len(rows), lat, lon))
+    store = spark.createDataFrame(rows, "id long, latitude double, longitude double")
+    out = hot_cell_components(spark, store).collect()
+    assert len(out) == 30
+    assert {(r.area_cx, r.area_cy, r.area_cells, r.area_points) for r in out} == {(1000, 2000, 30, 300)}
