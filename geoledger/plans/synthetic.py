@@ -55,7 +55,17 @@ def generate(spark: SparkSession, municipality: DataFrame, n: int = 50_000, seed
         raise ValueError("no municipalities to draw from")
     if m > 1_000_000:
         raise ValueError(f"{m} municipalities exceed the broadcast limit")
-    rows = spark.range(1, n + 1).withColumnRenamed("id", "_n")
+    body = _draw(spark.range(1, n + 1), anchors, m, seed, end_date, categories)
+    # The planted rows copy row 1; it is drawn again from a one-row range instead of being
+    # filtered out of the generated table, which would generate every row a second time.
+    first = _draw(spark.range(1, 2), anchors, m, seed, end_date, categories)
+    return body.unionByName(planted_defects(first, n))
+
+
+def _draw(ids: DataFrame, anchors: DataFrame, m: int, seed: int, end_date: date,
+          categories: tuple[str, ...]) -> DataFrame:
+    """Generated text rows for the row numbers in `ids` (column `id`)."""
+    rows = ids.withColumnRenamed("id", "_n")
     rows = rows.withColumn("_k", F.floor(_u(seed, 1, F.col("_n")) * m).cast("long"))
     rows = rows.join(F.broadcast(anchors), "_k")
     lat = F.col("anchor.y") + (_u(seed, 2, F.col("_n")) * 2 - 1) * JITTER_DEG
@@ -66,20 +76,18 @@ def generate(spark: SparkSession, municipality: DataFrame, n: int = 50_000, seed
     words = F.array(*[F.lit(w) for w in DESCRIPTION_WORDS])
     desc = F.concat_ws(" ", *[F.element_at(words, (F.floor(_u(seed, 10 + i, F.col("_n")) * len(DESCRIPTION_WORDS))
                                                    + 1).cast("int")) for i in range(DESCRIPTION_LENGTH)])
-    body = rows.select(
+    return rows.select(
         F.col("_n").cast("string").alias("id"), F.date_format(day, "yyyy-MM-dd").alias("occurrence_date"),
         cat.alias("category"), desc.alias("description"), "city_name", "state_code",
         F.format_string("%.6f", lat).alias("latitude"), F.format_string("%.6f", lon).alias("longitude"))
-    return body.unionByName(planted_defects(body, n))
 
 
-def planted_defects(body: DataFrame, n: int) -> DataFrame:
+def planted_defects(first: DataFrame, n: int) -> DataFrame:
     """Rows n+1..n+4: copies of generated row 1 with one defect each (a word as date, an empty
     category, a missing latitude, a point far outside the country)."""
-    first = body.filter(F.col("id") == "1")
     variants = F.explode(F.array(*[F.lit(i) for i in range(1, 5)])).alias("_d")
     d = F.col("_d")
-    return first.select(variants, *body.columns).select(
+    return first.select(variants, *first.columns).select(
         (F.lit(n) + d).cast("string").alias("id"),
         F.when(d == 1, F.lit("data_invalida")).otherwise(F.col("occurrence_date")).alias("occurrence_date"),
         F.when(d == 2, F.lit("")).otherwise(F.col("category")).alias("category"),
