@@ -1,0 +1,38 @@
+"""Connected components of a large graph by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geoledger.llm.words import materialize
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Rows (node, root) for every node of `edges` (u, v), root being the component's least node.
+
+    Each pass first links all larger neighbours of a node to its least neighbour, then all smaller
+    ones, until every node points at its root. Passes grow with the logarithm of the component
+    size. Only counts and minima are gathered per node, so a node with many links stays cheap.
+    """
+    edges = materialize(edges.where("u <> v").select(F.greatest("u", "v").alias("u"),
+                                                     F.least("u", "v").alias("v")).distinct(), "links")
+    state = _state(edges)
+    while state[0]:
+        both = edges.union(edges.select("v", "u"))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .where("u <> v").distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .where("u <> v").union(least.select("u", "m")).distinct())
+        edges = materialize(small, "links")
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)
