@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.llm import mixing, packing, quality_rules, simhash
+from geoledger.llm import automata, mixing, packing, quality_rules, simhash
 from geoledger.session import read_table
 
 
@@ -38,3 +38,9 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), vocabulary_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "source")
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words removed from every document because a run of 20 of them also starts earlier."""
+    kept = automata.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

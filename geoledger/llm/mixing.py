@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoledger.llm.words import materialize, word_count
+from geoledger.llm.words import materialize, repeat_rows, word_count
 
 GROUP_ROWS = 4096
 STATE = "source string, doc_id string, size long, copies long, part double, level int, row long"
@@ -126,3 +126,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", siz
     return (done.withColumn("copies", copies).join(t, F.col("source").eqNullSafe(F.col("source_")), "left")
             .select(F.col("doc_id").cast(id_type), "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def mixed(docs: DataFrame, **options) -> DataFrame:
+    """The rows of `docs`, each as often as `mix` takes it."""
+    return repeat_rows(docs, mix(docs, **options).select("doc_id", F.col("copies").alias("times")))

@@ -11,10 +11,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from geoledger.llm.words import map_rows, materialize
+from geoledger.llm.words import arrow_schema, map_rows, materialize
 
 #: How a byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -198,5 +196,5 @@ def pack(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col
                     (F.coalesce("share", F.lit(0.0)) * F.col("before") - F.col("sent")).alias("credit")))
     id_type = tokens.schema["doc_id"].dataType.simpleString()
     ddl = PIECES.format(id=id_type)
-    run = _pack_bin(window, chunk, to_arrow_schema(StructType.fromDDL(ddl)))
+    run = _pack_bin(window, chunk, arrow_schema(ddl))
     return tokens.groupBy("bin").cogroup(owed.groupBy("bin")).applyInArrow(run, ddl)

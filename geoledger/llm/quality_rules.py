@@ -67,6 +67,27 @@ def adaptive_limits(measured: DataFrame, group: list[str], spreads: float) -> Da
     return sketches.select(*group, *limits)
 
 
+def measure(rows: DataFrame) -> DataFrame:
+    """Rows of (row, lang, source, text) with their counts, verdict of the base rules and measures."""
+    fields = rows.schema["row"].dataType.simpleString()
+    counted = map_rows(rows, lambda row, lang, source, text: (row, lang, source, *text_counts(text)),
+                       f"row {fields}, lang string, source string, {COUNTS}")
+    return (counted.withColumn("base_failed", base_failed())
+            .withColumns({m: F.expr(e) for m, (e, _) in MEASURES.items()}))
+
+
+def verdict(measured: DataFrame, limits: DataFrame) -> DataFrame:
+    """`measured` with the limits of its language and source and the column `kept`."""
+    limits = limits.withColumnsRenamed({"lang": "lang_", "source": "source_"})
+    within = F.lit(True)
+    for m in MEASURES:
+        within &= F.coalesce(F.col(m) <= F.col(f"{m}_limit"), F.lit(True))
+    return (measured.join(limits, F.col("lang").eqNullSafe(F.col("lang_"))
+                          & F.col("source").eqNullSafe(F.col("source_")), "left")
+            .withColumn("kept", ~F.col("base_failed") & within)
+            .drop("lang_", "source_"))
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           source_col: str = "source", spreads: float = 3.0) -> DataFrame:
     """Counts, `base_failed` and `kept` for every row of `docs`.
@@ -76,20 +97,17 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     languages and sources form groups of their own; null and empty texts have no words and fail.
     Repeated rows are judged alike, and an empty table gives an empty result.
     """
-    keys = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"),
-                       F.col(source_col).cast("string").alias("source"),
-                       F.col(text_col).alias("text"))
-    id_type = keys.schema["doc_id"].dataType.simpleString()
-    counted = map_rows(keys, lambda i, lang, source, text: (i, lang, source, *text_counts(text)),
-                       f"doc_id {id_type}, lang string, source string, {COUNTS}")
-    counted = materialize(counted, "quality-counts").withColumn("base_failed", base_failed())
-    measured = counted.withColumns({m: F.expr(e) for m, (e, _) in MEASURES.items()})
+    measured = materialize(measure(docs.select(
+        F.struct(F.col(id_col).alias("doc_id")).alias("row"), F.col(lang_col).cast("string").alias("lang"),
+        F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))), "quality-counts")
     limits = adaptive_limits(measured.where(~F.col("base_failed")), ["lang", "source"], spreads)
-    limits = limits.withColumnsRenamed({"lang": "lang_", "source": "source_"})
-    within = F.lit(True)
-    for m in MEASURES:
-        within &= F.coalesce(F.col(m) <= F.col(f"{m}_limit"), F.lit(True))
-    return (measured.join(limits, F.col("lang").eqNullSafe(F.col("lang_"))
-                          & F.col("source").eqNullSafe(F.col("source_")), "left")
-            .withColumn("kept", ~F.col("base_failed") & within)
-            .drop("lang_", "source_"))
+    return verdict(measured, limits).select("row.doc_id", "*").drop("row")
+
+
+def keep_good(docs: DataFrame, spreads: float = 3.0) -> DataFrame:
+    """The rows of `docs` (text, lang, source and any others) that `judge` keeps, unchanged."""
+    parts = [F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"), "text"]
+    counts = materialize(measure(docs.select(F.struct(F.lit(1).alias("one")).alias("row"), *parts)).drop("row"),
+                         "quality-counts")
+    limits = adaptive_limits(counts.where(~F.col("base_failed")), ["lang", "source"], spreads)
+    return verdict(measure(docs.select(F.struct("*").alias("row"), *parts)), limits).where("kept").select("row.*")

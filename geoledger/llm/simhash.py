@@ -6,11 +6,11 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoledger.llm.graph import components
-from geoledger.llm.words import map_rows, materialize
+from geoledger.llm.words import map_rows, materialize, repeat_rows
 
 BITS = 64
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -122,8 +122,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of `docs` whose doc_id leads its near-duplicate group; of repeated ids one row stays."""
     groups = near_duplicates(docs, shingle=shingle, max_bits=max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count()
-    kept = materialize(kept.withColumnsRenamed({"doc_id": "kept_id", "count": "copies"}), "group-leads")
-    joined = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id))
-    alone, repeated = joined.where("copies = 1"), joined.where("copies > 1")
-    return alone.union(repeated.dropDuplicates(["kept_id"])).select(*docs.columns)
+    leads = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = F.when(F.row_number().over(Window.partitionBy("doc_id").orderBy("fingerprint")) == 1, 1).otherwise(0)
+    return repeat_rows(docs, leads.select("doc_id", first.alias("times")))

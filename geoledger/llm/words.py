@@ -63,16 +63,24 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(edge[:n]) > 0
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """Arrow schema of a Spark schema string; call it before tasks start."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """One Arrow batch from row tuples, of which there is at least one."""
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+
 def map_rows(df: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
     """Apply `function` to the values of each row, Arrow batch by Arrow batch."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = [function(*row) for row in zip(*(c.to_pylist() for c in batch.columns))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(zip(*rows), fields)], schema=fields)
+                yield record_batch([function(*row) for row in zip(*(c.to_pylist() for c in batch.columns))], fields)
     return df.mapInArrow(run, schema)
 
 
@@ -81,3 +89,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = new_work_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def repeat_rows(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each row of `docs` as often as `copies` (doc_id, times) says; rows without an entry go.
+
+    Entries of one id are added up. Where an id stands on several rows of `docs`, one of them is
+    repeated for all.
+    """
+    times = copies.groupBy("doc_id").agg(F.sum("times").alias("times_"), F.count("*").alias("rows_"))
+    times = materialize(times.where("times_ > 0").withColumnRenamed("doc_id", "id_"), "copies")
+    joined = docs.join(times, docs.doc_id.eqNullSafe(times.id_))
+    single, repeated = joined.where("rows_ = 1"), joined.where("rows_ > 1")
+    return (single.union(repeated.dropDuplicates(["id_"]))
+            .withColumn("time_", F.explode(F.sequence(F.lit(1), F.col("times_").cast("int")))).select(*docs.columns))
