@@ -68,10 +68,10 @@ class SuffixAutomaton:
 
 def seen_before(fragments: Iterator[tuple], units: Units) -> Iterator[tuple]:
     """Windows that an earlier fragment of the same shard holds, found by matching statistics."""
-    current, automaton, known, place_before = None, None, {}, None
+    current, automaton, known, waiting, place_before = None, None, set(), None, None
     for shard, place, content in fragments:
         if shard != current:
-            current, automaton, known, place_before = shard, SuffixAutomaton(), {}, None
+            current, automaton, known, waiting, place_before = shard, None, set(), None, None
         if place == place_before:
             continue
         place_before = place
@@ -79,13 +79,17 @@ def seen_before(fragments: Iterator[tuple], units: Units) -> Iterator[tuple]:
         if content in known:
             yield place, 0, len(words) - units.size + 1
             continue
-        known[content] = True
-        if len(known) > 1:
+        known.add(content)
+        if automaton is None and waiting is not None:
+            automaton = SuffixAutomaton()
+            automaton.add(waiting)
+        if automaton is not None:
             hit = np.fromiter(automaton.matches(words), np.int64, len(words))[units.size - 1:] >= units.size
             edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
             for first, end in edges.reshape(-1, 2).tolist():
                 yield place, first, end - first
-        automaton.add(words)
+            automaton.add(words)
+        waiting = words
 
 
 def cut_words(text: str, gone: np.ndarray) -> str:

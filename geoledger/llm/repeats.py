@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoledger.llm.words import (
-    arrow_schema, covered, materialize, record_batch, split_words, window_hashes)
+    arrow_schema, covered, materialize, mix, record_batch, split_words, window_hashes)
 
 _POSITION = np.uint64(2 ** 31 - 1)
 #: A filter over repeated anchors takes 2**30 bits (128 MB) at most. Beyond that it only lets more
@@ -64,7 +64,7 @@ class Units:
             least = np.minimum(least[:n], least[width - span:])
         at = (least & _POSITION).astype(np.int64)
         first = np.flatnonzero(np.diff(at, prepend=-1))
-        return grams[at[first]], first, np.diff(first, append=n)
+        return mix(grams[at[first]]), first, np.diff(first, append=n)  # least hashes crowd together
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -155,8 +155,8 @@ def routed(fragments: DataFrame, units: Units) -> DataFrame:
     window itself as its shard.
     """
     fragments = fragments.where("content IS NOT NULL")
-    counts = fragments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    met = fragments.join(counts, "anchor")
+    common = materialize(fragments.groupBy("anchor").count().where(F.col("count") > HOT_FRAGMENTS).select("anchor"),
+                         "common-anchors")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,8 +169,8 @@ def routed(fragments: DataFrame, units: Units) -> DataFrame:
             if out:
                 yield record_batch(out, batch.schema)
     columns = ["anchor", "doc_id", "copy", "start", "windows", "content"]
-    usual = met.where(F.col("n") <= HOT_FRAGMENTS).select(*columns)
-    hot = met.where(F.col("n") > HOT_FRAGMENTS).select(*columns)
+    usual = fragments.join(common, "anchor", "left_anti").select(*columns)
+    hot = fragments.join(common, "anchor").select(*columns)
     return usual.union(hot.mapInArrow(run, hot.schema)).withColumnRenamed("anchor", "shard")
 
 
