@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoledger.llm.words import (
@@ -74,12 +74,28 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.coalesce(text_col, F.lit("")).alias("text"))
 
 
-def _bit(anchors: np.ndarray, bits: int) -> np.ndarray:
-    return (anchors >> np.uint64(64 - bits)).astype(np.int64)
+class Filter:
+    """A bitmap over 64-bit values, read by every task: what was put in is always found again."""
 
+    def __init__(self, values: DataFrame):
+        """`values` has one column of longs, evenly spread."""
+        name = values.columns[0]
+        self.bits = min(FILTER_BITS, max(16, (16 * values.count()).bit_length()))
+        at = F.shiftrightunsigned(name, 64 - self.bits)
+        bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned({name}, {64 - self.bits}) & 63))")
+        words = values.select(F.shiftrightunsigned(at, 6).alias("word"), bit.alias("bit")).groupBy("word").agg(
+            F.bit_or("bit").alias("bits")).toArrow()
+        bitmap = np.zeros(2 ** (self.bits - 6), np.int64)
+        bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+        self.shared = values.sparkSession.sparkContext.broadcast(bitmap)
 
-def repeated_anchor_filter(docs: DataFrame, units: Units) -> tuple[np.ndarray, int]:
-    """A bitmap holding every anchor that occurs more than once, and its size as a power of two."""
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        bit = (values >> np.uint64(64 - self.bits)).astype(np.int64)
+        return self.shared.value[bit >> 6] >> (bit & 63) & 1 == 1
+
+
+def repeated_anchors(docs: DataFrame, units: Units) -> DataFrame:
+    """Every anchor that occurs more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [units.fragments(units.split(t))[0] for t in batch.column(0).to_pylist()]
@@ -88,52 +104,39 @@ def repeated_anchor_filter(docs: DataFrame, units: Units) -> tuple[np.ndarray, i
                                              names=["anchor", "times"])
     counted = docs.select("text").mapInArrow(run, "anchor long, times long").groupBy("anchor").agg(
         F.sum("times").alias("times"))
-    repeated = materialize(counted.where("times > 1").select("anchor"), "anchors")
-    bits = min(FILTER_BITS, max(16, (16 * repeated.count()).bit_length()))
-    at = F.shiftrightunsigned("anchor", 64 - bits)
-    words = (repeated.select(F.shiftrightunsigned(at, 6).alias("word"),
-                             F.expr(f"shiftleft(1L, int(shiftrightunsigned(anchor, {64 - bits}) & 63))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits"))).toArrow()
-    bitmap = np.zeros(2 ** (bits - 6), np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bitmap, bits
+    return materialize(counted.where("times > 1").select("anchor"), "anchors")
 
 
 def _order(place: tuple) -> tuple:
     return place[0] is not None, place[0], place[1], place[2]
 
 
-def candidate_fragments(docs: DataFrame, units: Units, id_type: str) -> DataFrame:
-    """Fragments at repeated anchors: place, anchor and content.
+def ranked_fragments(docs: DataFrame, units: Units, anchors: Filter, id_type: str) -> DataFrame:
+    """Fragments at repeated anchors, `repeated` where an equal fragment lies earlier.
 
-    Each task keeps one row with content per different fragment, its first. The others it saw
-    come without content: all their windows occur earlier. So a passage that fills a third of
-    the corpus reaches the next step once per task.
+    Only hashes travel here. Each task marks what repeats within its own rows, so a passage that
+    fills a third of the corpus meets itself once per task, not once per copy.
     """
-    bitmap, bits = repeated_anchor_filter(docs, units)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-    ddl = PLACE.format(id=id_type) + ", anchor long, content binary"
+    ddl = PLACE.format(id=id_type) + ", anchor long, fragment long, repeated boolean"
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts: dict[bytes, tuple] = {}
+        firsts: dict[int, tuple] = {}
         later: list[tuple] = []
-
         for batch in batches:
             for doc_id, copy, text in zip(*(c.to_pylist() for c in batch.columns)):
                 parts = units.split(text)
-                anchors, starts, counts = units.fragments(parts)
-                bit = _bit(anchors, bits)
-                hit = shared.value[bit >> 6] >> (bit & 63) & 1 == 1
-                for anchor, start, n in zip(anchors[hit].view(np.int64).tolist(), starts[hit].tolist(), counts[hit].tolist()):
-                    content = units.join(parts[start:start + n + units.size - 1])
-                    row = doc_id, copy, start, n, anchor, content
-                    key = xxhash.xxh3_128_digest(content)
+                found = units.fragments(parts)
+                hit = anchors.holds(found[0])
+                for anchor, start, n in zip(found[0][hit].view(np.int64).tolist(), *(x[hit].tolist() for x in found[1:])):
+                    key = xxhash.xxh3_64_intdigest(units.join(parts[start:start + n + units.size - 1])) - 2 ** 63
+                    row = doc_id, copy, start, n, anchor, key, False
                     known = firsts.setdefault(key, row)
                     if known is not row and known[:3] != row[:3]:
                         if _order(row) < _order(known):
                             firsts[key], row = row, known
-                        later.append((*row[:4], None, None))
+                        own = key ^ (row[1] + row[2]) & 0xFFFFFFFFFFFF
+                        later.append((*row[:5], own, True))
                 if len(firsts) > COMBINED:
                     yield record_batch(list(firsts.values()), schema)
                     firsts = {}
@@ -144,20 +147,40 @@ def candidate_fragments(docs: DataFrame, units: Units, id_type: str) -> DataFram
             if data:
                 yield record_batch(data, schema)
 
-    return materialize(docs.mapInArrow(run, ddl), "fragments")
+    place = Window.partitionBy("fragment").orderBy("repeated", "doc_id", "copy", "start")
+    found = docs.mapInArrow(run, ddl).withColumn("repeated", F.col("repeated") | (F.dense_rank().over(place) > 1))
+    return materialize(found.drop("fragment"), "fragments")
 
 
-def routed(fragments: DataFrame, units: Units) -> DataFrame:
+def contents(docs: DataFrame, units: Units, anchors: Filter, wanted: Filter, id_type: str) -> DataFrame:
+    """The wanted fragments with the bytes they consist of."""
+    ddl = PLACE.format(id=id_type) + ", anchor long, content binary"
+    schema = arrow_schema(ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for doc_id, copy, text in zip(*(c.to_pylist() for c in batch.columns)):
+                parts = units.split(text)
+                found = units.fragments(parts)
+                hit = np.flatnonzero(anchors.holds(found[0]))
+                seed = xxhash.xxh64_intdigest(copy.to_bytes(8, "little", signed=True), 42)
+                places = np.fromiter((xxhash.xxh64_intdigest(s.to_bytes(8, "little"), seed)
+                                      for s in found[1][hit].tolist()), np.uint64, len(hit))
+                hit = hit[wanted.holds(places)]
+                for anchor, start, n in zip(found[0][hit].view(np.int64).tolist(), *(x[hit].tolist() for x in found[1:])):
+                    out.append((doc_id, copy, start, n, anchor, units.join(parts[start:start + n + units.size - 1])))
+            if out:
+                yield record_batch(out, schema)
+    return materialize(docs.mapInArrow(run, ddl), "contents")
+
+
+def routed(fragments: DataFrame, common: DataFrame, units: Units) -> DataFrame:
     """Fragments with the shard in which they meet those that may hold the same windows.
 
-    That is their anchor. A run of units so common that over `HOT_FRAGMENTS` different fragments
-    surround it is split further: those fragments are cut into single windows, each with the
-    window itself as its shard.
+    That is their anchor. Around an anchor in `common` lie too many different fragments for one
+    task; those are cut into single windows, each with the window itself as its shard.
     """
-    fragments = fragments.where("content IS NOT NULL")
-    common = materialize(fragments.groupBy("anchor").count().where(F.col("count") > HOT_FRAGMENTS).select("anchor"),
-                         "common-anchors")
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -178,16 +201,24 @@ def repeated_windows(docs: DataFrame, units: Units, id_type: str,
                      search: Callable[[Iterator[tuple], Units], Iterator[tuple]]) -> DataFrame:
     """Ranges of windows that also start earlier: doc_id, copy, start, windows.
 
-    `search` gets the fragments of many shards, shard by shard in document order, as tuples
-    (shard, place, content), and gives (place, first window, number of windows).
+    Whole fragments that repeat are known by their hashes. Where different fragments surround one
+    anchor, the first of each is handed to `search`: it gets the fragments of many shards, shard by
+    shard in document order, as tuples (shard, place, content), and gives (place, first window,
+    number of windows) for what an earlier one holds too.
     """
-    fragments = candidate_fragments(docs, units, id_type)
-    ordered = routed(fragments, units).repartition("shard").sortWithinPartitions("shard", "doc_id", "copy", "start")
+    anchors = Filter(repeated_anchors(docs, units))
+    ranked = ranked_fragments(docs, units, anchors, id_type)
+    firsts = ranked.where("NOT repeated")
+    shared = materialize(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "shared-anchors")
+    wanted = Filter(firsts.join(shared, "anchor").select(F.xxhash64("copy", "start").alias("place")))
+    fragments = contents(docs, units, anchors, wanted, id_type)
+    common = materialize(shared.where(F.col("n") > HOT_FRAGMENTS).select("anchor"), "common-anchors")
+    ordered = (routed(fragments, common, units).repartition("shard")
+               .sortWithinPartitions("shard", "doc_id", "copy", "start"))
     ddl = PLACE.format(id=id_type)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-
         def rows() -> Iterator[tuple]:
             for batch in batches:
                 for shard, doc_id, copy, start, _, content in zip(*(c.to_pylist() for c in batch.columns)):
@@ -200,8 +231,7 @@ def repeated_windows(docs: DataFrame, units: Units, id_type: str,
                 found = []
         if found:
             yield record_batch(found, schema)
-    return ordered.mapInArrow(run, ddl).union(
-        fragments.where("content IS NULL").select("doc_id", "copy", "start", "windows"))
+    return ordered.mapInArrow(run, ddl).union(ranked.where("repeated").select("doc_id", "copy", "start", "windows"))
 
 
 def removal_masks(n: int, size: int, ranges: list | None) -> np.ndarray:
