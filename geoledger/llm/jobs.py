@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.llm import automata, mixing, packing, quality_rules, simhash
+from geoledger.llm import (
+    automata, crf, induced, mixing, order_minhash, packing, quality_rules, ranking, scoring, simhash)
 from geoledger.session import read_table
 
 
@@ -44,3 +45,34 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """Words removed from every document because a run of 20 of them also starts earlier."""
     kept = automata.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed from every document because a string of 100 of them also starts earlier."""
+    kept = induced.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def masked_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a network trained on all of them."""
+    return scoring.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def preference_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 5
+    scored = ranking.classify(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
+                              train=remainder != 0)
+    return scored.select("doc_id", (remainder == 0).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 4
+    found = crf.predict_languages(read_table(spark, tables_dir, "documents"), train=remainder != 2)
+    return found.select("doc_id", (remainder == 2).alias("held_out"), "lang_pred", "score")
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order MinHash of every document and of its edited text, with their likeness."""
+    return order_minhash.fingerprints_with_edits(read_table(spark, tables_dir, "documents"))
