@@ -102,7 +102,7 @@ def rule_outside_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_duplicate_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row whose id key occurs on two or more rows, with the number of copies."""
-    raw = _raw(spark, tables_dir).select("id")
+    raw = _raw(spark, tables_dir).select("id", *V.SALT_COLUMNS)
     df = V.with_id_copies(raw)
     return df.filter(F.col("_copies") > 1).select("id", F.col("_id_key").alias("id_key"),
                                                   F.col("_copies").alias("copies"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,7 +151,7 @@ def heavy_hitter_cells(store: DataFrame, phi: float = 0.005, zoom: int = 8, cell
 
 
 def hot_cell_components(spark: SparkSession, store: DataFrame, zoom: int = 8, cell_px: int = 15,
-                        factor: float = 2.0, max_rounds: int = 1000, checkpoint_every: int = 4) -> DataFrame:
+                        factor: float = 2.0, checkpoint_every: int = 4) -> DataFrame:
     """Connected areas of hot cells (points >= factor * mean points per non-empty cell).
 
     Cells touching in any of 8 directions are adjacent.  Components are found by minimum-label
@@ -174,7 +176,7 @@ def hot_cell_components(spark: SparkSession, store: DataFrame, zoom: int = 8, ce
     edges = nb.join(hot.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy")), ["ncx", "ncy"]) \
         .select("cx", "cy", "ncx", "ncy").checkpoint()
     labels = hot.select("cx", "cy", label_of(F.col("cx"), F.col("cy")).alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         nl = labels.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("label").alias("nlabel"))
         step = edges.join(nl, ["ncx", "ncy"]).groupBy("cx", "cy").agg(F.min("nlabel").alias("label"))
         # Pointer jumping: also take the label currently held by the cell a label names.  That

@@ -33,8 +33,13 @@ def _null_safe(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
 
 
 def with_group_count(df: DataFrame, keys: list[str], name: str,
-                     hot_share: float = HOT_SHARE, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
-    """`df` plus column `name` = number of rows of `df` sharing the values of `keys`."""
+                     hot_share: float = HOT_SHARE, rows_per_split: int = ROWS_PER_SPLIT,
+                     salt_columns: tuple[str, ...] = ()) -> DataFrame:
+    """`df` plus column `name` = number of rows of `df` sharing the values of `keys`.
+
+    `salt_columns` tell rows of one key apart. Name narrow columns that differ between them; by
+    default all columns are read for it.
+    """
     # The counts feed three consumers (the total, the hot set and the join side).  They are
     # checkpointed once to the shared checkpoint folder, a narrow (key, count) table, so the
     # aggregation runs once instead of once per consumer.
@@ -49,7 +54,7 @@ def with_group_count(df: DataFrame, keys: list[str], name: str,
     hot = F.broadcast(hot)
 
     rows = df.join(hot, _null_safe(df, hot, list(zip(keys, hk))), "left").drop(*hk)
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in salt_columns or df.columns])
     rows = rows.withColumn(
         "_salt", F.when(F.col("_splits") > 1, F.pmod(row_hash, F.col("_splits"))).otherwise(F.lit(0)).cast("int")
     ).drop("_splits")

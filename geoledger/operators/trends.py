@@ -102,27 +102,24 @@ def weekly_category_slope(store: DataFrame) -> DataFrame:
 def forecast_daily_counts(store: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
     """Seasonal (day-of-week) forecast of each city's daily counts for the next `horizon_days`.
 
-    For each city the forecast for a future day is the mean count of the same weekday over the
-    last `history_weeks` weeks of that city's history (zeros included), ending at the city's last
-    dated row.  Columns: city_name, state_code, forecast_date, horizon (1-based days ahead),
-    forecast, history_days (days of history behind the mean).
+    The forecast for a future day is the city's mean count on the same weekday over the last
+    `history_weeks` weeks before the table's last date, days without reports included. All cities
+    are forecast for the same days.  Columns: city_name, state_code, forecast_date, horizon
+    (1-based days ahead), forecast, history_days (days of history behind the mean).
     """
-    filled = filled_daily_city_counts(store)
-    last = Window.partitionBy(*CITY)
-    recent = (filled.withColumn("_last", F.max("occurrence_date").over(last))
-              .filter(F.col("occurrence_date") > F.date_sub("_last", 7 * history_weeks)))
-    by_dow = recent.groupBy(*CITY, F.dayofweek("occurrence_date").alias("_dow")).agg(
-        F.avg("day_total").alias("forecast"), F.count(F.lit(1)).alias("history_days"),
-        F.max("_last").alias("_last"))
-    ahead = (by_dow.select(*[F.col(c).alias(f"_a_{c}") for c in CITY], "_last").distinct()
+    dated = store.filter(F.col("occurrence_date").isNotNull())
+    last = dated.agg(F.max("occurrence_date")).scalar()
+    recent = F.when(F.col("occurrence_date") > F.date_sub(last, 7 * history_weeks), 1)
+    per_day = dated.groupBy(*CITY, F.dayofweek("occurrence_date").alias("_dow")).agg(F.count(recent).alias("_n"))
+    ahead = (dated.select(*[F.col(c).alias(f"_a_{c}") for c in CITY]).distinct()
              .select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon"))
-             .withColumn("forecast_date", F.date_add("_last", F.col("horizon")))
-             .withColumn("_a_dow", F.dayofweek("forecast_date")).drop("_last"))
+             .withColumn("forecast_date", F.date_add(last, F.col("horizon")))
+             .withColumn("_a_dow", F.dayofweek("forecast_date")))
     cond = [F.col(f"_a_{c}").eqNullSafe(F.col(c)) for c in CITY] + [F.col("_a_dow") == F.col("_dow")]
-    return ahead.join(by_dow, cond, "left").select(
+    return ahead.join(per_day, cond, "left").select(
         *[F.col(f"_a_{c}").alias(c) for c in CITY], "forecast_date", "horizon",
-        F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"),
-        F.coalesce(F.col("history_days"), F.lit(0)).cast("bigint").alias("history_days"))
+        (F.coalesce(F.col("_n"), F.lit(0)) / F.lit(history_weeks)).alias("forecast"),
+        F.lit(history_weeks).cast("bigint").alias("history_days"))
 
 
 # --- DuckDB statements of the results over `occurrence_store` ---------------------------------------

@@ -86,9 +86,14 @@ def with_row_rules(raw: DataFrame, box: BoundingBox = BRAZIL_BOX) -> DataFrame:
     })
 
 
+#: Columns that validation reads anyway and that differ between rows of one id.
+SALT_COLUMNS = ("occurrence_date", "latitude", "longitude")
+
+
 def with_id_copies(df: DataFrame) -> DataFrame:
     """Add `_id_key` and `_copies` = raw rows sharing the id key (NULL keys form one group)."""
-    return with_group_count(df.withColumn("_id_key", id_key("id")), ["_id_key"], "_copies")
+    return with_group_count(df.withColumn("_id_key", id_key("id")), ["_id_key"], "_copies",
+                            salt_columns=tuple(c for c in SALT_COLUMNS if c in df.columns))
 
 
 def tag(raw: DataFrame, box: BoundingBox = BRAZIL_BOX, labels: tuple[str, ...] = RULE_LABELS) -> DataFrame:

@@ -88,23 +88,45 @@ def constraint_summary(clean: DataFrame, rejected: DataFrame) -> DataFrame:
     return wide.select(stacked.alias("s")).select("s.*")
 
 
+LOAD_DDL = "name STRING, base STRING, version STRING"
+
+
+def finish_switch(spark: SparkSession, names: TableNames) -> None:
+    """Complete a load that was stopped after one of its two tables had been switched."""
+    log = f"{names.occurrences}__load"
+    steps = spark.table(log).collect() if spark.catalog.tableExists(log) else []
+    current = {r.name: TB.current_version(spark, r.name) for r in steps}
+    if any(current[r.name] == r.version for r in steps):
+        for r in steps:
+            if current[r.name] == r.base:
+                TB.publish(spark, r.name, r.version)
+
+
 def load_occurrences(spark: SparkSession, clean: DataFrame, rejected: DataFrame, root: str,
                      names: TableNames = TableNames()) -> tuple[DataFrame, dict[str, int]]:
     """Replace both stored tables with the batch when no constraint is violated.
 
     Returns the per-constraint summary (with `loaded`) and the row counts of both tables after
-    the attempt.  Nothing is written before all checks pass; on failure the tables keep their
-    previous contents.
+    the attempt.  Nothing is written before all checks pass.  Both tables are written in full and
+    noted before either is switched; on failure they keep their previous contents, and a run
+    stopped between the two switches is completed by the next load.
     """
     TB.create_if_missing(spark, names.occurrences, TB.OCCURRENCES_DDL, root, TB.OCCURRENCE_BUCKETS)
     TB.create_if_missing(spark, names.rejected, TB.REJECTED_DDL, root)
+    finish_switch(spark, names)
     summary = constraint_summary(clean, rejected).collect()
     loaded = all(r.violations == 0 for r in summary)
     if loaded:
         at = TB.load_time()
-        TB.replace(spark, names.occurrences, TB.stamp(clean, at).select(*TB.OCCURRENCE_COLUMNS), root,
-                   TB.OCCURRENCE_BUCKETS)
-        TB.replace(spark, names.rejected, TB.stamp(rejected, at).select(*TB.REJECTED_COLUMNS), root)
+        staged = {
+            names.occurrences: TB.stage(spark, names.occurrences, TB.stamp(clean, at).select(*TB.OCCURRENCE_COLUMNS),
+                                        root, TB.OCCURRENCE_BUCKETS),
+            names.rejected: TB.stage(spark, names.rejected, TB.stamp(rejected, at).select(*TB.REJECTED_COLUMNS), root),
+        }
+        steps = [(name, TB.current_version(spark, name), version) for name, version in staged.items()]
+        TB.replace(spark, f"{names.occurrences}__load", spark.createDataFrame(steps, LOAD_DDL), root)
+        for name, version in staged.items():
+            TB.publish(spark, name, version)
     counts = {"stored_rows": TB.row_count(spark, names.occurrences),
               "stored_rejected": TB.row_count(spark, names.rejected)}
     out = spark.createDataFrame([(r.constraint_name, r.violations, loaded) for r in summary],
@@ -139,12 +161,11 @@ VIEW_SQL = {
 
 
 def create_views(spark: SparkSession, table: str, names: TableNames = TableNames()) -> DataFrame:
-    """Drop and recreate the four views over `table`; one row per view with its row count."""
+    """Create or replace the four catalog views over `table`; one row per view with its row count."""
     views = {"by_city": names.by_city, "by_category": names.by_category, "daily": names.daily,
              "ranking": names.ranking}
     for key, view in views.items():
-        spark.sql(f"DROP VIEW IF EXISTS {view}")
-        spark.sql(f"CREATE TEMPORARY VIEW {view} AS {VIEW_SQL[key].format(t=table)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {VIEW_SQL[key].format(t=table)}")
     counts = None
     for view in views.values():
         one = spark.table(view).agg(F.count(F.lit(1)).alias("total_rows")).select(

@@ -9,6 +9,7 @@ underscores), drops extra columns and refuses two headers with the same normalis
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ READ_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
 # Rows per written part file; many bounded parts keep multi-line reads parallel.
 MAX_RECORDS_PER_FILE = 1_000_000
+# Columns looked at for a header.
+MAX_COLUMNS = 100
 
 
 def normalize_header(name: str) -> str:
@@ -37,35 +40,48 @@ def write_csv(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_
      .options(**WRITE_OPTIONS).option("maxRecordsPerFile", max_records_per_file).csv(path))
 
 
-def read_header(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
-    """The header row of a CSV folder (every part carries the same header)."""
-    first = (spark.read.options(**READ_OPTIONS).option("header", "false").option("multiLine", multi_line)
-             .csv(path).limit(1).collect())
-    return [h if h is not None else "" for h in first[0]] if first else []
+def read_headers(spark: SparkSession, path: str, columns: tuple[str, ...],
+                 multi_line: bool = True) -> dict[tuple[str, ...], list[str]]:
+    """The different normalised headers of a CSV folder, each with the files that have it.
+
+    A header is the row that names all of `columns`; one pass over the files finds them.
+    """
+    cells = [f"_c{i}" for i in range(MAX_COLUMNS)]
+    raw = (spark.read.options(**READ_OPTIONS).option("header", "false").option("multiLine", multi_line)
+           .schema(StructType([StructField(c, StringType()) for c in cells])).csv(path))
+    names = F.array(*[F.translate(F.lower(F.trim(c)), " ", "_") for c in cells])
+    wanted = F.array(*[F.lit(c) for c in columns])
+    found = (raw.select(F.col("_metadata.file_path").alias("file"), names.alias("names"))
+             .where(F.size(F.array_except(wanted, "names")) == 0).distinct().collect())
+    files = raw.inputFiles()
+    if len({r.file for r in found}) < len(files):
+        raise ValueError(f"CSV header lacks some of the columns {list(columns)}")
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for r in sorted(found, key=lambda r: r.file):
+        last = max(i for i, n in enumerate(r.names) if n is not None)
+        headers.setdefault(tuple(n or "" for n in r.names[:last + 1]), []).append(r.file)
+    return headers
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...], multi_line: bool = True) -> DataFrame:
-    """Read a headed CSV folder as text, bound by normalised header name to `columns`.
+    """Read a headed CSV folder as text, each file bound by its own normalised header to `columns`.
 
     Missing-value tokens become NULL.  `multi_line` must stay on when quoted fields may hold
     line breaks; each part file is then one read task, so large inputs should arrive as many
     parts (the writer here caps records per file).  With it off, single large files are split.
     """
-    header = [normalize_header(h) for h in read_header(spark, path, multi_line)]
-    seen: dict[str, int] = {}
-    for h in header:
-        seen[h] = seen.get(h, 0) + 1
-    dupes = sorted(h for h, n in seen.items() if n > 1)
-    if dupes:
-        raise ValueError(f"CSV header has repeated column names after normalisation: {dupes}")
-    missing = [c for c in columns if c not in seen]
-    if missing:
-        raise ValueError(f"CSV header lacks columns {missing}")
-    positional = [f"_c{i}" for i in range(len(header))]
-    schema = StructType([StructField(p, StringType()) for p in positional])
-    df = (spark.read.options(**READ_OPTIONS).option("header", "true").option("enforceSchema", "true")
-          .option("multiLine", multi_line).schema(schema).csv(path))
-    return df.select(*[null_if_missing(F.col(positional[header.index(c)])).alias(c) for c in columns])
+    headers = read_headers(spark, path, columns, multi_line)
+    parts = []
+    for header, files in headers.items():
+        dupes = sorted({h for h in header if h and header.count(h) > 1})
+        if dupes:
+            raise ValueError(f"CSV header has repeated column names after normalisation: {dupes}")
+        positional = [f"_c{i}" for i in range(len(header))]
+        schema = StructType([StructField(p, StringType()) for p in positional])
+        df = (spark.read.options(**READ_OPTIONS).option("header", "true").option("enforceSchema", "true")
+              .option("multiLine", multi_line).schema(schema).csv(path if len(headers) == 1 else files))
+        parts.append(df.select(*[null_if_missing(F.col(positional[header.index(c)])).alias(c) for c in columns]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --- DuckDB statements of the results -------------------------------------------------------------------

@@ -39,8 +39,14 @@ def write_features(df: DataFrame, path: str, properties: list[str], lon: str = "
 
 def with_feature_checks(df: DataFrame, text: str = "feature") -> DataFrame:
     """Add `_v` (the parsed VARIANT) and `problem`, the first failed check or NULL when well formed."""
-    v = F.try_parse_json(F.col(text))
-    df = df.withColumn("_v", v)
+    # The parser stops after one JSON value. In an array that must go on with a mark made from the
+    # line itself, text after the feature is an error too.
+    mark = F.concat(F.lit("#"), F.xxhash64(text).cast("string"))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"'), mark, F.lit('"]')))
+    df = df.withColumn("_pair", pair)
+    whole = (F.try_variant_get("_pair", "$[1]", "string") == mark) & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    v = F.when(whole, F.try_variant_get("_pair", "$[0]", "variant"))
+    df = df.withColumn("_v", v).drop("_pair")
     v = F.col("_v")
     top = F.schema_of_variant(v)
     ftype = F.try_variant_get(v, "$.type", "variant")

@@ -25,7 +25,9 @@ MUNICIPALITIES_DDL = ("id INT, city_code STRING, city_name STRING, state_code ST
                       "geom ARRAY<ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>>, created_at TIMESTAMP_NTZ")
 
 # Stored occurrences are bucketed by id so merges and diffs by id do not reshuffle the store.
+# The number of buckets is a minimum: tables get one for every `ROWS_PER_BUCKET` rows.
 OCCURRENCE_BUCKETS = (32, "id")
+ROWS_PER_BUCKET = 2_000_000
 
 OCCURRENCE_COLUMNS = ("id", "occurrence_date", "category", "description", "city_name", "state_code",
                       "latitude", "longitude", "geom", "created_at")
@@ -68,6 +70,7 @@ def stage(spark: SparkSession, name: str, df: DataFrame, root: str, bucket: tupl
     version = f"{name}__{path.rsplit('/', 1)[-1].replace('-', '_')}"
     writer = df
     if bucket:
+        bucket = max(bucket[0], -(-df.count() // ROWS_PER_BUCKET)), bucket[1]
         writer = df.repartition(bucket[0], bucket[1])
     w = writer.write.mode("errorifexists").format("parquet").option("path", path)
     if bucket:
@@ -81,6 +84,14 @@ def publish(spark: SparkSession, name: str, version: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
 
 
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The version that `name` points at, None when there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    text = [r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r.col_name == "View Text"]
+    return text[0].rsplit(" ", 1)[-1] if text else name
+
+
 def replace(spark: SparkSession, name: str, df: DataFrame, root: str, bucket: tuple[int, str] | None = None) -> str:
     """Stage `df` as a new version of table `name` under `root`, then switch the table to it."""
     version = stage(spark, name, df, root, bucket)
@@ -94,9 +105,12 @@ def row_count(spark: SparkSession, name: str) -> int:
 
 def write_partitioned_by_month(df: DataFrame, path: str, date_col: str = "occurrence_date",
                                part_col: str = "occurrence_month") -> None:
-    """Write `df` partitioned by the month of `date_col` (NULL dates in their own partition)."""
+    """Write `df` partitioned by the month of `date_col` (NULL dates in their own partition).
+
+    Small months are written by one task each; adaptive execution splits large ones over several.
+    """
     (df.withColumn(part_col, F.date_format(F.col(date_col), "yyyy-MM"))
-     .repartition(part_col).write.mode("overwrite").partitionBy(part_col).parquet(path))
+     .hint("rebalance", part_col).write.mode("overwrite").partitionBy(part_col).parquet(path))
 
 
 def read_date_range(spark: SparkSession, path: str, start: str, end: str, date_col: str = "occurrence_date",

@@ -71,3 +71,22 @@ def test_wkt_round_trip(spark):
     df = spark.createDataFrame([((-46.5, -23.25),), (None,)], "geom struct<x: double, y: double>")
     back = df.select(point_wkt("geom").alias("t")).select(wkt_point("t").alias("g")).collect()
     assert back[0].g.x == -46.5 and back[0].g.y == -23.25 and back[1].g is None
+
+
+def test_text_after_a_feature_is_not_json(spark):
+    from geoledger.sources.geojson import with_feature_checks
+    feature = '{"type":"Feature","properties":{"id":1},"geometry":{"type":"Point","coordinates":[1,2]}}'
+    lines = [feature, feature + " junk", feature + feature, feature + "," + feature, feature + ' ,"#1"', " " + feature + " "]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, feature string")
+    got = {r.line_id: r.problem for r in with_feature_checks(df).collect()}
+    assert got == {0: None, 1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 5: None}
+
+
+def test_each_csv_file_is_bound_by_its_own_header(spark):
+    from geoledger.sources.csv import read_csv_text
+    path = new_work_path(spark, "t-headers")
+    spark.createDataFrame([("1", "10")], "Latitude string, longitude string").write.option("header", True).csv(path)
+    spark.createDataFrame([("20", "x", "2")], "longitude string, extra string, latitude string").write.option(
+        "header", True).mode("append").csv(path)
+    got = {tuple(r) for r in read_csv_text(spark, path, ("latitude", "longitude")).collect()}
+    assert got == {("1", "10"), ("2", "20")}

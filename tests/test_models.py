@@ -15,8 +15,9 @@ def test_forecast_is_weekday_mean_of_recent_weeks(spark, small):
     assert len(out) == 28 * len(cities)
     key = max(cities, key=lambda k: sum(cities[k].values()))
     days = cities[key]
-    first, last = min(days), max(days)
-    history = [last - timedelta(days=i) for i in range(56) if last - timedelta(days=i) >= first]
+    last = max(d for c in cities.values() for d in c)
+    history = [last - timedelta(days=i) for i in range(56)]
+    assert {r.forecast_date for r in out} == {last + timedelta(days=i) for i in range(1, 29)}
     for r in (x for x in out if (x.city_name, x.state_code) == key):
         assert r.forecast_date == last + timedelta(days=r.horizon)
         same = [d for d in history if d.weekday() == r.forecast_date.weekday()]

@@ -64,6 +64,40 @@ def test_batch_applies_once(spark):
     MT.apply_batch(spark, name, batch, root, "b1")
     again = {r.id: (r.category, r.created_at) for r in spark.table(name).collect()}
     assert again == after
+    MT.apply_batch(spark, name, occ_rows(spark, [(4, "D")]).drop("created_at"), root, "b2")
+    MT.apply_batch(spark, name, batch, root, "b1")
+    assert sorted(r.id for r in spark.table(name).collect()) == [1, 2, 3, 4]
+
+
+def test_load_switches_both_tables_or_none(spark, monkeypatch):
+    root, tag = new_work_path(spark, "t-both"), uuid.uuid4().hex[:8]
+    names = ST.TableNames(occurrences=f"o_{tag}", rejected=f"r_{tag}")
+    rejected = spark.createDataFrame([], TB.REJECTED_DDL)
+    ST.load_occurrences(spark, occ_rows(spark, [(1, "A")]), rejected, root, names)
+    stage, publish = TB.stage, TB.publish
+
+    def broken_stage(spark, name, *rest):
+        if name == names.rejected:
+            raise OSError("storage is full")
+        return stage(spark, name, *rest)
+    monkeypatch.setattr(TB, "stage", broken_stage)
+    with pytest.raises(OSError):
+        ST.load_occurrences(spark, occ_rows(spark, [(2, "B")]), rejected, root, names)
+    assert [r.id for r in spark.table(names.occurrences).collect()] == [1]
+    monkeypatch.setattr(TB, "stage", stage)
+
+    def broken_publish(spark, name, version):
+        if name == names.rejected:
+            raise OSError("stopped")
+        publish(spark, name, version)
+    monkeypatch.setattr(TB, "publish", broken_publish)
+    quarantined = spark.createDataFrame([(9, "r", "d", "c", "1", "2", None)], TB.REJECTED_DDL)
+    with pytest.raises(OSError):
+        ST.load_occurrences(spark, occ_rows(spark, [(3, "C")]), quarantined, root, names)
+    monkeypatch.setattr(TB, "publish", publish)
+    ST.finish_switch(spark, names)
+    assert [r.id for r in spark.table(names.occurrences).collect()] == [3]
+    assert [r.id for r in spark.table(names.rejected).collect()] == [9]
 
 
 def test_latest_per_id_keeps_greatest_line(spark):
