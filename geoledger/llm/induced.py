@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -66,22 +68,41 @@ def _sorted_seeds(text: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The suffixes at `seeds` in order: the pieces between seeds are named by rank, and the
     shorter text of names is sorted by ranks of ever longer runs."""
     length = np.diff(seeds, append=len(text) - 1) + 1
-    rank = np.zeros(len(seeds), np.int64)
-    for start in range(0, int(length.max()), 4):
-        key = rank
-        for i in range(start, start + 4):
-            value = text[np.minimum(seeds + i, len(text) - 1)]
-            key = key << 9 | np.where(i < length, value, PAD)
-        rank = _ranks(key)
-    step = 1
-    while rank.max() < len(seeds) - 1:
-        following = np.zeros(len(seeds), np.int64)
-        following[:-step] = rank[step:] + 1
-        rank = _ranks(rank * (len(seeds) + 1) + following)
-        step *= 2
+    rank = _ranks(_packed(text, seeds, length, 0, 6))
+    for start in range(6, int(length.max()), 4):
+        open_ = np.flatnonzero(length > start)
+        inner = _ranks(_ranks(rank[open_]) << 36 | _packed(text, seeds[open_], length[open_], start, 4))
+        key = rank * (len(open_) + 1) + len(open_)
+        key[open_] += inner - len(open_)
+        rank = _ranks(key) if key.max() > 2 ** 40 else key
+    rank = _ranks(rank)
+    sizes = np.bincount(rank)
+    rank = (np.cumsum(sizes) - sizes)[rank]
+    tied, step = np.flatnonzero(sizes[_ranks(rank)] > 1), 1
+    while len(tied):
+        after = tied + step
+        following = np.where(after < len(seeds), rank[np.minimum(after, len(seeds) - 1)] + 1, 0)
+        key = rank[tied] * (len(seeds) + 1) + following
+        order = np.argsort(key, kind="stable")
+        tied, key = tied[order], key[order]
+        index = np.arange(len(tied))
+        new_key = np.diff(key, prepend=-1) != 0
+        group = np.maximum.accumulate(np.where(np.diff(rank[tied], prepend=-1) != 0, index, 0))
+        first = np.maximum.accumulate(np.where(new_key, index, 0))
+        rank[tied] += first - group
+        alone = new_key & np.append(new_key[1:], True)
+        tied, step = tied[~alone], step * 2
     return seeds[np.argsort(rank)]
 
 
+def _packed(text: np.ndarray, seeds: np.ndarray, length: np.ndarray, start: int, n: int) -> np.ndarray:
+    """Values `start` to `start + n` of each piece in one number; what lies past its end ranks last."""
+    key = np.zeros(len(seeds), np.int64)
+    for i in range(start, start + n):
+        key = key << 9 | np.where(i < length, text[np.minimum(seeds + i, len(text) - 1)], PAD)
+    return key
+
+
 def sorted_suffixes(text: np.ndarray, memory_rows: int = MEMORY_ROWS) -> Iterator[np.ndarray]:
     """Start positions of all suffixes in order, in blocks.
 
@@ -171,15 +192,15 @@ def seen_before(fragments: Iterator[tuple], units: Units) -> Iterator[tuple]:
             place, content = batch[which]
             yield place, first - (int(ends[which]) - 1 - len(content)), end - first
 
-    batch, held, current, before = [], 0, None, None
-    for shard, place, content in fragments:
-        if shard != current and held > SORTED_BYTES:
+    batch, held = [], 0
+    for _, members in groupby(fragments, key=itemgetter(0)):
+        shard = [(place, content) for (place, content), _ in groupby((m[1:] for m in members))]
+        if len(shard) > 1:
+            batch += shard
+            held += sum(len(c) for _, c in shard)
+        if held > SORTED_BYTES:
             yield from search(batch)
             batch, held = [], 0
-        if (shard, place) != (current, before):
-            batch.append((place, content))
-            held += len(content)
-        current, before = shard, place
     if batch:
         yield from search(batch)
 
