@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoledger.llm.words import arrow_schema, map_rows, materialize, record_batch, split_words
+from geoledger.llm.words import arrow_schema, materialize, record_batch, split_words
 
 #: Words are numbered within classes, so that a prediction takes two choices among 64.
 CLASSES = MEMBERS = 64
@@ -21,6 +21,9 @@ FREQUENT = CLASSES * MEMBERS - RARE - 1
 SIDE = 3
 WIDTH = 24
 CHUNK = 16_384
+#: Texts numbered together, and words scored together.
+TEXTS = 500
+STEP = 16_384
 
 
 def rare_class(word: bytes) -> int:
@@ -100,7 +103,7 @@ class Network:
         error = self._chances(h @ self.classes.T + self.class_bias)
         error[np.arange(len(at)), target // MEMBERS] -= 1
         back += error @ self.classes
-        scale = rate / np.sqrt(len(at))
+        scale = rate / len(at) ** 0.5
         self.classes -= scale * error.T @ h
         self.class_bias -= scale * error.sum(0)
         for c, rows in self._by_class(target):
@@ -113,7 +116,8 @@ class Network:
         self.bias -= scale * back.sum(0)
         seen = self.words[near]
         self.sides -= scale * np.einsum("nd,nkd->kd", back, seen)
-        np.add.at(self.words, near, -scale * back[:, None, :] * self.sides)
+        cells = near[:, :, None] * WIDTH + np.arange(WIDTH)
+        np.add.at(self.words.reshape(-1), cells.ravel(), (-scale * back[:, None, :] * self.sides).ravel())
 
 
 def numbered(texts: list[str | None], numbers: dict[bytes, int]) -> tuple[np.ndarray, list[int]]:
@@ -156,8 +160,8 @@ def train(docs: DataFrame, numbers, masked: float = 0.15, rate: float = 0.1, ste
         net, rng, seen = Network.start(), np.random.default_rng(part), 0
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for i in range(0, len(texts), 500):
-                ids, lengths = numbered(texts[i:i + 500], numbers.value)
+            for i in range(0, len(texts), TEXTS):
+                ids, lengths = numbered(texts[i:i + TEXTS], numbers.value)
                 at = places(lengths)
                 at = rng.permutation(at[rng.random(len(at)) < masked])
                 seen += sum(lengths)
@@ -185,8 +189,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Others share 512 classes by ending, within which every different word counts as equally
     likely, so that probabilities sum to one over all words of the corpus.
 
-    Null and empty texts have no words and both likelihoods 0. Repeated rows score alike, and an
-    empty table gives an empty result. Only the vocabulary, the class sizes and the network, all
+    Null and empty texts have no words and both likelihoods 0. Repeated rows score alike, up to
+    rounding, and an empty table gives an empty result. Only the vocabulary, the class sizes and the network, all
     of fixed size, pass through the driver.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -203,13 +207,20 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     network = context.broadcast(train(rows, shared))
     within = context.broadcast(np.log(np.maximum(kinds, 1)))
 
-    def score(doc_id, text):
-        ids, lengths = numbered([text], shared.value)
-        at = places(lengths)
-        net, total = Network(network.value), 0.0
-        for i in range(0, len(at), 8192):
-            part = at[i:i + 8192]
-            total += float((net.log_chances(ids, part) - within.value[ids[part]]).sum())
-        return doc_id, len(at), total, total / max(len(at), 1)
-    return map_rows(rows, score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, "
-                                 "log_likelihood double, mean_log_likelihood double")
+    ddl = (f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, "
+           "log_likelihood double, mean_log_likelihood double")
+    schema = arrow_schema(ddl)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net = Network(network.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                doc_ids, texts = (c.to_pylist() for c in batch.slice(start, TEXTS).columns)
+                ids, lengths = numbered(texts, shared.value)
+                at, n = places(lengths), np.array(lengths)
+                total, owner = np.zeros(len(n)), np.repeat(np.arange(len(n)), n)
+                for i in range(0, len(at), STEP):
+                    part = at[i:i + STEP]
+                    total += np.bincount(owner[i:i + STEP], net.log_chances(ids, part) - within.value[ids[part]], len(n))
+                yield record_batch(list(zip(doc_ids, lengths, total, total / np.maximum(n, 1))), schema)
+    return rows.mapInArrow(score, ddl)
