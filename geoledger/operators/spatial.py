@@ -20,11 +20,11 @@ from geoledger.functions.text import strip_text
 DEFAULT_CELL_DEG = 0.1
 # Boundary grids up to this estimated size are broadcast to every task; larger ones are
 # shuffle-joined on the grid cell.  A polygon is copied into every cell its bounding box covers,
-# so the estimate counts the polygon points each cell carries (16 bytes per point).
+# so the estimate counts the polygon points each cell carries (32 bytes per point in an array of structs).
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-BYTES_PER_POINT = 16
-# The nearest-anchor search holds every anchor in one broadcast array; it refuses beyond this.
-ANCHOR_MAX_ROWS = 100_000
+BYTES_PER_POINT = 32
+# More than the diagonal of a one-degree cell at the equator.
+CELL_DIAMETER_KM = 160.0
 
 
 def _grid_for_join(grid: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
@@ -143,24 +143,28 @@ def municipality_anchors(municipality: DataFrame) -> DataFrame:
 def nearest_municipality(store: DataFrame, municipality: DataFrame) -> DataFrame:
     """For stored points inside no municipality: the nearest anchor by great-circle distance.
 
-    The anchors (one per municipality, a count checked against ANCHOR_MAX_ROWS) travel as one
-    broadcast array; each outside point scans it with a higher-order aggregate.
+    Points are compared only with anchors that can be nearest somewhere in their one-degree cell:
+    by the triangle inequality, those no farther from the cell's centre than its nearest anchor
+    plus the cell's diameter. There are at most 64,800 cells, whatever the number of points.
     """
-    anchors = municipality_anchors(municipality)
-    n = anchors.count()
-    if n > ANCHOR_MAX_ROWS:
-        raise ValueError(f"{n} municipality anchors exceed the broadcast limit of {ANCHOR_MAX_ROWS}")
-    packed = anchors.agg(F.collect_list(F.struct("municipality_id", "anchor"))).scalar()
     placed = assign_points(store.select("id", "latitude", "longitude"), municipality)
-    joined = (placed.filter(F.col("municipality_id").isNull()).select("id", "latitude", "longitude")
-              .withColumn("_anchors", packed))
+    outside = placed.filter(F.col("municipality_id").isNull()).select(
+        "id", "latitude", "longitude", F.floor("longitude").alias("_cx"), F.floor("latitude").alias("_cy"))
+    cells = outside.select("_cx", "_cy").distinct().agg(F.collect_list(F.struct("_cx", "_cy"))).scalar()
+    by_cell = municipality_anchors(municipality).select("municipality_id", "anchor", F.explode(cells).alias("_c")).select(
+        "municipality_id", "anchor", "_c._cx", "_c._cy",
+        haversine_km(F.col("_c._cy") + 0.5, F.col("_c._cx") + 0.5, F.col("anchor.y"), F.col("anchor.x"),
+                     EARTH_RADIUS_KM).alias("_d"))
+    least = by_cell.groupBy("_cx", "_cy").agg(F.min("_d").alias("_least"))
+    near = (by_cell.join(least, ["_cx", "_cy"]).filter(F.col("_d") <= F.col("_least") + CELL_DIAMETER_KM)
+            .groupBy("_cx", "_cy").agg(F.collect_list(F.struct("municipality_id", "anchor")).alias("_anchors")))
     lat, lon = F.col("latitude"), F.col("longitude")
     scored = F.transform(F.coalesce("_anchors", F.array()), lambda a: F.struct(
         haversine_km(lat, lon, a["anchor"]["y"], a["anchor"]["x"], EARTH_RADIUS_KM).alias("d"),
         a["municipality_id"].alias("id")))
     best = F.array_min(scored)
-    return joined.select("id", "latitude", "longitude", best["id"].alias("municipality_id"),
-                         best["d"].alias("distance_km"))
+    return outside.join(near, ["_cx", "_cy"], "left").select(
+        "id", "latitude", "longitude", best["id"].alias("municipality_id"), best["d"].alias("distance_km"))
 
 
 def municipality_category_counts(store: DataFrame, municipality: DataFrame) -> DataFrame:

@@ -46,15 +46,13 @@ def generate(spark: SparkSession, municipality: DataFrame, n: int = 50_000, seed
              end_date: date = date(2024, 12, 31), categories: tuple[str, ...] = DEFAULT_CATEGORIES) -> DataFrame:
     """n generated rows (ids 1..n) plus four planted defective rows, all columns text.
 
-    The municipality list is small by nature (one row per municipality); its size is checked
-    before it is broadcast to the generating tasks.
+    Rows meet their municipality in an ordinary join, so a list of any size works; Spark broadcasts
+    a small one by itself.
     """
     anchors = municipality_anchors(municipality)
     m = anchors.count()
     if m == 0:
         raise ValueError("no municipalities to draw from")
-    if m > 1_000_000:
-        raise ValueError(f"{m} municipalities exceed the broadcast limit")
     body = _draw(spark.range(1, n + 1), anchors, m, seed, end_date, categories)
     # The planted rows copy row 1; it is drawn again from a one-row range instead of being
     # filtered out of the generated table, which would generate every row a second time.
@@ -67,7 +65,7 @@ def _draw(ids: DataFrame, anchors: DataFrame, m: int, seed: int, end_date: date,
     """Generated text rows for the row numbers in `ids` (column `id`)."""
     rows = ids.withColumnRenamed("id", "_n")
     rows = rows.withColumn("_k", F.floor(_u(seed, 1, F.col("_n")) * m).cast("long"))
-    rows = rows.join(F.broadcast(anchors), "_k")
+    rows = rows.join(anchors, "_k")
     lat = F.col("anchor.y") + (_u(seed, 2, F.col("_n")) * 2 - 1) * JITTER_DEG
     lon = F.col("anchor.x") + (_u(seed, 3, F.col("_n")) * 2 - 1) * JITTER_DEG
     day = F.date_sub(F.lit(end_date), F.floor(_u(seed, 4, F.col("_n")) * DAYS).cast("int"))
