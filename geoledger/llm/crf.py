@@ -31,8 +31,10 @@ def word_features(word: str, lexicon: set[str]) -> list[int]:
     return (ids + [HASHED] * PER_WORD)[:PER_WORD]
 
 
-def forward_backward(scores: list[np.ndarray], moves: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Label probabilities of every word, and expected label changes over all sequences.
+def forward_backward(scores: list[np.ndarray], moves: np.ndarray,
+                     count_changes: bool = True) -> tuple[list[np.ndarray], np.ndarray]:
+    """Label probabilities of every word, and expected label changes over all sequences
+    (zeros unless `count_changes`).
 
     Sequences run side by side, longest first, so each step is one array operation.
     """
@@ -53,21 +55,19 @@ def forward_backward(scores: list[np.ndarray], moves: np.ndarray) -> tuple[list[
         if t:
             a = a * (ahead[at[t - 1]:at[t - 1] + active[t]] @ change)
         ahead[at[t]:at[t + 1]] = a / a.sum(1, keepdims=True)
+    behind = np.ones_like(flat)
+    for t in reversed(range(steps - 1)):
+        right = flat[at[t + 1]:at[t + 2]] * behind[at[t + 1]:at[t + 2]]
+        b = right @ change.T
+        behind[at[t]:at[t] + len(b)] = b / b.sum(1, keepdims=True)
+    probability = ahead * behind
+    probability /= probability.sum(1, keepdims=True)
     expected = np.zeros_like(moves)
-    behind = np.ones((0, labels))
-    probability = np.zeros_like(flat)
-    for t in reversed(range(steps)):
-        b = np.ones((active[t], labels))
-        if len(behind):
-            right = flat[at[t + 1]:at[t + 2]] * behind
-            b[:len(behind)] = right @ change.T
-            left = ahead[at[t]:at[t] + len(behind)]
-            total = ((left @ change) * right).sum(1, keepdims=True)
-            expected += (left / total).T @ right * change
-        b /= b.sum(1, keepdims=True)
-        p = ahead[at[t]:at[t + 1]] * b
-        probability[at[t]:at[t + 1]] = p / p.sum(1, keepdims=True)
-        behind = b
+    if count_changes and steps > 1:
+        right = (flat * behind)[at[1]:]
+        left = ahead[np.arange(at[1], at[-1]) - np.repeat(active[:-1], active[1:])]
+        total = ((left @ change) * right).sum(1, keepdims=True)
+        expected = (left / total).T @ right * change
     out = [None] * len(scores)
     for k, i in enumerate(order):
         out[i] = probability[places[k]]
@@ -170,7 +170,8 @@ def predict_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def labelled(held: list[tuple]) -> list[tuple]:
         field = shared.value
         texts = [i for i, (_, words) in enumerate(held) if words and field.labels]
-        chance, _ = forward_backward([field.word_scores(held[i][1]) for i in texts], field.moves)
+        chance, _ = forward_backward([field.word_scores(held[i][1]) for i in texts], field.moves,
+                                     count_changes=False)
         out = [(doc_id, "und", 0.0) for doc_id, _ in held]
         for i, p in zip(texts, chance):
             share = p.mean(0)
