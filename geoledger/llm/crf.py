@@ -170,9 +170,12 @@ def predict_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def labelled(held: list[tuple]) -> list[tuple]:
         field = shared.value
         texts = [i for i, (_, words) in enumerate(held) if words and field.labels]
-        chance, _ = forward_backward([field.word_scores(held[i][1]) for i in texts], field.moves,
-                                     count_changes=False)
         out = [(doc_id, "und", 0.0) for doc_id, _ in held]
+        if not texts:
+            return out
+        scores = field.word_scores([w for i in texts for w in held[i][1]])
+        ends = np.cumsum([len(held[i][1]) for i in texts])
+        chance, _ = forward_backward(np.split(scores, ends[:-1]), field.moves, count_changes=False)
         for i, p in zip(texts, chance):
             share = p.mean(0)
             out[i] = held[i][0], field.labels[int(share.argmax())], float(min(share.max(), 1.0))
