@@ -17,7 +17,7 @@ from geoledger.llm.words import map_rows
 #: Queued suffixes kept in memory; the rest of the queues lies on disk.
 MEMORY_ROWS = 8_000_000
 #: Shards are sorted together up to this many bytes of text.
-SORTED_BYTES = 4_000_000
+SORTED_BYTES = 1_000_000
 PAD = 511
 
 
@@ -32,11 +32,13 @@ class DiskQueues:
         self.queues: dict[int, list] = defaultdict(list)
 
     def put(self, block: np.ndarray, leading: np.ndarray) -> None:
-        order = np.argsort(leading, kind="stable")
+        order = np.argsort(leading.astype(np.int16), kind="stable")
         block, leading = block[order], leading[order]
-        first = np.flatnonzero(np.diff(leading, prepend=-1))
-        for value, part in zip(leading[first].tolist(), np.split(block, first[1:])):
-            self.queues[value].append(self._kept(part))
+        ends = [*(np.flatnonzero(leading[1:] != leading[:-1]) + 1).tolist(), len(block)]
+        start = 0
+        for end in ends if len(block) else ():
+            self.queues[int(leading[start])].append(self._kept(block[start:end]))
+            start = end
 
     def _kept(self, part: np.ndarray):
         if len(part) <= self.free:
@@ -56,8 +58,9 @@ class DiskQueues:
     def drain(self, value: int) -> Iterator[tuple]:
         """Blocks of one queue until it stays empty, also those put in while it is read."""
         while self.queues.get(value):
-            for kept in self.queues.pop(value):
-                yield kept, self.load(kept)
+            for in_memory, parts in groupby(self.queues.pop(value), lambda kept: isinstance(kept, np.ndarray)):
+                for kept in [np.concatenate(list(parts))] if in_memory else parts:
+                    yield kept, self.load(kept)
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
@@ -152,14 +155,16 @@ def sorted_suffixes(text: np.ndarray, memory_rows: int = MEMORY_ROWS) -> Iterato
 
 def common_prefixes(text: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """Whether the suffixes at `a` and `b` share their first `size` values."""
-    same = np.ones(len(a), bool)
-    for at in range(size - 8, -8, -8):
-        left = np.flatnonzero(same)
-        if not len(left):
-            break
-        for i in range(max(at, 0), at + 8):
-            same[left] &= text[a[left] + i] == text[b[left] + i]
-    return same
+    width = min(7, size)
+    runs = np.zeros(len(text) - width + 1, np.int64)
+    for i in range(width):
+        runs = runs << 9 | text[i:i + len(runs)]
+    same = np.arange(len(a))
+    for at in [*range(size - width, 0, -width), 0]:
+        same = same[runs[a[same] + at] == runs[b[same] + at]]
+    out = np.zeros(len(a), bool)
+    out[same] = True
+    return out
 
 
 def repeated_starts(text: np.ndarray, valid: np.ndarray, size: int) -> np.ndarray:

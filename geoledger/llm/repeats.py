@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoledger.llm.words import (
-    arrow_schema, covered, materialize, mix, record_batch, split_words, window_hashes)
+    arrow_schema, materialize, mix, record_batch, split_words, window_hashes)
 
 _POSITION = np.uint64(2 ** 31 - 1)
 #: A filter over repeated anchors takes 2**30 bits (128 MB) at most. Beyond that it only lets more
@@ -28,6 +28,10 @@ HOT_FRAGMENTS = 5_000
 PLACE = "doc_id {id}, copy long, start long, windows long"
 
 
+def _side(grams: np.ndarray) -> np.ndarray:
+    return (mix(grams) >> np.uint64(33)).astype(np.int64) | 1
+
+
 @dataclass(frozen=True)
 class Units:
     """How texts are cut: `size` units make a window, `gram` units an anchor."""
@@ -49,11 +53,16 @@ class Units:
     def content(self, joined: bytes) -> bytes | list[bytes]:
         return joined if self.bytewise else joined.split(b" ")
 
-    def fragments(self, units: bytes | list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Anchor hash, first window and number of windows of each fragment of a text."""
+    def fragments(self, units: bytes | list[bytes]) -> tuple[np.ndarray, ...]:
+        """Anchor hash, first window, number of windows, left and right side of each fragment of a text.
+
+        A window reaches `far` units or more beyond its anchor on one side at least. So fragments
+        that share a window agree in their anchor and in the left or right side, a hash of what
+        stands there (0 where the fragment ends sooner).
+        """
         n = len(units) - self.size + 1
         if n <= 0:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return np.zeros(0, np.uint64), *np.zeros((4, 0), np.int64)
         grams = window_hashes(self.hashes(units), self.gram)
         least = (grams & ~_POSITION) | np.arange(len(grams), dtype=np.uint64)
         width, span = self.size - self.gram + 1, 1
@@ -64,7 +73,12 @@ class Units:
             least = np.minimum(least[:n], least[width - span:])
         at = (least & _POSITION).astype(np.int64)
         first = np.flatnonzero(np.diff(at, prepend=-1))
-        return mix(grams[at[first]]), first, np.diff(first, append=n)  # least hashes crowd together
+        windows, at = np.diff(first, append=n), at[first]
+        far = (self.size - self.gram + 1) // 2
+        left = np.where(at - far >= first, _side(grams[np.maximum(at - far, 0)]), 0)
+        inside = at + self.gram + far < first + windows + self.size
+        right = np.where(inside, _side(grams[np.minimum(at + far, len(grams) - 1)]), 0)
+        return mix(grams[at]), first, windows, left, right  # least hashes crowd together
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -77,10 +91,10 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 class Filter:
     """A bitmap over 64-bit values, read by every task: what was put in is always found again."""
 
-    def __init__(self, values: DataFrame):
-        """`values` has one column of longs, evenly spread."""
+    def __init__(self, values: DataFrame, spare: int = 16):
+        """`values` has one column of longs, evenly spread; each gets `spare` bits or more."""
         name = values.columns[0]
-        self.bits = min(FILTER_BITS, max(16, (16 * values.count()).bit_length()))
+        self.bits = min(FILTER_BITS, max(16, (spare * values.count()).bit_length()))
         at = F.shiftrightunsigned(name, 64 - self.bits)
         bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned({name}, {64 - self.bits}) & 63))")
         words = values.select(F.shiftrightunsigned(at, 6).alias("word"), bit.alias("bit")).groupBy("word").agg(
@@ -117,7 +131,7 @@ def ranked_fragments(docs: DataFrame, units: Units, anchors: Filter, id_type: st
     Only hashes travel here. Each task marks what repeats within its own rows, so a passage that
     fills a third of the corpus meets itself once per task, not once per copy.
     """
-    ddl = PLACE.format(id=id_type) + ", anchor long, fragment long, repeated boolean"
+    ddl = PLACE.format(id=id_type) + ", anchor long, left int, right int, fragment long, repeated boolean"
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,15 +142,15 @@ def ranked_fragments(docs: DataFrame, units: Units, anchors: Filter, id_type: st
                 parts = units.split(text)
                 found = units.fragments(parts)
                 hit = anchors.holds(found[0])
-                for anchor, start, n in zip(found[0][hit].view(np.int64).tolist(), *(x[hit].tolist() for x in found[1:])):
+                for anchor, start, n, left, right in zip(found[0][hit].view(np.int64).tolist(), *(x[hit].tolist() for x in found[1:])):
                     key = xxhash.xxh3_64_intdigest(units.join(parts[start:start + n + units.size - 1])) - 2 ** 63
-                    row = doc_id, copy, start, n, anchor, key, False
+                    row = doc_id, copy, start, n, anchor, left, right, key, False
                     known = firsts.setdefault(key, row)
                     if known is not row and known[:3] != row[:3]:
                         if _order(row) < _order(known):
                             firsts[key], row = row, known
                         own = key ^ (row[1] + row[2]) & 0xFFFFFFFFFFFF
-                        later.append((*row[:5], own, True))
+                        later.append((*row[:7], own, True))
                 if len(firsts) > COMBINED:
                     yield record_batch(list(firsts.values()), schema)
                     firsts = {}
@@ -160,19 +174,19 @@ def contents(docs: DataFrame, units: Units, anchors: Filter, wanted: Filter, id_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, copy, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, copy, text, seed in zip(*(c.to_pylist() for c in batch.columns)):
                 parts = units.split(text)
                 found = units.fragments(parts)
                 hit = np.flatnonzero(anchors.holds(found[0]))
-                seed = xxhash.xxh64_intdigest(copy.to_bytes(8, "little", signed=True), 42)
-                places = np.fromiter((xxhash.xxh64_intdigest(s.to_bytes(8, "little"), seed)
+                places = np.fromiter((xxhash.xxh64_intdigest(s.to_bytes(8, "little"), seed % 2 ** 64)
                                       for s in found[1][hit].tolist()), np.uint64, len(hit))
                 hit = hit[wanted.holds(places)]
-                for anchor, start, n in zip(found[0][hit].view(np.int64).tolist(), *(x[hit].tolist() for x in found[1:])):
+                for anchor, start, n in zip(found[0][hit].view(np.int64).tolist(), *(x[hit].tolist() for x in found[1:3])):
                     out.append((doc_id, copy, start, n, anchor, units.join(parts[start:start + n + units.size - 1])))
             if out:
                 yield record_batch(out, schema)
-    return materialize(docs.mapInArrow(run, ddl), "contents")
+    rows = docs.select("doc_id", "copy", "text", F.xxhash64("doc_id", "copy"))  # goes on with `start` in `run`
+    return materialize(rows.mapInArrow(run, ddl), "contents")
 
 
 def routed(fragments: DataFrame, common: DataFrame, units: Units) -> DataFrame:
@@ -201,18 +215,21 @@ def repeated_windows(docs: DataFrame, units: Units, id_type: str,
                      search: Callable[[Iterator[tuple], Units], Iterator[tuple]]) -> DataFrame:
     """Ranges of windows that also start earlier: doc_id, copy, start, windows.
 
-    Whole fragments that repeat are known by their hashes. Where different fragments surround one
-    anchor, the first of each is handed to `search`: it gets the fragments of many shards, shard by
+    Whole fragments that repeat are known by their hashes. Where different fragments agree in their
+    anchor and in one side of it, the first of each is handed to `search`: it gets the fragments of many shards, shard by
     shard in document order, as tuples (shard, place, content), and gives (place, first window,
     number of windows) for what an earlier one holds too.
     """
     anchors = Filter(repeated_anchors(docs, units))
     ranked = ranked_fragments(docs, units, anchors, id_type)
-    firsts = ranked.where("NOT repeated")
-    shared = materialize(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "shared-anchors")
-    wanted = Filter(firsts.join(shared, "anchor").select(F.xxhash64("copy", "start").alias("place")))
+    sides = F.array(*(F.when(F.col(c) != 0, F.xxhash64("anchor", c, F.lit(c))) for c in ("left", "right")))
+    firsts = ranked.where("NOT repeated").select(
+        F.xxhash64("doc_id", "copy", "start").alias("place"), F.explode(F.array_compact(sides)).alias("side"))
+    shared = materialize(firsts.groupBy("side").agg(F.count("*").alias("n")).where("n > 1").select("side"), "shared-sides")
+    wanted = Filter(materialize(firsts.join(shared, "side").select("place"), "wanted"), spare=256)
     fragments = contents(docs, units, anchors, wanted, id_type)
-    common = materialize(shared.where(F.col("n") > HOT_FRAGMENTS).select("anchor"), "common-anchors")
+    common = materialize(fragments.groupBy("anchor").agg(F.count("*").alias("n"))
+                         .where(F.col("n") > HOT_FRAGMENTS).select("anchor"), "common-anchors")
     ordered = (routed(fragments, common, units).repartition("shard")
                .sortWithinPartitions("shard", "doc_id", "copy", "start"))
     ddl = PLACE.format(id=id_type)
@@ -235,16 +252,21 @@ def repeated_windows(docs: DataFrame, units: Units, id_type: str,
 
 
 def removal_masks(n: int, size: int, ranges: list | None) -> np.ndarray:
-    """Which of `n` units are covered by the windows of `ranges`, pairs of first window and number."""
-    starts = np.zeros(max(n - size + 1, 0), bool)
-    for r in ranges or ():
-        starts[r["start"]:r["start"] + r["windows"]] = True
-    return covered(starts, size, n)
+    """Which of `n` units are covered by the windows of `ranges` (see `with_ranges`)."""
+    edge = np.zeros(n + 1, np.int32)
+    if ranges:
+        start, windows = np.divmod(np.array(ranges), 2 ** 32)
+        np.add.at(edge, start, 1)
+        np.add.at(edge, start + windows + size - 1, -1)
+    return np.cumsum(edge[:n]) > 0
 
 
 def with_ranges(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Every row of `docs` (doc_id, copy, text, ...) with the array `ranges` of its repeated windows."""
-    per_doc = found.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
+    """Every row of `docs` (doc_id, copy, text, ...) with the array `ranges` of its repeated windows.
+
+    A range is one number: its first window times 2**32, plus how many windows it has.
+    """
+    per_doc = found.groupBy("doc_id", "copy").agg(F.collect_list(F.col("start") * 2 ** 32 + F.col("windows")).alias("ranges"))
     per_doc = per_doc.withColumnsRenamed({"doc_id": "doc_id_", "copy": "copy_"})
     return docs.join(per_doc, F.col("doc_id").eqNullSafe(F.col("doc_id_")) & (F.col("copy") == F.col("copy_")),
                      "left").drop("doc_id_", "copy_")
