@@ -25,6 +25,8 @@ _POSITION = np.uint64(2 ** 31 - 1)
 FILTER_BITS = 30
 COMBINED = 150_000
 HOT_FRAGMENTS = 5_000
+#: Copies of one window are compared in so many parts first.
+WINDOW_PARTS = 256
 PLACE = "doc_id {id}, copy long, start long, windows long"
 
 
@@ -189,26 +191,34 @@ def contents(docs: DataFrame, units: Units, anchors: Filter, wanted: Filter, id_
     return materialize(rows.mapInArrow(run, ddl), "contents")
 
 
-def routed(fragments: DataFrame, common: DataFrame, units: Units) -> DataFrame:
-    """Fragments with the shard in which they meet those that may hold the same windows.
+def windows_seen_before(fragments: DataFrame, units: Units, id_type: str) -> DataFrame:
+    """Windows of `fragments` that also start earlier, one by one: doc_id, copy, start, windows.
 
-    That is their anchor. Around an anchor in `common` lie too many different fragments for one
-    task; those are cut into single windows, each with the window itself as its shard.
+    A window is known by a 128-bit hash. Its copies are dealt into parts by their place; each part
+    finds its earliest copy before parts are compared, so no task meets all copies of a window.
     """
+    ddl = PLACE.format(id=id_type) + ", window binary"
+    schema = arrow_schema(ddl)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = []
         for batch in batches:
-            out = []
-            for anchor, doc_id, copy, start, windows, joined in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, copy, start, windows, joined in zip(*(c.to_pylist() for c in batch.columns)):
                 parts = units.content(joined)
-                for i in range(windows):
-                    content = units.join(parts[i:i + units.size])
-                    out.append((xxhash.xxh3_64_intdigest(content) - 2 ** 63, doc_id, copy, start + i, 1, content))
-            if out:
-                yield record_batch(out, batch.schema)
-    columns = ["anchor", "doc_id", "copy", "start", "windows", "content"]
-    usual = fragments.join(common, "anchor", "left_anti").select(*columns)
-    hot = fragments.join(common, "anchor").select(*columns)
-    return usual.union(hot.mapInArrow(run, hot.schema)).withColumnRenamed("anchor", "shard")
+                out += [(doc_id, copy, start + i, 1, xxhash.xxh3_128_digest(units.join(parts[i:i + units.size])))
+                        for i in range(windows)]
+                if len(out) >= 50_000:
+                    yield record_batch(out, schema)
+                    out = []
+        if out:
+            yield record_batch(out, schema)
+    place = F.struct("doc_id", "copy", "start")
+    windows = materialize(fragments.select("doc_id", "copy", "start", "windows", "content").mapInArrow(run, ddl)
+                          .withColumn("part", F.pmod(F.xxhash64(place), F.lit(WINDOW_PARTS))), "windows")
+    earliest = windows.groupBy("window", "part").agg(F.min(place).alias("first")).withColumn(
+        "first", F.min("first").over(Window.partitionBy("window")))
+    return (windows.join(earliest, ["window", "part"]).where(~place.eqNullSafe(F.col("first")))
+            .select("doc_id", "copy", "start", "windows"))
 
 
 def repeated_windows(docs: DataFrame, units: Units, id_type: str,
@@ -216,9 +226,10 @@ def repeated_windows(docs: DataFrame, units: Units, id_type: str,
     """Ranges of windows that also start earlier: doc_id, copy, start, windows.
 
     Whole fragments that repeat are known by their hashes. Where different fragments agree in their
-    anchor and in one side of it, the first of each is handed to `search`: it gets the fragments of many shards, shard by
-    shard in document order, as tuples (shard, place, content), and gives (place, first window,
-    number of windows) for what an earlier one holds too.
+    anchor and in one side of it, the first of each is handed to `search`: it gets the fragments of
+    many anchors, anchor by anchor in document order, as tuples (anchor, place, content), and gives
+    (place, first window, number of windows) for what an earlier one holds too. Around some anchors
+    lie too many different fragments for one task; there single windows are compared.
     """
     anchors = Filter(repeated_anchors(docs, units))
     ranked = ranked_fragments(docs, units, anchors, id_type)
@@ -230,16 +241,19 @@ def repeated_windows(docs: DataFrame, units: Units, id_type: str,
     fragments = contents(docs, units, anchors, wanted, id_type)
     common = materialize(fragments.groupBy("anchor").agg(F.count("*").alias("n"))
                          .where(F.col("n") > HOT_FRAGMENTS).select("anchor"), "common-anchors")
-    ordered = (routed(fragments, common, units).repartition("shard")
-               .sortWithinPartitions("shard", "doc_id", "copy", "start"))
+    common = F.broadcast(common)  # at most one anchor for every HOT_FRAGMENTS fragments
+    single = windows_seen_before(fragments.join(common, "anchor", "left_semi"), units, id_type)
+    ordered = (fragments.join(common, "anchor", "left_anti")
+               .select("anchor", "doc_id", "copy", "start", "content").repartition("anchor")
+               .sortWithinPartitions("anchor", "doc_id", "copy", "start"))
     ddl = PLACE.format(id=id_type)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                for shard, doc_id, copy, start, _, content in zip(*(c.to_pylist() for c in batch.columns)):
-                    yield shard, (doc_id, copy, start), content
+                for anchor, doc_id, copy, start, content in zip(*(c.to_pylist() for c in batch.columns)):
+                    yield anchor, (doc_id, copy, start), content
         found = []
         for (doc_id, copy, start), first, n in search(rows(), units):
             found.append((doc_id, copy, start + first, n))
@@ -248,7 +262,8 @@ def repeated_windows(docs: DataFrame, units: Units, id_type: str,
                 found = []
         if found:
             yield record_batch(found, schema)
-    return ordered.mapInArrow(run, ddl).union(ranked.where("repeated").select("doc_id", "copy", "start", "windows"))
+    return (ordered.mapInArrow(run, ddl).union(single)
+            .union(ranked.where("repeated").select("doc_id", "copy", "start", "windows")))
 
 
 def removal_masks(n: int, size: int, ranges: list | None) -> np.ndarray:

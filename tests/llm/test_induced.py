@@ -1,8 +1,11 @@
 import random
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 
 from geoledger.llm import induced
+from geoledger.llm.repeats import Units, keyed, repeated_windows
 from tests.llm.corpus import frame, rows
 
 
@@ -53,5 +56,23 @@ def test_few_letters_and_common_anchors(spark, monkeypatch):
     check(spark, data, 12)
 
 
+def test_no_task_gets_all_copies_of_a_common_passage(spark, monkeypatch):
+    """The passage ends differently in each text, so its last anchor lies in many different fragments."""
+    rng = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    passage = "".join(rng.choice(letters) for _ in range(60))
+    data = [(i, passage + "".join(rng.choice(letters) for _ in range(30)), "en", "s", 1, "r", 0) for i in range(40)]
+    monkeypatch.setattr("geoledger.llm.repeats.HOT_FRAGMENTS", 5)
+
+    def search(fragments, units):
+        for anchor, members in groupby(fragments, key=itemgetter(0)):
+            assert len(list(members)) <= 5
+        yield from ()
+    units = Units(20, 6, bytewise=True)
+    found = repeated_windows(keyed(frame(spark, data), "doc_id", "text"), units, "bigint", search).collect()
+    assert {r.doc_id for r in found} == set(range(1, 40))
+    check(spark, data, 20)
+
+
 def test_empty_table(spark):
     assert induced.remove_repeated_bytes(frame(spark, [])).count() == 0
