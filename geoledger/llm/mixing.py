@@ -129,5 +129,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", siz
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, each as often as `mix` takes it."""
-    return repeat_rows(docs, mix(docs, **options).select("doc_id", F.col("copies").alias("times")))
+    """The rows of `docs`, each as often as `mix` takes it; id, text and source tell rows apart."""
+    key = F.concat_ws(":", F.xxhash64("text", "source"), "doc_id")
+    taken = mix(docs.withColumn("key_", key), id_col="key_", **options)
+    return repeat_rows(docs, taken.select(F.col("doc_id").alias("key"), F.col("copies").alias("times")), key)

@@ -120,8 +120,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of `docs` whose doc_id leads its near-duplicate group; of repeated ids one row stays."""
-    groups = near_duplicates(docs, shingle=shingle, max_bits=max_bits)
-    leads = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = F.when(F.row_number().over(Window.partitionBy("doc_id").orderBy("fingerprint")) == 1, 1).otherwise(0)
-    return repeat_rows(docs, leads.select("doc_id", first.alias("times")))
+    """One row of `docs` for each near-duplicate group: that of least doc_id, null first.
+
+    Rows are told apart by id and text, so null and repeated ids cost no text its place.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("copy"))
+    groups = near_duplicates(docs.select(key.alias("key"), "text"), "key", shingle=shingle, max_bits=max_bits)
+    leads = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key"))
+    first = F.when(F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1, 1).otherwise(0)
+    return repeat_rows(docs, leads.select("key", first.alias("times")), key)

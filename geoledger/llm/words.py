@@ -91,15 +91,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def repeat_rows(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Each row of `docs` as often as `copies` (doc_id, times) says; rows without an entry go.
+def repeat_rows(docs: DataFrame, copies: DataFrame, key: Column) -> DataFrame:
+    """Each row of `docs` as often as `copies` (key, times) says for its `key`; rows without an entry go.
 
-    Entries of one id are added up. Where an id stands on several rows of `docs`, one of them is
-    repeated for all.
+    Entries of one key are added up. Where several rows of `docs` have the same key, one of them is
+    repeated for all, so a key must tell apart all rows that are not copies of each other.
     """
-    times = copies.groupBy("doc_id").agg(F.sum("times").alias("times_"), F.count("*").alias("rows_"))
-    times = materialize(times.where("times_ > 0").withColumnRenamed("doc_id", "id_"), "copies")
-    joined = docs.join(times, docs.doc_id.eqNullSafe(times.id_))
+    times = copies.groupBy(F.col("key").alias("key_")).agg(F.sum("times").alias("times_"), F.count("*").alias("rows_"))
+    joined = docs.withColumn("key_", key).join(materialize(times.where("times_ > 0"), "copies"), "key_")
     single, repeated = joined.where("rows_ = 1"), joined.where("rows_ > 1")
-    return (single.union(repeated.dropDuplicates(["id_"]))
+    return (single.union(repeated.dropDuplicates(["key_"]))
             .withColumn("time_", F.explode(F.sequence(F.lit(1), F.col("times_").cast("int")))).select(*docs.columns))

@@ -42,6 +42,12 @@ def test_sources_meet_their_targets(spark):
         assert abs(taken[s] - target[s]) <= 60
 
 
+def test_rows_under_null_and_repeated_ids_are_taken_each_on_its_own(spark):
+    data = [(None if i % 2 else 7, f"text{i} " * 9, "en", "s", 1, "r", i) for i in range(20)]
+    got = mixing.mixed(frame(spark, data), share=2.0).collect()
+    assert sorted(r.text for r in got) == sorted(2 * [t for _, t, *_ in data])
+
+
 def test_odd_rows(spark):
     data = rows()
     data += [data[3], (None, "a b", "en", "s1", 1, "r", 1)]

@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from geoledger.llm import simhash
-from tests.llm.corpus import frame, rows
+from tests.llm.corpus import frame, prose, rows
 
 
 def plain_fingerprint(text):
@@ -58,6 +58,14 @@ def test_links_complete_for_either_number_of_blocks(spark):
         assert {tuple(r) for r in simhash.links(prints, 4, blocks).collect()} == want
 
 
+def test_different_texts_stay_under_null_and_repeated_ids(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 60) for _ in range(12)]
+    data = [(None if i < 6 else 7, t, "en", "s", 1, "r", i) for i, t in enumerate([*texts, texts[8]])]
+    kept = simhash.one_per_group(frame(spark, data)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 def test_one_row_stays_per_group(spark):
     data = rows(n=40)
     data += [data[0], data[20], (None, "alone here", "en", "s", 1, "r", 1)]
