@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import eq
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +13,24 @@ from geoledger.llm.words import covered, map_rows, materialize, split_words, win
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 REPEAT_WINDOW = 8
-COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_stutters long"
+#: Groups with fewer documents take the limits of their whole language.
+LEAST_GROUP = 30
 
 #: Measured shares whose high values mark junk, and the smallest spread a limit allows for.
 MEASURES = {
     "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.01),
     "word_length": ("word_chars / greatest(n_words, 1)", 1.5),
+    "stutter_share": ("n_stutters / greatest(n_words, 1)", 0.02),
 }
 
 
-def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
-    """Words, characters in words, symbols, repeated lines and words in repeated 8-word windows."""
+def text_counts(text: str | None) -> tuple[int, int, int, int, int, int]:
+    """Words, characters in words, symbols, repeated lines, words in repeated 8-word windows, and
+    words equal to the one before."""
     words = split_words(text)
     if not words:
-        return 0, 0, 0, 0, 0
+        return 0, 0, 0, 0, 0, 0
     seen: set[str] = set()
     dup_lines = 0
     if "\n" in text:
@@ -41,7 +47,7 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
         if len(times) < len(which):
             repeated = int(covered(times[which] > 1, REPEAT_WINDOW, len(words)).sum())
     return (len(words), len(text) - sum(map(text.count, WHITE_SPACE)), sum(map(text.count, SYMBOLS)),
-            dup_lines, repeated)
+            dup_lines, repeated, sum(map(eq, words, words[1:])))
 
 
 def base_failed(min_words: int = 20, max_repeat_percent: int = 30) -> Column:
@@ -50,21 +56,28 @@ def base_failed(min_words: int = 20, max_repeat_percent: int = 30) -> Column:
             | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
 
 
-def adaptive_limits(measured: DataFrame, group: list[str], spreads: float) -> DataFrame:
-    """One row per group with an upper limit for each measure.
+def adaptive_limits(measured: DataFrame, spreads: float) -> DataFrame:
+    """One row per language and source with an upper limit for each measure.
 
     Each group's values are summarised in KLL quantile sketches, built per task and merged in the
     shuffle, so a source holding most rows costs no more than any other. A limit lies `spreads`
     interquartile ranges above the third quartile. The range counts as no smaller than the
-    measure's own least spread, so that even, clean sources keep all their documents.
+    measure's own least spread, so that even, clean sources keep all their documents. In a group of
+    few documents junk could set its own limit, so those take the limit over their language.
     """
-    sketches = measured.groupBy(*group).agg(
-        *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    limits = []
-    for m, (_, least) in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
-        limits.append((high + spreads * F.greatest(high - low, F.lit(least))).alias(f"{m}_limit"))
-    return sketches.select(*group, *limits)
+    def limits(*group: str) -> DataFrame:
+        sketches = measured.groupBy(*group).agg(
+            F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
+        found = []
+        for m, (_, least) in MEASURES.items():
+            low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
+            found.append((high + spreads * F.greatest(high - low, F.lit(least))).alias(f"{m}_limit"))
+        return sketches.select(*group, "n", *found)
+    own = limits("lang", "source")
+    whole = limits("lang").drop("n").withColumnsRenamed({c: f"{c}_whole" for c in ["lang", *(f"{m}_limit" for m in MEASURES)]})
+    return own.join(whole, F.col("lang").eqNullSafe(F.col("lang_whole"))).select("lang", "source", *[
+        F.when(F.col("n") < LEAST_GROUP, F.col(f"{m}_limit_whole")).otherwise(F.col(f"{m}_limit")).alias(f"{m}_limit")
+        for m in MEASURES])
 
 
 def measure(rows: DataFrame) -> DataFrame:
@@ -93,14 +106,14 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Counts, `base_failed` and `kept` for every row of `docs`.
 
     A document is kept when it passes the base rules and none of its measures exceeds the limit of
-    its language and source. Documents that fail the base rules do not influence the limits. Null
+    its language and source, or of its language where the source has few documents. Documents that fail the base rules do not influence the limits. Null
     languages and sources form groups of their own; null and empty texts have no words and fail.
     Repeated rows are judged alike, and an empty table gives an empty result.
     """
     measured = materialize(measure(docs.select(
         F.struct(F.col(id_col).alias("doc_id")).alias("row"), F.col(lang_col).cast("string").alias("lang"),
         F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))), "quality-counts")
-    limits = adaptive_limits(measured.where(~F.col("base_failed")), ["lang", "source"], spreads)
+    limits = adaptive_limits(measured.where(~F.col("base_failed")), spreads)
     return verdict(measured, limits).select("row.doc_id", "*").drop("row")
 
 
@@ -109,5 +122,5 @@ def keep_good(docs: DataFrame, spreads: float = 3.0) -> DataFrame:
     parts = [F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"), "text"]
     counts = materialize(measure(docs.select(F.struct(F.lit(1).alias("one")).alias("row"), *parts)).drop("row"),
                          "quality-counts")
-    limits = adaptive_limits(counts.where(~F.col("base_failed")), ["lang", "source"], spreads)
+    limits = adaptive_limits(counts.where(~F.col("base_failed")), spreads)
     return verdict(measure(docs.select(F.struct("*").alias("row"), *parts)), limits).where("kept").select("row.*")

@@ -14,7 +14,7 @@ FEATURES = 13
 
 def features(text: str | None) -> list[float]:
     """What a text looks like, whatever its language: shares of symbols, capitals, repeats and so on."""
-    n, chars, symbols, dup_lines, repeated = text_counts(text)
+    n, chars, symbols, dup_lines, repeated, _ = text_counts(text)
     if not n:
         return [0.0] * FEATURES
     words = split_words(text)

@@ -42,5 +42,25 @@ def test_limits_follow_each_source(spark):
     assert all(v for k, v in kept.items() if k != 80)
 
 
+def test_stuttered_texts_go(spark):
+    """The stuttered text is made up for the test; no eight words of it come twice."""
+    rng = random.Random(5)
+    data = [(i, prose(rng, 60), "en", "s", 1, "r", 0) for i in range(60)]
+    data.append((60, " ".join(w for w in prose(rng, 30).split() for _ in range(3)), "en", "s", 1, "r", 0))
+    got = {r.doc_id: r for r in quality_rules.judge(frame(spark, data)).collect()}
+    assert not got[60].base_failed
+    assert [i for i, r in got.items() if not r.kept] == [60]
+
+
+def test_junk_does_not_set_the_limit_of_a_small_source(spark):
+    """The texts full of symbols are made up for the test."""
+    rng = random.Random(6)
+    data = [(i, prose(rng, 60), "en", "large", 1, "r", 0) for i in range(60)]
+    data += [(60 + i, prose(rng, 60).replace(" ", " # "), "en", "small", 1, "r", 0) for i in range(3)]
+    data += [(63, prose(rng, 60), "en", "small", 1, "r", 0)]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(frame(spark, data)).collect()}
+    assert [i for i, k in kept.items() if not k] == [60, 61, 62]
+
+
 def test_empty_table(spark):
     assert quality_rules.judge(frame(spark, [])).count() == 0
