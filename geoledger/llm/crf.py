@@ -16,15 +16,32 @@ from geoledger.llm.words import arrow_schema, record_batch
 
 HASHED = 2 ** 17
 PER_WORD = 16
+#: Letter trigrams that start in one piece of a word.
+STRIDE = PER_WORD - 8
 CACHED_WORDS = 200_000
 BATCH_WORDS = 400_000
 
 
-def word_features(word: str, lexicon: set[str]) -> list[int]:
-    """Hashed affixes, letter trigrams and, for words of the lexicon, the word itself."""
-    w = f"<{word.lower()}>"
+def word_pieces(text: str) -> list[str]:
+    """The words of a text in lower case, with their ends marked.
+
+    Long words, and text written without spaces, come in pieces that overlap by two letters, so
+    each letter trigram lies in exactly one piece.
+    """
+    out = []
+    for word in text.lower().split():
+        w = f"<{word}>"
+        if len(w) <= STRIDE + 2:
+            out.append(w)
+        else:
+            out += [w[i:i + STRIDE + 2] for i in range(0, len(w) - 2, STRIDE)]
+    return out
+
+
+def word_features(w: str, lexicon: set[str]) -> list[int]:
+    """Hashed affixes, letter trigrams and, for pieces of the lexicon, the piece itself."""
     parts = ["b", "p" + w[:2], "p" + w[:3], "p" + w[:4], "s" + w[-2:], "s" + w[-3:], "s" + w[-4:]]
-    parts += [w[i:i + 3] for i in range(min(len(w) - 2, PER_WORD - 8))]
+    parts += [w[i:i + 3] for i in range(len(w) - 2)]
     if w in lexicon:
         parts.append("w" + w)
     ids = [crc32(p.encode("utf-8", "replace")) % HASHED for p in parts]
@@ -102,8 +119,8 @@ def fit(texts: list[tuple[str, str]], epochs: int = 4, seed: int = 3) -> Field:
     pieces = []
     counts = Counter()
     for text, lang in texts:
-        words = text.split()
-        counts.update({f"<{w.lower()}>" for w in words})
+        words = word_pieces(text)
+        counts.update(set(words))
         while words:
             n = int(rng.integers(3, 40))
             pieces.append((words[:n], labels.index(lang)))
@@ -135,7 +152,8 @@ def predict_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     About `texts_per_language` whole texts of each language, drawn by a hash among the rows where
     `train` holds and the language is known, teach the field. A document's language is the one
-    most of its words are expected to have, its score their share.
+    most of its words are expected to have, its score their share. Words of more than eight letters
+    count once for each of their pieces, so text without spaces weighs by its length.
 
     Texts that are null or have no letter are `und` with score 0, as is everything when no text
     has a known language. Repeated rows are labelled alike; an empty table gives an empty result.
@@ -158,7 +176,7 @@ def predict_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         held, words = [], 0
         for batch in batches:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                own = text.split() if text and any(map(str.isalpha, text)) else []
+                own = word_pieces(text) if text and any(map(str.isalpha, text)) else []
                 held.append((doc_id, own))
                 words += len(own)
                 if words > BATCH_WORDS:

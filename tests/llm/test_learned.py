@@ -66,10 +66,22 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert {r.lang_pred for r in crf.predict_languages(frame(spark, odd), train=F.lit(False)).collect()} == {"und"}
 
 
+def test_all_letters_of_text_without_spaces_count(spark):
+    """Each joined text begins and ends with letters of another language than most of it."""
+    rng = random.Random(6)
+    data = [(i, prose(rng, 40, LETTERS[lang]), lang, "s", 1, "r", 0)
+            for i, lang in enumerate(rng.choices(["xx", "zz"], k=200))]
+    joined = ["".join(prose(rng, n, LETTERS[lang]).replace("\n", "").replace(" ", "")
+                      for n, lang in ((4, "xx"), (60, "zz"), (4, "xx"))) for _ in range(10)]
+    data += [(1000 + i, t, None, "s", 1, "r", 0) for i, t in enumerate(joined)]
+    got = {r.doc_id: r.lang_pred for r in crf.predict_languages(frame(spark, data)).collect()}
+    assert {got[1000 + i] for i in range(10)} == {"zz"}
+
+
 def test_words_switch_language_within_a_text():
     rng = random.Random(4)
     model = crf.fit([(prose(rng, 60, LETTERS[lang]), lang) for lang in LETTERS for _ in range(40)])
-    words = [*prose(rng, 25, LETTERS["xx"]).split(), *prose(rng, 25, LETTERS["zz"]).split()]
+    words = crf.word_pieces(prose(rng, 25, LETTERS["xx"]) + " " + prose(rng, 25, LETTERS["zz"]))
     chance = crf.forward_backward([model.word_scores(words)], model.moves)[0][0]
     labels = np.array(model.labels)[chance.argmax(1)]
     assert np.mean(labels == ["xx"] * 25 + ["zz"] * 25) > 0.9
