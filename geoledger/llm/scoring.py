@@ -145,11 +145,11 @@ def _average(parts: pd.DataFrame) -> pd.DataFrame:
                          "values": [values.astype(np.float32)]})
 
 
-def train(docs: DataFrame, numbers, masked: float = 0.15, rate: float = 0.1, step: int = 1024) -> np.ndarray:
+def train(docs: DataFrame, numbers, rate: float = 0.1, step: int = 1024) -> np.ndarray:
     """Network values learned from all of `docs`.
 
-    Every task passes once over its own rows, hides a share `masked` of all words in turn and
-    learns to predict them. The networks, weighted by words read, are averaged 64 at a time.
+    Every task passes once over its own rows, hides each word in turn and learns to predict it from
+    the words around it. The networks, weighted by words read, are averaged 64 at a time.
     """
     ddl = "chunk int, part long, weight double, values array<float>"
     schema = arrow_schema(ddl)
@@ -162,8 +162,7 @@ def train(docs: DataFrame, numbers, masked: float = 0.15, rate: float = 0.1, ste
             texts = batch.column(0).to_pylist()
             for i in range(0, len(texts), TEXTS):
                 ids, lengths = numbered(texts[i:i + TEXTS], numbers.value)
-                at = places(lengths)
-                at = rng.permutation(at[rng.random(len(at)) < masked])
+                at = rng.permutation(places(lengths))
                 seen += sum(lengths)
                 for j in range(0, len(at), step):
                     net.learn(ids, at[j:j + step], rate)
