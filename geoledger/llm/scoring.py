@@ -120,11 +120,10 @@ class Network:
         np.add.at(self.words.reshape(-1), cells.ravel(), (-scale * back[:, None, :] * self.sides).ravel())
 
 
-def numbered(texts: list[str | None], numbers: dict[bytes, int]) -> tuple[np.ndarray, list[int]]:
+def numbered(texts: list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np.ndarray, list[int]]:
     """All texts as one row of word numbers, with gaps of 0 between them, and their lengths."""
     ids, lengths = [0] * SIDE, []
-    for text in texts:
-        words = split_words(text)
+    for words in texts:
         ids.extend([numbers[w] if w in numbers else rare_class(w) for w in words])
         ids.extend([0] * SIDE)
         lengths.append(len(words))
@@ -161,7 +160,7 @@ def train(docs: DataFrame, numbers, rate: float = 0.1, step: int = 1024) -> np.n
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for i in range(0, len(texts), TEXTS):
-                ids, lengths = numbered(texts[i:i + TEXTS], numbers.value)
+                ids, lengths = numbered([split_words(t) for t in texts[i:i + TEXTS]], numbers.value)
                 at = rng.permutation(places(lengths))
                 seen += sum(lengths)
                 for j in range(0, len(at), step):
@@ -180,46 +179,58 @@ def train(docs: DataFrame, numbers, rate: float = 0.1, step: int = 1024) -> np.n
     return Network.start().values
 
 
+def rare_shares(counts: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
+    """word and share for all words without a number: the log of its part in its class's words."""
+    known = counts.sparkSession.createDataFrame([(w,) for w in numbers], "word binary")
+    rare = counts.join(F.broadcast(known), "word", "left_anti")
+    totals = rare.groupBy("ending").agg(F.sum("n").alias("total"))
+    return rare.join(F.broadcast(totals), "ending").select("word", F.log(F.col("n") / F.col("total")).alias("share"))
+
+
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, n_words, log_likelihood and mean_log_likelihood for every row of `docs`.
 
     The log-likelihood sums, over all words of the whole text, the log-probability of each word
     given the three words on either side. The most frequent 3,583 words have numbers of their own.
-    Others share 512 classes by ending, within which every different word counts as equally
-    likely, so that probabilities sum to one over all words of the corpus.
+    Others share 512 classes by ending, within which each is as likely as it is frequent in the
+    corpus, so that probabilities sum to one over all words of the corpus.
 
     Null and empty texts have no words and both likelihoods 0. Repeated rows score alike, up to
-    rounding, and an empty table gives an empty result. Only the vocabulary, the class sizes and the network, all
-    of fixed size, pass through the driver.
+    rounding, and an empty table gives an empty result. Only the numbered words and the network, both
+    of fixed size, pass through the driver; the counts of all other words are joined to the texts.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     counts = materialize(count_words(rows), "word-counts")
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     numbers = {bytes(r.word): i + 1 for i, r in enumerate(frequent)}
-    kinds = np.zeros(CLASSES * MEMBERS)
-    for r in counts.groupBy("ending").agg(F.count("*").alias("kinds")).collect():
-        kinds[r.ending] = r.kinds
-    for word in numbers:
-        kinds[rare_class(word)] -= 1
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(numbers)
     network = context.broadcast(train(rows, shared))
-    within = context.broadcast(np.log(np.maximum(kinds, 1)))
 
     ddl = (f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, "
-           "log_likelihood double, mean_log_likelihood double")
+           "by_class double, row long, rare array<binary>")
     schema = arrow_schema(ddl)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = Network(network.value)
+        from pyspark import TaskContext
+        net, row = Network(network.value), TaskContext.get().partitionId() << 40
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 doc_ids, texts = (c.to_pylist() for c in batch.slice(start, TEXTS).columns)
+                texts = [split_words(t) for t in texts]
                 ids, lengths = numbered(texts, shared.value)
+                rare = [[w for w in words if w not in shared.value] for words in texts]
                 at, n = places(lengths), np.array(lengths)
                 total, owner = np.zeros(len(n)), np.repeat(np.arange(len(n)), n)
                 for i in range(0, len(at), STEP):
                     part = at[i:i + STEP]
-                    total += np.bincount(owner[i:i + STEP], net.log_chances(ids, part) - within.value[ids[part]], len(n))
-                yield record_batch(list(zip(doc_ids, lengths, total, total / np.maximum(n, 1))), schema)
-    return rows.mapInArrow(score, ddl)
+                    total += np.bincount(owner[i:i + STEP], net.log_chances(ids, part), len(n))
+                yield record_batch(list(zip(doc_ids, lengths, total, range(row, row + len(n)), rare)), schema)
+                row += len(n)
+    scored = materialize(rows.mapInArrow(score, ddl), "scored")
+    within = (scored.select("row", F.explode("rare").alias("word")).join(rare_shares(counts, numbers), "word")
+              .groupBy("row").agg(F.sum("share").alias("within")))
+    total = F.col("by_class") + F.coalesce("within", F.lit(0.0))
+    return scored.join(within, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        (total / F.greatest("n_words", F.lit(1))).alias("mean_log_likelihood"))

@@ -9,3 +9,11 @@ def test_every_word_is_learned(spark):
     docs = spark.createDataFrame([(" ".join(w.decode() for w in numbers),)], "text string")
     net = scoring.Network(scoring.train(docs, spark.sparkContext.broadcast(numbers)))
     assert np.all(net.member_bias[:50, 1] > 0)
+
+
+def test_rare_words_score_by_their_counts(spark):
+    """Two words outside the numbered ones have the same ending; one is four times as frequent."""
+    usual = " ".join(f"u{i}" for i in range(scoring.FREQUENT + 1))
+    data = [*enumerate([usual] * 6), *((10 + i, "once-end" if i == 4 else "often-end") for i in range(5))]
+    got = {r.doc_id: r for r in scoring.score_documents(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert abs(got[10].log_likelihood - got[14].log_likelihood - np.log(4)) < 1e-4
