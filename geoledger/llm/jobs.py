@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.llm import (
-    automata, crf, induced, mixing, order_minhash, packing, quality_rules, ranking, scoring, simhash)
+    alignment, automata, crf, embeddings, induced, mixing, order_minhash, packing, quality_rules, ranking, scoring, simhash)
 from geoledger.session import read_table
 
 
@@ -76,3 +76,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order MinHash of every document and of its edited text, with their likeness."""
     return order_minhash.fingerprints_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual their links are."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = alignment.align_tokens(read_table(spark, tables_dir, "documents"), vocabulary_path(), pieces)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every embedding vector and the one that represents it."""
+    return embeddings.near_duplicates(read_table(spark, tables_dir, "embeddings"))
