@@ -35,8 +35,10 @@ def _prefixes(turns: DataFrame, ids: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("words"))
     order = Window.partitionBy("conv_id").orderBy("real", "turn", "t1", "t2")
 
+    until = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     def so_far(t: str) -> Column:
-        return F.bit_xor(F.when(F.col("real"), F.xxhash64("depth", t)).otherwise(F.lit(0))).over(order)
+        return F.bit_xor(F.when(F.col("real"), F.xxhash64("depth", t)).otherwise(F.lit(0))).over(until)
     numbered = rows.union(roots).withColumn("depth", (F.row_number().over(order) - 1).cast("long"))
     return (numbered.select("*", so_far("t1").alias("p1"), so_far("t2").alias("p2"))
             .select("conv_id", "depth", "words", *NODE, F.lag("p1").over(order).alias("q1"),
