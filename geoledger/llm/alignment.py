@@ -41,7 +41,7 @@ BLOCK = 1 << 17
 FAN_IN = 32
 #: Links a task should count for each entry of its vector, so that vectors stay small beside the texts.
 LINKS_PER_ENTRY = 8
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 4_000_000
 #: Characters of joined words encoded in one call.
 CALL_CHARACTERS = 50_000
 
