@@ -67,3 +67,16 @@ def with_group_count(df: DataFrame, keys: list[str], name: str,
     )
     cond = _null_safe(rows, side, list(zip(keys, ck))) & (rows["_salt"] == side["_cnt_salt"])
     return rows.join(side, cond, "left").drop(*ck, "_salt", "_cnt_salt")
+
+
+def lookup(rows: DataFrame, side: DataFrame, keys: list[str], weight: str, hot_share: float = HOT_SHARE) -> DataFrame:
+    """`rows` joined to `side`, which has one row for each value of `keys` and its rows' number as `weight`.
+
+    Keys of at least `hot_share` of all rows are looked up by broadcast, at most `1 / hot_share` of them,
+    so no task receives all rows of a hot key. Rows without a match go; null keys match nothing.
+    """
+    total = side.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
+    is_hot = F.col(weight) >= max(2, total * hot_share)
+    hot = F.broadcast(side.where(is_hot))
+    return rows.join(hot, keys).unionByName(
+        rows.join(hot.select(*keys), keys, "left_anti").join(side.where(~is_hot), keys))
