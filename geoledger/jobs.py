@@ -13,19 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.functions.parse import parse_date, parse_number
-from geoledger.functions.text import is_blank, normalize_code, normalize_name, null_if_missing
+from geoledger.functions.text import is_blank, null_if_missing
+from geoledger.operators import disclosure as D
+from geoledger.operators import history as H
 from geoledger.operators import layers as L
 from geoledger.operators import learning as ML
+from geoledger.operators import nearby as N
 from geoledger.operators import profiling as P
+from geoledger.operators import recovery as RC
 from geoledger.operators import spatial as G
 from geoledger.operators import summaries as S
 from geoledger.operators import trends as T
-from geoledger.operators import merge as MG
 from geoledger.operators import validation as V
+from geoledger.plans import integration as IN
 from geoledger.plans import maintenance as MT
 from geoledger.plans import stages as ST
 from geoledger.plans import synthetic as SY
-from geoledger.session import checkpoint_dir, new_work_path, read_table
+from geoledger.session import checkpoint_dir, materialize, new_work_path, read_table
 from geoledger.sources import tables as TB
 from geoledger.sources.csv import read_csv_text, write_csv
 from geoledger.sources.geojson import parsed_features, read_feature_lines, with_feature_checks, write_features
@@ -189,6 +193,27 @@ def forecast_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.forecast_daily_counts(_store(spark, tables_dir))
 
 
+def category_response_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of days without reports after a burst, per city and category."""
+    return T.category_response_gaps(_store(spark, tables_dir))
+
+
+def resolve_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents that stored reports of one kind, close in space and time, belong to.
+
+    The incident of each report is written as a table (id, incident_id) beneath the job's folder.
+    """
+    members = materialize(N.incident_members(_store(spark, tables_dir).select(
+        "id", "category", "occurrence_date", "latitude", "longitude")), "incident-reports")
+    members.select("id", "incident_id").write.parquet(f"{new_work_path(spark, 'incidents')}/members")
+    return N.incidents(members)
+
+
+def category_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often stored reports of one category are followed nearby by another within weeks."""
+    return N.category_followups(_store(spark, tables_dir))
+
+
 # --- map layers ----------------------------------------------------------------------------
 
 def heat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,6 +241,23 @@ def radius_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.radius_search(_store(spark, tables_dir))
 
 
+def space_time_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map cells and weeks scored by how far their reports, with those around them, exceed chance."""
+    return L.space_time_hotspots(_store(spark, tables_dir))
+
+
+def publish_open_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts on the finest map cells that still hold several reports.
+
+    A table beneath the job's folder reports how many rows were published and how many suppressed.
+    """
+    published, suppressed = D.published_counts(_store(spark, tables_dir))
+    published.select("reports", F.lit("published").alias("outcome")).union(
+        suppressed.select("reports", F.lit("suppressed"))).groupBy("outcome").agg(F.sum("reports").alias("rows")) \
+        .write.parquet(f"{new_work_path(spark, 'open-data')}/counts")
+    return published
+
+
 def approx_heavy_hitter_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map cells holding at least 0.5% of stored rows."""
     return L.heavy_hitter_cells(_store(spark, tables_dir))
@@ -228,6 +270,19 @@ def hot_cell_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- profiles of the raw feed and the batch --------------------------------------------------
 
+def occurrence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each raw record and the period in which it was current."""
+    return H.occurrence_history(_raw(spark, tables_dir))
+
+
+def recover_quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows that load after a plain repair.
+
+    Rows that still fail are written as the new quarantine beneath the job's folder, with the reasons left.
+    """
+    tagged = materialize(RC.tag_repaired(_raw(spark, tables_dir)), "recovery")
+    V.rejected_rows(tagged).write.parquet(f"{new_work_path(spark, 'recovered')}/quarantine")
+    return RC.recovered_rows(tagged)
 
 
 def source_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -475,19 +530,29 @@ def merge_geojson_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = _checked_features(spark, tables_dir)
     checked.filter(F.col("problem").isNotNull()).select("line_id", "source_file", "feature", "problem") \
         .write.mode("overwrite").parquet(f"{root}/quarantine")
-    feats = parsed_features(checked.drop("source_file"))
-    ok = (feats.filter(F.col("id").isNotNull() & ~is_blank("category")
-                       & V.BRAZIL_BOX.contains(F.col("latitude"), F.col("longitude"))))
-    latest = MG.latest_per_id(ok, "line_id")
-    batch = latest.select(
-        "id", "occurrence_date", normalize_name("category").alias("category"), "description",
-        normalize_name("city_name").alias("city_name"), normalize_code("state_code").alias("state_code"),
-        "latitude", "longitude", "geom")
+    batch = IN.feature_batch(parsed_features(checked.drop("source_file")))
     MT.apply_batch(spark, name, batch, root, batch_id="occurrence_geojson").write.mode("overwrite") \
         .parquet(f"{root}/counts")
     return spark.table(name)
 
 
+def integrate_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One table of occurrences from the validated feed, the exported features and the store.
+
+    Beneath the job's folder lie the quarantines of both new sources and the row counts per source.
+    """
+    root, name = new_work_path(spark, "integration"), _table_name("integrated_occurrences")
+    tagged = materialize(V.tag(_raw(spark, tables_dir)), "tagged")
+    V.rejected_rows(tagged).write.parquet(f"{root}/rejected_rows")
+    checked = _checked_features(spark, tables_dir)
+    checked.filter(F.col("problem").isNotNull()).select("line_id", "source_file", "feature", "problem") \
+        .write.parquet(f"{root}/rejected_features")
+    merged = IN.integrate(V.clean_rows(tagged), checked.drop("source_file"), _store(spark, tables_dir), _municipality(spark, tables_dir))
+    TB.replace(spark, name, materialize(merged, "integrated"), root, TB.OCCURRENCE_BUCKETS)
+    spark.table(name).groupBy("source").agg(F.count("*").alias("rows")).write.parquet(f"{root}/counts")
+    return spark.table(name)
+
+
 def export_layers_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City markers and heat cells written as GeoJSON point features and read back."""
     path = new_work_path(spark, "layers-geojson")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 
-from itertools import count
+from functools import reduce
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -150,6 +151,39 @@ def heavy_hitter_cells(store: DataFrame, phi: float = 0.005, zoom: int = 8, cell
     return cells.filter(F.col("points") >= total * F.lit(phi)).select("cx", "cy", "points")
 
 
+def space_time_hotspots(store: DataFrame, zoom: int = 8, cell_px: int = 15) -> DataFrame:
+    """Getis-Ord Gi* of every map cell and week with reports: how far it and its neighbours exceed chance.
+
+    The cube spans all cells and weeks between the least and the greatest with reports. Its empty cells
+    count in the mean, the deviation and the neighbourhoods, but are never built: each cell with reports
+    adds its count to the up to 27 cells around it, and sums and sizes follow from the cube's edges.
+    """
+    week = F.date_trunc("week", "occurrence_date").cast("date")
+    dated = store.filter(F.col("occurrence_date").isNotNull())
+    counts = (with_cells(dated, zoom, cell_px).withColumn("cw", F.floor(F.unix_date(week) / 7))
+              .groupBy("cx", "cy", "cw").agg(F.min(week).alias("week"), _n().alias("n")))
+    axes = ("cx", "cy", "cw")
+    edges = counts.agg(*[f(c).alias(f"{name}_{c}") for c in axes for name, f in (("low", F.min), ("high", F.max))],
+                       F.sum("n").alias("total"), F.sum(F.col("n") * F.col("n")).alias("squares")).first()
+    total, squares = edges.total or 0, edges.squares or 0
+    size = math.prod((edges[f"high_{c}"] or 0) - (edges[f"low_{c}"] or 0) + 1 for c in axes)
+    mean, deviation = total / size, math.sqrt(size * squares - total * total) / size
+
+    steps = F.explode(F.array(*[F.struct(*[F.lit(d).alias(c) for c, d in zip(axes, s)])
+                                for s in product((-1, 0, 1), repeat=3)])).alias("s")
+    here = (F.col("s.cx") == 0) & (F.col("s.cy") == 0) & (F.col("s.cw") == 0)
+    near = (counts.select("*", steps)
+            .select(*[(F.col(c) + F.col(f"s.{c}")).alias(c) for c in axes], "n",
+                    F.when(here, F.col("n")).alias("own"), F.when(here, F.col("week")).alias("week"))
+            .groupBy(*axes).agg(F.max("week").alias("week"), F.max("own").alias("occurrences"), F.sum("n").alias("nearby"))
+            .filter(F.col("occurrences").isNotNull()))
+    k = reduce(lambda a, b: a * b, [
+        F.least(F.col(c) + 1, F.lit(edges[f"high_{c}"])) - F.greatest(F.col(c) - 1, F.lit(edges[f"low_{c}"])) + 1 for c in axes]).cast("double")
+    spread = F.lit(deviation) * F.sqrt((F.lit(float(size)) * k - k * k) / F.lit(float(max(size - 1, 1))))
+    return near.select("cx", "cy", "week", "occurrences", "nearby",
+                       F.when(spread > 0, (F.col("nearby") - F.lit(mean) * k) / spread).alias("z_score"))
+
+
 def hot_cell_components(spark: SparkSession, store: DataFrame, zoom: int = 8, cell_px: int = 15,
                         factor: float = 2.0, checkpoint_every: int = 4) -> DataFrame:
     """Connected areas of hot cells (points >= factor * mean points per non-empty cell).
@@ -251,3 +285,20 @@ sized AS (SELECT lab.*, h.points, COUNT(*) OVER (PARTITION BY a) AS area_cells,
           FROM lab JOIN hot h USING (cx, cy))
 SELECT cx, cy, points, a[1] AS area_cx, a[2] AS area_cy, area_cells, CAST(area_points AS BIGINT) AS area_points FROM sized
 """
+
+SPACE_TIME_HOTSPOTS_SQL = f"""
+WITH cells AS (SELECT cx, cy, CAST(date_trunc('week', occurrence_date) AS DATE) AS week, COUNT(*) AS n
+  FROM (SELECT occurrence_date, {_cell_sql(8, 15)} FROM occurrence_store WHERE occurrence_date IS NOT NULL) GROUP BY ALL),
+cube AS (SELECT x.cx, y.cy, CAST(w.week AS DATE) AS week FROM (SELECT unnest(range(MIN(cx), MAX(cx) + 1)) AS cx FROM cells) x,
+  (SELECT unnest(range(MIN(cy), MAX(cy) + 1)) AS cy FROM cells) y,
+  (SELECT unnest(range(MIN(week), MAX(week) + 1, INTERVAL 7 DAY)) AS week FROM cells) w),
+s AS (SELECT COUNT(*) AS size, AVG(coalesce(n, 0)) AS m, stddev_pop(coalesce(n, 0)) AS d FROM cube LEFT JOIN cells USING (cx, cy, week)),
+near AS (SELECT c.cx, c.cy, c.week, c.n, SUM(o.n) AS nearby FROM cells c JOIN cells o ON o.cx BETWEEN c.cx - 1 AND c.cx + 1
+  AND o.cy BETWEEN c.cy - 1 AND c.cy + 1 AND o.week BETWEEN c.week - 7 AND c.week + 7 GROUP BY ALL),
+reach AS (SELECT n.*, (SELECT COUNT(*) FROM range(-1, 2) a(i) WHERE cx + i BETWEEN (SELECT MIN(cx) FROM cells) AND (SELECT MAX(cx) FROM cells))
+  * (SELECT COUNT(*) FROM range(-1, 2) a(i) WHERE cy + i BETWEEN (SELECT MIN(cy) FROM cells) AND (SELECT MAX(cy) FROM cells))
+  * (SELECT COUNT(*) FROM range(-1, 2) a(i) WHERE week + CAST(7 * i AS INT) BETWEEN (SELECT MIN(week) FROM cells) AND (SELECT MAX(week) FROM cells)) AS k
+  FROM near n)
+SELECT cx, cy, week, n AS occurrences, CAST(nearby AS BIGINT) AS nearby,
+  (nearby - m * k) / nullif(d * sqrt((size * k - k * k) / nullif(size - 1, 0)), 0) AS z_score FROM reach, s
+"""

@@ -76,6 +76,34 @@ def daily_anomalies(store: DataFrame, window_days: int = 28, min_total: int = 5,
             .select(*CITY, "occurrence_date", "day_total", "baseline_mean", "baseline_sd"))
 
 
+def category_response_gaps(store: DataFrame, window_days: int = 28, min_total: int = 5, sigmas: float = 3.0) -> DataFrame:
+    """Per city and category with a burst: its first burst and the longest run of days without reports after it.
+
+    A burst is a day of at least `min_total` reports, above mean + sigmas * sd of the `window_days` days
+    before it, all of which lie in the table's range of dates. Everything follows from the days with reports:
+    sums over the days before count missing ones as zero, and a gap lies between two such days or reaches
+    the table's last date. Of equally long gaps the earliest is named; without one, gap_days is 0.
+    """
+    groups = [*CITY, "category"]
+    daily = (store.filter(F.col("occurrence_date").isNotNull()).groupBy(*groups, F.unix_date("occurrence_date").alias("day"))
+             .agg(_n().alias("n")))
+    first, last = daily.agg(F.min("day")).scalar(), daily.agg(F.max("day")).scalar()
+    order = Window.partitionBy(*groups).orderBy("day")
+    before = order.rangeBetween(-window_days, -1)
+    total = F.coalesce(F.sum("n").over(before), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("n") * F.col("n")).over(before), F.lit(0))
+    above = window_days * F.col("n") - total > sigmas * F.sqrt(window_days * squares - total * total)
+    marked = daily.withColumn("burst", F.when((F.col("day") - window_days >= first) & (F.col("n") >= min_total) & above, F.col("day")))
+    after = (marked.withColumn("first_burst", F.min("burst").over(order))
+             .withColumn("gap_days", F.coalesce(F.lead("day").over(order), last + 1) - F.col("day") - 1)
+             .filter(F.col("first_burst").isNotNull()))
+    longest = after.groupBy(*groups).agg(F.min("first_burst").alias("first_burst"),
+                                         F.max(F.struct("gap_days", (-F.col("day")).alias("order"))).alias("gap"))
+    return longest.select(*groups, F.date_from_unix_date("first_burst").alias("first_burst"),
+                          F.col("gap.gap_days").cast("bigint").alias("gap_days"),
+                          F.when(F.col("gap.gap_days") > 0, F.date_from_unix_date((1 - F.col("gap.order")).cast("int"))).alias("gap_start"))
+
+
 def weekly_category_slope(store: DataFrame) -> DataFrame:
     """Least-squares slope of weekly counts (zero weeks included) on week index, per category.
 
@@ -172,3 +200,25 @@ g AS (SELECT k.category, (wk.week - b.lo) // 7 AS x, coalesce(c.n, 0) AS y
       FROM (SELECT DISTINCT category FROM d) k CROSS JOIN wk CROSS JOIN b LEFT JOIN c USING (category, week))
 SELECT category, COUNT(*) AS weeks, AVG(y) AS mean_per_week, regr_slope(y, x) AS slope FROM g GROUP BY category
 """
+
+CATEGORY_RESPONSE_GAPS_SQL = """
+WITH daily AS (SELECT city_name, state_code, category, occurrence_date AS day, COUNT(*) AS n FROM occurrence_store
+               WHERE occurrence_date IS NOT NULL GROUP BY ALL),
+span AS (SELECT MIN(day) AS first, MAX(day) AS last FROM daily),
+groups AS (SELECT DISTINCT city_name, state_code, category FROM daily),
+days AS (SELECT g.*, CAST(unnest(range(first, last + 1, INTERVAL 1 DAY)) AS DATE) AS day FROM groups g, span),
+filled AS (SELECT d.*, coalesce(n, 0) AS n FROM days d LEFT JOIN daily y ON d.day = y.day AND d.category = y.category
+  AND d.city_name IS NOT DISTINCT FROM y.city_name AND d.state_code IS NOT DISTINCT FROM y.state_code),
+scored AS (SELECT *, COUNT(*) OVER w AS known, AVG(n) OVER w AS m, stddev_pop(n) OVER w AS s FROM filled
+  WINDOW w AS (PARTITION BY city_name, state_code, category ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+bursts AS (SELECT city_name, state_code, category, MIN(day) AS first_burst FROM scored
+  WHERE known = 28 AND n >= 5 AND n > m + 3 * s GROUP BY ALL),
+quiet AS (SELECT f.city_name, f.state_code, f.category, f.day, b.first_burst,
+    f.day - CAST(row_number() OVER (PARTITION BY f.city_name, f.state_code, f.category ORDER BY f.day) AS INT) AS island
+  FROM filled f JOIN bursts b ON f.category = b.category AND f.city_name IS NOT DISTINCT FROM b.city_name
+    AND f.state_code IS NOT DISTINCT FROM b.state_code AND f.day > b.first_burst WHERE f.n = 0),
+gaps AS (SELECT city_name, state_code, category, island, COUNT(*) AS gap_days, MIN(day) AS gap_start FROM quiet GROUP BY ALL),
+best AS (SELECT * FROM gaps QUALIFY row_number() OVER (PARTITION BY city_name, state_code, category ORDER BY gap_days DESC, gap_start) = 1)
+SELECT b.*, coalesce(g.gap_days, 0) AS gap_days, g.gap_start FROM bursts b LEFT JOIN best g ON b.category = g.category
+  AND b.city_name IS NOT DISTINCT FROM g.city_name AND b.state_code IS NOT DISTINCT FROM g.state_code
+"""

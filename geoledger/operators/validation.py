@@ -111,8 +111,8 @@ def tag_reasons(raw: DataFrame, box: BoundingBox = BRAZIL_BOX) -> DataFrame:
     return tag(raw, box).select(*raw.columns, "reason")
 
 
-def clean_rows(tagged: DataFrame) -> DataFrame:
-    """Rows with an empty reason, typed and normalised."""
+def clean_rows(tagged: DataFrame, *more: Column) -> DataFrame:
+    """Rows with an empty reason, typed and normalised; `more` columns follow."""
     return tagged.filter(F.col("reason") == "").select(
         parse_id("id").alias("id"),
         F.col("_date").alias("occurrence_date"),
@@ -123,6 +123,7 @@ def clean_rows(tagged: DataFrame) -> DataFrame:
         F.col("_lat").alias("latitude"),
         F.col("_lon").alias("longitude"),
         make_point("_lon", "_lat").alias("geom"),
+        *more,
     )
 
 
