@@ -203,8 +203,7 @@ def resolve_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The incident of each report is written as a table (id, incident_id) beneath the job's folder.
     """
-    members = materialize(N.incident_members(_store(spark, tables_dir).select(
-        "id", "category", "occurrence_date", "latitude", "longitude")), "incident-reports")
+    members = materialize(N.incident_members(_store(spark, tables_dir)), "incident-reports")
     members.select("id", "incident_id").write.parquet(f"{new_work_path(spark, 'incidents')}/members")
     return N.incidents(members)
 

@@ -81,11 +81,14 @@ def _meeting(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def incident_members(reports: DataFrame, radius_m: float = 100, days: int = 7) -> DataFrame:
-    """The incident of each report: its columns plus incident_id, the least id of its incident.
+    """The incident of each report (id, category, occurrence_date, latitude, longitude, incident_id).
+
+    incident_id is the least id of the incident.
 
     Reports of one category within `radius_m` and `days` of each other belong together, and so does every
     chain of them. Reports without date, category or place stand alone.
     """
+    reports = reports.select("id", "category", "occurrence_date", "latitude", "longitude")
     usable = F.col("occurrence_date").isNotNull() & F.col("category").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     grid = Grid.over(reports, radius_m)
     key = ["category", "row", "column", "span"]
