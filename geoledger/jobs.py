@@ -396,7 +396,7 @@ def read_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records written as a headed CSV folder and read back as text, bound by header name."""
     path = new_work_path(spark, "raw-csv")
     write_csv(_raw(spark, tables_dir).select(*V.RECORD_COLUMNS), path)
-    return read_csv_text(spark, path, V.RECORD_COLUMNS)
+    return read_csv_text(spark, path, V.RECORD_COLUMNS, same_header=True)
 
 
 REJECTED_CSV_COLUMNS = ("id", "reason", "occurrence_date", "category", "latitude", "longitude")
@@ -407,7 +407,7 @@ def write_rejected_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_path(spark, "rejected-csv")
     rejected = V.rejected_rows(V.tag(_raw(spark, tables_dir)))
     write_csv(rejected, path)
-    return read_csv_text(spark, path, REJECTED_CSV_COLUMNS)
+    return read_csv_text(spark, path, REJECTED_CSV_COLUMNS, same_header=True)
 
 
 CLEAN_PROPERTIES = ["id", "occurrence_date", "category", "description", "city_name", "state_code",
@@ -584,7 +584,9 @@ def load_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _municipality(spark, tables_dir)
     report = G.boundary_report(m).checkpoint()
     valid = report.filter("valid").select("id")
-    TB.replace(spark, _table_name("municipalities"), m.join(valid, "id", "left_semi"), root)
+    name = _table_name("municipalities")
+    TB.create_if_missing(spark, name, TB.MUNICIPALITIES_DDL, root)
+    TB.replace(spark, name, TB.conform(m.join(valid, "id", "left_semi"), TB.MUNICIPALITIES_DDL), root)
     m.join(report.filter(~F.col("valid")).select("id"), "id", "left_semi") \
         .write.mode("overwrite").parquet(f"{root}/quarantine")
     return report
@@ -594,7 +596,7 @@ def generate_occurrences(spark: SparkSession, tables_dir: str, n: int = 50_000,
     """A synthetic raw occurrence file from the municipality list, written as CSV and read back."""
     path = new_work_path(spark, "generated")
     write_csv(SY.generate(spark, _municipality(spark, tables_dir), n=n, seed=seed), path)
-    return read_csv_text(spark, path, V.RECORD_COLUMNS)
+    return read_csv_text(spark, path, V.RECORD_COLUMNS, same_header=True)
 
 
 def _names() -> "ST.TableNames":

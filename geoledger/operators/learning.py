@@ -20,8 +20,11 @@ from geoledger.functions.geometry import haversine_km
 def kmeans_clusters(store: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 50) -> tuple[DataFrame, DataFrame]:
     """Cluster stored points (longitude, latitude) into k groups by Lloyd's iterations (k-means||
     initialisation).  Returns (per-point assignment, per-cluster summary with centre, size and mean
-    great-circle distance to the centre)."""
+    great-circle distance to the centre). Without any point both are empty."""
     pts = store.select("id", "latitude", "longitude").filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    if pts.isEmpty():
+        return (pts.withColumn("cluster", F.lit(0)), store.sparkSession.createDataFrame(
+            [], "cluster int, latitude double, longitude double, points long, mean_distance_km double"))
     feats = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(feats)
     assigned = model.transform(feats).select("id", "latitude", "longitude", F.col("cluster").cast("int"))
@@ -45,7 +48,8 @@ class CategoryModel:
 def train_category_model(store: DataFrame, holdout_mod: int = 5, num_features: int = 1 << 18) -> CategoryModel:
     """Multinomial naive Bayes on TF-IDF of description words, labelled by stored category.
 
-    Rows whose id is divisible by `holdout_mod` are held out to measure accuracy.
+    Rows whose id is divisible by `holdout_mod` are held out to measure accuracy. A category that only
+    they have can't be predicted, so its rows count as misses.
     """
     labelled = store.select("id", "description", "category").filter(F.col("description").isNotNull())
     train = labelled.filter(F.pmod("id", F.lit(holdout_mod)) != 0)
@@ -59,8 +63,8 @@ def train_category_model(store: DataFrame, holdout_mod: int = 5, num_features: i
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial"),
     ])
     model = pipeline.fit(train)
-    scored = model.transform(held).agg(F.count_if(F.col("prediction") == F.col("label")).alias("hit"),
-                                       F.count(F.lit(1)).alias("n")).collect()[0]
+    scored = predict_categories(model, held).agg(F.count_if(F.col("predicted_category") == F.col("category")).alias("hit"),
+                                                 F.count(F.lit(1)).alias("n")).collect()[0]
     acc = (scored.hit / scored.n) if scored.n else float("nan")
     return CategoryModel(model, acc, scored.n)
 

@@ -123,14 +123,14 @@ def municipality_areas(municipality: DataFrame) -> DataFrame:
 
 
 def municipality_density(store: DataFrame, municipality: DataFrame) -> DataFrame:
-    """Occurrences per square kilometre for each municipality."""
+    """Occurrences per square kilometre for each municipality; NULL for one without an area."""
     placed = assign_municipality(store, municipality)
     counts = placed.filter(F.col("municipality_id").isNotNull()).groupBy("municipality_id") \
         .agg(F.count(F.lit(1)).alias("occurrences"))
     areas = municipality_areas(municipality)
     return (areas.join(counts, "municipality_id", "left")
             .withColumn("occurrences", F.coalesce("occurrences", F.lit(0)).cast("bigint"))
-            .withColumn("density", F.col("occurrences") / F.col("area_km2")))
+            .withColumn("density", F.try_divide("occurrences", "area_km2")))
 
 
 def municipality_anchors(municipality: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ underscores), drops extra columns and refuses two headers with the same normalis
 
 from __future__ import annotations
 
+import csv
 import re
 from functools import reduce
 
@@ -25,13 +26,11 @@ READ_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "nullValue": ""}
 # Rows per written part file; many bounded parts keep multi-line reads parallel.
 MAX_RECORDS_PER_FILE = 1_000_000
-# Columns looked at for a header.
-MAX_COLUMNS = 100
 
 
 def normalize_header(name: str) -> str:
-    """Trimmed, lower case, each inner space as an underscore."""
-    return re.sub(" ", "_", name.strip().lower())
+    """Trimmed of any white space, lower case, each inner space as an underscore."""
+    return re.sub(" ", "_", name.strip("\ufeff").strip().lower())
 
 
 def write_csv(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
@@ -40,48 +39,67 @@ def write_csv(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_
      .options(**WRITE_OPTIONS).option("maxRecordsPerFile", max_records_per_file).csv(path))
 
 
-def read_headers(spark: SparkSession, path: str, columns: tuple[str, ...],
-                 multi_line: bool = True) -> dict[tuple[str, ...], list[str]]:
-    """The different normalised headers of a CSV folder, each with the files that have it.
+def header_cells(line: str) -> list[str]:
+    """Column names of a header line as written."""
+    return next(csv.reader([line]), [])
 
-    A header is the row that names all of `columns`; one pass over the files finds them.
-    """
-    cells = [f"_c{i}" for i in range(MAX_COLUMNS)]
-    raw = (spark.read.options(**READ_OPTIONS).option("header", "false").option("multiLine", multi_line)
-           .schema(StructType([StructField(c, StringType()) for c in cells])).csv(path))
-    names = F.array(*[F.translate(F.lower(F.trim(c)), " ", "_") for c in cells])
-    wanted = F.array(*[F.lit(c) for c in columns])
-    found = (raw.select(F.col("_metadata.file_path").alias("file"), names.alias("names"))
-             .where(F.size(F.array_except(wanted, "names")) == 0).distinct().collect())
-    files = raw.inputFiles()
-    if len({r.file for r in found}) < len(files):
-        raise ValueError(f"CSV header lacks some of the columns {list(columns)}")
-    headers: dict[tuple[str, ...], list[str]] = {}
-    for r in sorted(found, key=lambda r: r.file):
-        last = max(i for i, n in enumerate(r.names) if n is not None)
-        headers.setdefault(tuple(n or "" for n in r.names[:last + 1]), []).append(r.file)
-    return headers
 
+def read_headers(spark: SparkSession, path: str, columns: tuple[str, ...]) -> dict[str, list[str]]:
+    """The different header lines of a CSV folder, each with the files that begin with it.
 
-def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...], multi_line: bool = True) -> DataFrame:
+    A header is a file's first line naming all of `columns`. Files are only searched for these names, not
+    parsed. While all files share one header, no file is listed.
+    """
+    line = F.translate(F.lower("value"), " ", "_")
+    named = reduce(lambda a, b: a & b, [F.contains(line, F.lit(c)) for c in columns])
+    text = spark.read.text(path)
+    found = (text.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                         F.monotonically_increasing_id().alias("at"))
+             .where((F.col("start") == 0) & named).groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    headers = found.groupBy("header").agg(F.count("*").alias("files")).collect()
+    if sum(r.files for r in headers) < len(text.inputFiles()) or not headers:
+        raise ValueError(f"CSV header lacks some of the columns {list(columns)}")
+    if len(headers) == 1:
+        return {headers[0].header: []}
+    return {r.header: r.files for r in found.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()}
+
+
+def _bound(spark: SparkSession, source: str | list[str], header: str, columns: tuple[str, ...], multi_line: bool,
+           checked: bool) -> DataFrame:
+    """`columns` of files that begin with `header`; with `checked`, the scan refuses files with another one."""
+    cells = header_cells(header)
+    names = [normalize_header(c) for c in cells]
+    dupes = sorted({n for n in names if n and names.count(n) > 1})
+    if dupes:
+        raise ValueError(f"CSV header has repeated column names after normalisation: {dupes}")
+    missing = sorted(set(columns) - set(names))
+    if missing:
+        raise ValueError(f"CSV header lacks the columns {missing}")
+    schema = StructType([StructField(c if checked else f"_c{i}", StringType()) for i, c in enumerate(cells)])
+    df = (spark.read.options(**READ_OPTIONS).option("header", "true").option("enforceSchema", not checked)
+          .option("multiLine", multi_line).schema(schema).csv(source))
+    quoted = [f"`{f.name.replace('`', '``')}`" for f in schema]
+    return df.select(*[null_if_missing(F.col(quoted[names.index(c)])).alias(c) for c in columns])
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: tuple[str, ...], multi_line: bool = True,
+                  same_header: bool = False) -> DataFrame:
     """Read a headed CSV folder as text, each file bound by its own normalised header to `columns`.
 
-    Missing-value tokens become NULL.  `multi_line` must stay on when quoted fields may hold
-    line breaks; each part file is then one read task, so large inputs should arrive as many
-    parts (the writer here caps records per file).  With it off, single large files are split.
+    Missing-value tokens become NULL. A first look at the files finds their headers. For a folder whose files
+    are known to share one, `same_header` takes the first file's and reads the data only once; the scan then
+    fails on a file that differs.
+
+    `multi_line` must stay on when quoted fields may hold line breaks; each part file is then one read task,
+    so large inputs should arrive as many parts (the writer here caps records per file). With it off, single
+    large files are split.
     """
-    headers = read_headers(spark, path, columns, multi_line)
-    parts = []
-    for header, files in headers.items():
-        dupes = sorted({h for h in header if h and header.count(h) > 1})
-        if dupes:
-            raise ValueError(f"CSV header has repeated column names after normalisation: {dupes}")
-        positional = [f"_c{i}" for i in range(len(header))]
-        schema = StructType([StructField(p, StringType()) for p in positional])
-        df = (spark.read.options(**READ_OPTIONS).option("header", "true").option("enforceSchema", "true")
-              .option("multiLine", multi_line).schema(schema).csv(path if len(headers) == 1 else files))
-        parts.append(df.select(*[null_if_missing(F.col(positional[header.index(c)])).alias(c) for c in columns]))
-    return reduce(DataFrame.unionByName, parts)
+    if same_header:
+        first = spark.read.text(spark.read.text(path).inputFiles()[0]).first()
+        return _bound(spark, path, first.value if first else "", columns, multi_line, checked=True)
+    headers = read_headers(spark, path, columns)
+    return reduce(DataFrame.unionByName, [
+        _bound(spark, files or path, header, columns, multi_line, checked=False) for header, files in headers.items()])
 
 
 # --- DuckDB statements of the results -------------------------------------------------------------------

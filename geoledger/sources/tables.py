@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Stored table layouts (Spark DDL).
 OCCURRENCES_DDL = ("id BIGINT, occurrence_date DATE, category STRING, description STRING, city_name STRING, "
@@ -60,6 +61,12 @@ def create_if_missing(spark: SparkSession, name: str, ddl: str, root: str,
         publish(spark, name, version)
 
 
+def conform(df: DataFrame, ddl: str) -> DataFrame:
+    """`df` with exactly the columns and types of a stored table's layout; columns it lacks are NULL."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in StructType.fromDDL(ddl)])
+
+
 def stage(spark: SparkSession, name: str, df: DataFrame, root: str, bucket: tuple[int, str] | None = None) -> str:
     """Write `df` as a new, not yet visible version of `name`; returns the version's table name.
 

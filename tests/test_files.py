@@ -1,7 +1,9 @@
 """CSV and GeoJSON round trips on rows built here, including awkward values."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from geoledger import jobs
 from geoledger.session import new_work_path
 from geoledger.sources.csv import normalize_header, read_csv_text, write_csv
 from geoledger.sources.geojson import parsed_features, with_feature_checks
@@ -90,3 +92,30 @@ def test_each_csv_file_is_bound_by_its_own_header(spark):
         "header", True).mode("append").csv(path)
     got = {tuple(r) for r in read_csv_text(spark, path, ("latitude", "longitude")).collect()}
     assert got == {("1", "10"), ("2", "20")}
+
+
+def test_wide_files_and_padded_headers(spark):
+    path = new_work_path(spark, "t-wide")
+    wide = spark.range(1).select(*[F.lit(str(i)).alias(f"extra {i}") for i in range(150)], F.lit("7").alias("\t ID \t"),
+                                 F.lit("x, latitude and id").alias("Latitude "))
+    write_csv(wide, path)
+    for same_header in (False, True):
+        assert [tuple(r) for r in read_csv_text(spark, path, ("latitude", "id"), same_header=same_header).collect()] == [("x, latitude and id", "7")]
+    with pytest.raises(ValueError):
+        read_csv_text(spark, path, ("id", "longitude"))
+
+
+def test_one_header_is_checked_while_reading(spark):
+    path = new_work_path(spark, "t-other-header")
+    for columns in ("latitude string, longitude string", "longitude string, latitude string"):
+        spark.createDataFrame([("1", "10")], columns).write.option("header", True).mode("append").csv(path)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_text(spark, path, ("latitude", "longitude"), same_header=True).collect()
+
+
+def test_generated_file_keeps_its_planted_rows(spark, small):
+    """An empty category is written as an empty field, which reads back as missing, as any blank does."""
+    rows = {r.id: r for r in jobs.generate_occurrences(spark, small, n=20).collect()}
+    assert len(rows) == 24
+    assert (rows["21"].occurrence_date, rows["22"].category, rows["23"].latitude) == ("data_invalida", None, None)
+    assert (rows["24"].latitude, rows["24"].longitude) == ("80.0", "120.0")

@@ -30,3 +30,16 @@ def test_kmeans_summary(spark, small):
     assert len(rows) == 8
     assert sum(r.points for r in rows) == spark.read.parquet(f"{small}/occurrence_store.parquet").count()
     assert all(r.mean_distance_km >= 0 for r in rows)
+
+
+def test_no_points_give_no_clusters(spark):
+    from geoledger.operators.learning import kmeans_clusters
+    assigned, summary = kmeans_clusters(spark.createDataFrame([], "id long, latitude double, longitude double"))
+    assert assigned.collect() == [] and summary.collect() == []
+
+
+def test_category_seen_only_in_held_out_rows_is_a_miss(spark):
+    from geoledger.operators.learning import train_category_model
+    rows = [(i, "water on the road", "Leak") for i in range(1, 11)] + [(15, "cat in a tree", "Animal")]
+    trained = train_category_model(spark.createDataFrame(rows, "id long, description string, category string"))
+    assert (trained.held_out_rows, trained.held_out_accuracy) == (3, 2 / 3)

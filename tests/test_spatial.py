@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from geoledger import jobs
 from geoledger.operators import spatial as G
 
@@ -162,3 +164,12 @@ def test_shuffle_join_path_agrees(spark, small):
                 spark.conf.set(k, v)
     assert "SortMergeJoin" in plan
     assert got == wide
+
+
+def test_municipality_without_boundary_has_no_density(spark, small):
+    from geoledger.operators.spatial import municipality_density
+    boundaries = spark.read.parquet(f"{small}/municipality.parquet")
+    store = spark.read.parquet(f"{small}/occurrence_store.parquet")
+    lost = boundaries.limit(1).withColumn("id", F.lit(-1)).withColumn("geom", F.lit(None).cast(boundaries.schema["geom"].dataType))
+    found = {r.municipality_id: r for r in municipality_density(store, boundaries.union(lost)).collect()}
+    assert len(found) == 43 and found[-1].density is None and found[-1].occurrences == 0
