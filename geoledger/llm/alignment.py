@@ -5,12 +5,12 @@ at the same byte, the text falls into groups; tokens whose bytes overlap are lin
 ids is counted over all documents, which shows how ids of one vocabulary carry over to the other.
 
 Neither vocabulary merges across a single space between two words. Each distinct word of a batch is
-therefore encoded and aligned once, and its result stands for all its occurrences.
+therefore encoded once, and its ids stand for all its occurrences. The ids of every text are written once.
 
-Counting takes three passes over the texts: the distinct pairs, their counts, and the lookup. A minimal
-perfect hash gives every pair its place in a dense vector of counts; each task fills one such vector, and
-the vectors are added up in a tree. Pairs are dealt into slices of bounded size, so that what a task holds
-doesn't grow with the corpus.
+Documents are then aligned from their ids in three passes: for the distinct pairs, their counts, and the
+lookup. A minimal perfect hash gives every pair its place in a dense vector of counts; each task fills one
+such vector, and the vectors are added up in a tree. Pairs are dealt into slices of bounded size, so that
+what a task holds doesn't grow with the corpus.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from geoledger.llm.packing import Vocabulary
 from geoledger.llm.perfect_hash import PerfectHash, build
-from geoledger.llm.words import arrow_schema, materialize
+from geoledger.llm.words import arrow_schema, materialize, record_batch
 
 #: Pairs whose counts a task holds at once.
 PAIRS_PER_SLICE = 1 << 22
@@ -39,9 +39,11 @@ PAIRS_PER_SLICE = 1 << 22
 BLOCK = 1 << 17
 #: Vectors added up by one task.
 FAN_IN = 32
-#: Links a task should count for each entry of its vector, so that vectors stay small beside the texts.
-LINKS_PER_ENTRY = 8
-BATCH_BYTES = 4_000_000
+#: Tokens a task should count for each entry of its vector, so that vectors stay small beside the texts.
+TOKENS_PER_ENTRY = 8
+#: Bytes of text encoded, and tokens of one vocabulary aligned, at once.
+BATCH_BYTES = 8_000_000
+BATCH_TOKENS = 500_000
 #: Characters of joined words encoded in one call.
 CALL_CHARACTERS = 50_000
 
@@ -106,107 +108,132 @@ def _calls(words: list[str]) -> Iterator[list[str]]:
         yield call
 
 
-@dataclass
-class Words:
-    """Distinct words of some texts, aligned; `link_word` and the counts refer to `word_of` values."""
-
-    rows: np.ndarray        # row of the batch of each text
-    first: np.ndarray       # first occurrence of each text, and the end
-    word_of: np.ndarray     # distinct word of each occurrence
-    known: np.ndarray       # whether a word has tokens in both vocabularies
-    n_a: np.ndarray
-    n_b: np.ndarray
-    n_groups: np.ndarray
-    n_links: np.ndarray
-    link_key: np.ndarray    # pair of ids of each link, word by word
-    groups: pa.Array | None
+def _spread(values: np.ndarray, count: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of `values` (`count` long each) named by `of`, one after the other, and where each one ends."""
+    n = count[of]
+    end = np.cumsum(n)
+    return values[np.arange(n.sum()) + np.repeat((np.cumsum(count) - count)[of] - (end - n), n)], end
 
-    def per_text(self, per_word: np.ndarray) -> np.ndarray:
-        """Sum over the words of each text."""
-        total = np.concatenate([[0], np.cumsum(per_word[self.word_of], dtype=np.int64)])
-        return total[self.first[1:]] - total[self.first[:-1]]
 
-    def whole(self) -> np.ndarray:
-        """Texts all of whose words have tokens."""
-        return self.per_text((~self.known).astype(np.int64)) == 0
-
-
-def _align(tools: Encoders, rows: np.ndarray, parts: pa.ListArray, written: bool) -> Words:
+def _encoded(tools: Encoders, parts: pa.ListArray) -> list[pa.Array]:
+    """Ids of both vocabularies for texts given as words; none for a text that B can't spell."""
     coded = parts.flatten().dictionary_encode()
-    words = coded.dictionary
+    words, word_of = coded.dictionary, coded.indices.to_numpy()
     runs = [run for call in _calls(words.to_pylist()) for run in tools.encode(call)]
-    a, b, known = (np.concatenate(part) for part in zip(*runs))
-    a = a.astype(np.int64)
-    size = (pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1) * known
-    word_end = np.cumsum(size)
-    a_end, b_end = np.cumsum(tools.a_length[a]), np.cumsum(tools.b_length[b])
-
-    def per_word(ends: np.ndarray) -> np.ndarray:
-        return np.diff(np.searchsorted(ends, word_end, "right"), prepend=0)
-
-    end = np.union1d(a_end, b_end)
-    link_a, link_b = np.searchsorted(a_end, end), np.searchsorted(b_end, end)
-    shared = end[(a_end[link_a] == end) & (b_end[link_b] == end)]
-    out = Words(rows, parts.offsets.to_numpy().astype(np.int64) - parts.offsets[0].as_py(),
-                coded.indices.to_numpy(), known, per_word(a_end), per_word(b_end), per_word(shared), per_word(end),
-                (a[link_a] * len(tools.b_length) + b[link_b]).astype(np.uint64), None)
-    if written:
-        out.groups = _written(tools, a, b, a_end, b_end, shared, word_end)
+    *ids, known = (np.concatenate(part) for part in zip(*runs))
+    word_end = np.cumsum((pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1) * known)
+    first = parts.offsets.to_numpy().astype(np.int64) - parts.offsets[0].as_py()
+    word_of = np.where(np.repeat(np.logical_and.reduceat(known[word_of], first[:-1]), np.diff(first)), word_of, len(words))
+    out = []
+    for side, length in zip(ids, (tools.a_length, tools.b_length)):
+        count = np.diff(np.searchsorted(np.cumsum(length[side]), word_end, "right"), prepend=0)
+        values, end = _spread(side.astype(np.int32), np.append(count, 0), word_of)
+        out.append(pa.ListArray.from_arrays(pa.array(np.append(0, end)[first].astype(np.int32)), pa.array(values)))
     return out
 
 
-def _written(tools: Encoders, a, b, a_end, b_end, shared, word_end) -> pa.Array:
-    """Each word's groups as text: ids of A, `|`, ids of B; groups parted by `;`."""
-    a_group, b_group = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
-    a_before = np.searchsorted(a_group, np.arange(len(shared)), "right")
-    b_before = np.searchsorted(b_group, np.arange(len(shared)), "left")
-    code = np.empty(len(a) + len(b), np.int64)
-    at_b = np.arange(len(b)) + a_before[b_group]
-    last = np.isin(b_end, word_end)
-    code[np.arange(len(a)) + b_before[a_group]] = a * 4 + (shared[a_group] == a_end)
-    code[at_b] = b * 4 + np.where(last, 3, np.where(shared[b_group] == b_end, 2, 0))
-    text = b"".join(tools.written[code].tolist())
-    length = np.concatenate([[0], np.cumsum(tools.written_length[code])])
-    tokens = np.concatenate([[0], np.searchsorted(a_end, word_end, "right") + np.searchsorted(b_end, word_end, "right")])
-    return pa.StringArray.from_buffers(len(word_end), pa.py_buffer(length[tokens].astype(np.int32)), pa.py_buffer(text))
-
-
-def _aligned(tools: Encoders, texts: pa.Array, written: bool = False) -> Iterator[Words]:
-    """Alignment of the texts of a batch that aren't null or empty."""
-    full = pc.fill_null(pc.greater(pc.binary_length(texts), 0), False)
-    odd = pc.and_(full, pc.fill_null(pc.match_substring_regex(texts, _ODD_SPACE), False))
-    for chosen, split in ((pc.and_not(full, odd), lambda t: pc.split_pattern(t, " ")),
-                          (odd, lambda t: pa.array([_CUT.split(s) for s in t.to_pylist()], pa.list_(pa.string())))):
-        rows = np.flatnonzero(chosen.to_numpy(zero_copy_only=False))
-        if len(rows):
-            yield _align(tools, rows, split(texts.take(pa.array(rows))), written)
-
-
-def _bounded(batches: Iterator[pa.RecordBatch], text_at: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most about `BATCH_BYTES` of text."""
-    for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(size, dtype=np.int64) // BATCH_BYTES
-        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
-        for start, stop in zip(edges, edges[1:]):
-            if stop > start:
-                yield batch.slice(start, stop - start)
+def _token_ids(texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
+    """Token ids of every text (doc_id, text) in both vocabularies, as `a` and `b`."""
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, a array<int>, b array<int>"
+    fields = arrow_schema(schema)
+
+    def run(batches):
+        for batch in batches:
+            size = pc.fill_null(pc.binary_length(batch.column(1)), 0)
+            for part in _bounded(batch, size, BATCH_BYTES):
+                text = part.column(1)
+                full = pc.fill_null(pc.greater(pc.binary_length(text), 0), False)
+                odd = pc.and_(full, pc.fill_null(pc.match_substring_regex(text, _ODD_SPACE), False))
+                for chosen, split in ((pc.and_not(full, odd), lambda t: pc.split_pattern(t, " ")),
+                                      (odd, lambda t: pa.array([_CUT.split(s) for s in t.to_pylist()], pa.list_(pa.string())))):
+                    some = part.filter(chosen)
+                    if some.num_rows:
+                        ids = _encoded(encoders(*paths), split(some.column(1)))
+                        yield pa.RecordBatch.from_arrays([some.column(0), *(i.cast(fields[1].type) for i in ids)], schema=fields)
+                empty = part.filter(pc.invert(full))
+                if empty.num_rows:
+                    none = pa.array([[]] * empty.num_rows, fields[1].type)
+                    yield pa.RecordBatch.from_arrays([empty.column(0), none, none], schema=fields)
+    return texts.mapInArrow(run, schema)
+
+
+def _bounded(batch: pa.RecordBatch, size: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about `limit` at most, by their `size`."""
+    part = np.cumsum(size.to_numpy(zero_copy_only=False), dtype=np.int64) // limit
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+    return (batch.slice(start, stop - start) for start, stop in zip(edges, edges[1:]) if stop > start)
+
+
+@dataclass
+class Aligned:
+    """Texts aligned from their token ids; the counts are per text, `link_key` is the pair of ids of each link."""
 
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    link_key: np.ndarray
+    tokens: tuple
+
+    @staticmethod
+    def of(tools: Encoders, a_lists: pa.ListArray, b_lists: pa.ListArray) -> Aligned:
+        a, b = (x.flatten().to_numpy() for x in (a_lists, b_lists))
+        n_a, n_b = (x.value_lengths().to_numpy().astype(np.int64) for x in (a_lists, b_lists))
+        a_end, b_end = np.cumsum(tools.a_length[a]), np.cumsum(tools.b_length[b])
+        text_end = np.append(0, a_end)[np.cumsum(n_a)]
+        ends = np.zeros(int(a_end[-1]) + 1 if len(a) else 1, np.int8)
+        ends[a_end] = 1
+        ends[b_end] += 2
+        end = np.flatnonzero(ends)
+        kind = ends[end]
+        # Each stretch between two ends lies in one token of A and one of B, which makes it their link.
+        link_a = np.cumsum(kind & 1) - (kind & 1)
+        link_b = np.cumsum(kind >> 1) - (kind >> 1)
+        shared = end[kind == 3]
+
+        def per_text(at: np.ndarray) -> np.ndarray:
+            return np.diff(np.searchsorted(at, text_end, "right"), prepend=0)
+        return Aligned(n_a, n_b, per_text(shared), per_text(end), a[link_a].astype(np.int64) * len(tools.b_length) + b[link_b],
+                       (a, b, a_end, b_end, shared, text_end))
+
+    def per_text(self, per_link: np.ndarray) -> np.ndarray:
+        """Sum over the links of each text."""
+        total = np.append(0, np.cumsum(per_link, dtype=np.int64))
+        end = np.cumsum(self.n_links)
+        return total[end] - total[end - self.n_links]
+
+    def written(self, tools: Encoders) -> pa.Array:
+        """Each text's groups: ids of A, `|`, ids of B; groups parted by `;`."""
+        a, b, a_end, b_end, shared, text_end = self.tokens
+        a_group, b_group = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
+        a_before = np.cumsum(np.bincount(a_group, minlength=len(shared)))
+        b_before = np.append(0, np.cumsum(np.bincount(b_group, minlength=len(shared))))
+        last = np.zeros(len(b), bool)
+        last[(np.cumsum(self.n_b) - 1)[self.n_b > 0]] = True
+        code = np.empty(len(a) + len(b), np.int64)
+        code[np.arange(len(a)) + b_before[a_group]] = a.astype(np.int64) * 4 + (shared[a_group] == a_end)
+        code[np.arange(len(b)) + a_before[b_group]] = b.astype(np.int64) * 4 + np.where(last, 3, np.where(shared[b_group] == b_end, 2, 0))
+        start = np.append(0, np.cumsum(tools.written_length[code]))[np.append(0, np.cumsum(self.n_a + self.n_b))]
+        return pa.StringArray.from_buffers(len(text_end), pa.py_buffer(start.astype(np.int32)), pa.py_buffer(b"".join(tools.written[code].tolist())))
+
+
+def _aligned(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
+    """Batches with columns `a` and `b`, in parts of bounded size, and their alignment."""
+    for batch in batches:
+        for part in _bounded(batch, batch["a"].value_lengths(), BATCH_TOKENS):
+            yield part, Aligned.of(encoders(*paths), part["a"], part["b"])
 
-def _distinct_pairs(texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
-    """Every linked pair of ids (key) with a number of links (links) found under it."""
-    fields = arrow_schema("key long, links long")
 
+def _distinct_pairs(ids: DataFrame, paths: tuple[str, str]) -> DataFrame:
+    """Every linked pair of ids as one number, `key`."""
     def run(batches):
-        for batch in _bounded(batches, 0):
-            for words in _aligned(encoders(*paths), batch.column(0)):
-                used = np.bincount(words.word_of[np.repeat(words.whole(), np.diff(words.first))],
-                                   minlength=len(words.known))
-                links = np.repeat(used, words.n_links)
-                keys, at = np.unique(words.link_key[links > 0], return_inverse=True)
-                counts = np.bincount(at, links[links > 0], len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], schema=fields)
-    return texts.mapInArrow(run, "key long, links long").groupBy("key").agg(F.sum("links").alias("links"))
+        seen = np.zeros(0, np.int64)
+        for _, texts in _aligned(batches, paths):
+            keys = np.unique(texts.link_key)
+            new = keys[~np.isin(keys, seen, assume_unique=True)]
+            seen = np.union1d(seen, new) if len(seen) < PAIRS_PER_SLICE else new
+            yield pa.RecordBatch.from_arrays([pa.array(new)], ["key"])
+    return ids.select("a", "b").mapInArrow(run, "key long").distinct()
 
 
 def _hashes(pairs: DataFrame, slices: int) -> DataFrame:
@@ -227,31 +254,25 @@ def _opened(row) -> PerfectHash:
     return PerfectHash(list(row["sizes"]), bits, np.frombuffer(row["keys"], np.uint64))
 
 
-def _count_vectors(texts: DataFrame, paths: tuple[str, str], shared) -> DataFrame:
+def _count_vectors(ids: DataFrame, paths: tuple[str, str], shared) -> DataFrame:
     """One dense vector of document counts for each task, in blocks."""
     fields = arrow_schema("block int, part long, counts binary")
 
     def run(batches):
         table, part = _opened(shared.value), 0
         counts = np.zeros(len(table.keys), np.int64)
-        for batch in _bounded(batches, 0):
-            part = batch.column(1)[0].as_py()
-            for words in _aligned(encoders(*paths), batch.column(0)):
-                text_of = np.repeat(np.arange(len(words.rows)), np.diff(words.first))
-                inside = words.whole()[text_of]
-                once = np.unique(text_of[inside] * len(words.known) + words.word_of[inside])
-                text, word = np.divmod(once, len(words.known))
-                n = words.n_links[word]
-                start = (np.cumsum(words.n_links) - words.n_links)[word]
-                link = np.arange(n.sum()) + np.repeat(start - (np.cumsum(n) - n), n)
-                index = table.index(words.link_key)[link]
-                held = np.unique((np.repeat(text, n) * len(counts) + index)[index >= 0])
-                counts += np.bincount(held % len(counts), minlength=len(counts)) if len(held) else 0
+        for batch, texts in _aligned(batches, paths):
+            part = batch["part"][0].as_py()
+            index = table.index(texts.link_key.astype(np.uint64))
+            text = np.repeat(np.arange(batch.num_rows), texts.n_links)
+            held = np.unique((text * len(counts) + index)[index >= 0])
+            if len(held):
+                counts += np.bincount(held % len(counts), minlength=len(counts))
         blocks = [(i // BLOCK, part, counts[i:i + BLOCK].tobytes()) for i in range(0, len(counts), BLOCK)
                   if counts[i:i + BLOCK].any()]
         if blocks:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*blocks), fields)], schema=fields)
-    return texts.withColumn("part", F.spark_partition_id().cast("long")).mapInArrow(run, "block int, part long, counts binary")
+            yield record_batch(blocks, fields)
+    return ids.select("a", "b", F.spark_partition_id().cast("long").alias("part")).mapInArrow(run, "block int, part long, counts binary")
 
 
 def _summed(vectors: DataFrame, parts: int) -> DataFrame:
@@ -267,34 +288,22 @@ def _summed(vectors: DataFrame, parts: int) -> DataFrame:
             return vectors
 
 
-def _looked_up(texts: DataFrame, paths: tuple[str, str], shared) -> DataFrame:
-    """Alignment of every text (row, doc_id, text), its links counted as far as they lie in one slice."""
-    schema = f"row long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, {ALIGNED}"
+def _looked_up(ids: DataFrame, paths: tuple[str, str], shared) -> DataFrame:
+    """Alignment of every text (row, doc_id, a, b), its links counted as far as they lie in one slice."""
+    schema = f"row long, doc_id {ids.schema['doc_id'].dataType.simpleString()}, {ALIGNED}"
     fields = arrow_schema(schema)
 
     def run(batches):
         row, counts, best = shared.value
         table, tools = _opened(row), encoders(*paths)
-        for batch in _bounded(batches, 2):
-            values = {f.name: np.zeros(batch.num_rows, np.int64) for f in fields if f.name != "groups"}
-            groups = np.full(batch.num_rows, "", object)
-            for words in _aligned(tools, batch.column(2), written=True):
-                index = table.index(words.link_key)
-                count = np.where(index >= 0, counts[index], 0) if len(counts) else np.zeros(len(index), np.int64)
-                top = (index >= 0) & (count == best[words.link_key.astype(np.int64) // len(tools.b_length)])
-                word = np.repeat(np.arange(len(words.known)), words.n_links)
-                whole = words.whole()
-                for name, per_word in (("n_a", words.n_a), ("n_b", words.n_b), ("n_groups", words.n_groups),
-                                       ("n_links", words.n_links), ("n_best", np.bincount(word, top, len(words.known))),
-                                       ("count_sum", np.bincount(word, count, len(words.known)))):
-                    values[name][words.rows] = words.per_text(per_word) * whole
-                of_text = pa.ListArray.from_arrays(pa.array(words.first.astype(np.int32)),
-                                                   words.groups.take(pa.array(words.word_of)))
-                groups[words.rows[whole]] = pc.binary_join(of_text, ";").filter(pa.array(whole)).to_pylist()
-            columns = [batch.column(0), batch.column(1), *(
-                pa.array(groups if f.name == "groups" else values[f.name], f.type) for f in list(fields)[2:])]
-            yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, fields)], schema=fields)
-    return texts.mapInArrow(run, schema)
+        for batch, texts in _aligned(batches, paths):
+            index = table.index(texts.link_key.astype(np.uint64))
+            count = np.where(index >= 0, counts[index], 0) if len(counts) else np.zeros(len(index), np.int64)
+            top = (index >= 0) & (count == best[texts.link_key // len(tools.b_length)])
+            columns = [batch["row"], batch["doc_id"], texts.n_a, texts.n_b, texts.n_groups, texts.n_links,
+                       texts.written(tools), texts.per_text(top), texts.per_text(count)]
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns], schema=fields)
+    return ids.select("row", "doc_id", "a", "b").mapInArrow(run, schema)
 
 
 def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -309,25 +318,24 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
     ids each count as a document and keep their own row; an empty table gives an empty result.
     """
     spark, paths = docs.sparkSession, (byte_path, piece_path)
-    named = docs.select(F.lit(0).cast("long").alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    pairs = materialize(_distinct_pairs(named.select("text"), paths), "pairs")
-    n, links = pairs.agg(F.count("*"), F.coalesce(F.sum("links"), F.lit(0))).first()
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    ids = materialize(_token_ids(named, paths).withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    pairs = materialize(_distinct_pairs(ids, paths), "pairs")
+    n, tokens = pairs.count(), ids.agg(F.coalesce(F.sum(F.size("a")), F.lit(0))).first()[0]
     slices = max(1, math.ceil(n / pairs_per_slice))
-    tasks = max(spark.sparkContext.defaultParallelism, links // (LINKS_PER_ENTRY * max(1, n // slices)))
+    tasks = max(spark.sparkContext.defaultParallelism, tokens // (TOKENS_PER_ENTRY * max(1, n // slices)))
     hashes = materialize(_hashes(pairs, slices), "pair-hashes")
     best = np.zeros(encoders(*paths).a.n_vocab, np.int64)
     vectors = []
     for i in range(slices):
         shared = spark.sparkContext.broadcast(_slice(hashes, i))
-        vectors.append(materialize(_summed(_count_vectors(named.select("text").coalesce(tasks), paths, shared), tasks), "pair-counts"))
+        vectors.append(materialize(_summed(_count_vectors(ids.coalesce(tasks), paths, shared), tasks), "pair-counts"))
         keys = np.frombuffer(shared.value["keys"], np.uint64).astype(np.int64)
         np.maximum.at(best, keys // len(encoders(*paths).b_length), _dense(vectors[i], len(keys)))
-    if slices > 1:
-        named = materialize(named.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
     parts = []
     for i in range(slices):
         row = _slice(hashes, i)
-        parts.append(_looked_up(named, paths, spark.sparkContext.broadcast((row, _dense(vectors[i], len(row["keys"]) // 8), best))))
+        parts.append(_looked_up(ids, paths, spark.sparkContext.broadcast((row, _dense(vectors[i], len(row["keys"]) // 8), best))))
     if slices == 1:
         return parts[0].drop("row")
     sums = (reduce(DataFrame.union, [p.select("row", "n_best", "count_sum") for p in parts]).groupBy("row")
