@@ -129,7 +129,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", siz
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, each as often as `mix` takes it; id, text and source tell rows apart."""
+    """The rows of `docs`, each as often as `mix` takes it; id, text and source tell rows apart.
+
+    Rows with null or empty text have no size and are taken only as often as the whole part of their
+    source's share says. Rows that agree in id, text and source share their copies; an empty table stays empty.
+    """
     key = F.concat_ws(":", F.xxhash64("text", "source"), "doc_id")
-    taken = mix(docs.withColumn("key_", key), id_col="key_", **options)
+    taken = mix(docs.select(key.alias("key"), "text", "source"), id_col="key", **options)
     return repeat_rows(docs, taken.select(F.col("doc_id").alias("key"), F.col("copies").alias("times")), key)

@@ -97,8 +97,9 @@ def repeat_rows(docs: DataFrame, copies: DataFrame, key: Column) -> DataFrame:
     Entries of one key are added up. Where several rows of `docs` have the same key, one of them is
     repeated for all, so a key must tell apart all rows that are not copies of each other.
     """
-    times = copies.groupBy(F.col("key").alias("key_")).agg(F.sum("times").alias("times_"), F.count("*").alias("rows_"))
-    joined = docs.withColumn("key_", key).join(materialize(times.where("times_ > 0"), "copies"), "key_")
-    single, repeated = joined.where("rows_ = 1"), joined.where("rows_ > 1")
-    return (single.union(repeated.dropDuplicates(["key_"]))
-            .withColumn("time_", F.explode(F.sequence(F.lit(1), F.col("times_").cast("int")))).select(*docs.columns))
+    times = copies.groupBy("key").agg(F.sum("times").alias("times"), F.count("*").alias("rows"))
+    carried = docs.select(key.alias("key"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    joined = carried.join(materialize(times.where("times > 0"), "copies"), "key")
+    single, repeated = joined.where("rows = 1"), joined.where("rows > 1")
+    return (single.union(repeated.dropDuplicates(["key"]))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("row.*"))

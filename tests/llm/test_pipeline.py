@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import frame, rows
 
@@ -21,3 +23,15 @@ def test_empty_table_passes_through(spark):
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.materialize(stage(spark, docs, ""), "stage")
     assert docs.count() == 0
+
+
+def test_extra_columns_survive_whatever_their_names(spark):
+    """Names that the stages use themselves; their values follow the row they came with."""
+    names = ["key_", "times_", "rows_", "time_", "copy", "key", "row", "times", "rows", "col", "fp"]
+    docs = frame(spark, rows(n=40)).drop("row")
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("u").cast("string")))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        columns, docs = docs.columns, corpus_pipeline.materialize(stage(spark, docs, ""), "stage")
+        assert docs.columns == columns and docs.count()
+        assert all(docs.where(F.col(f"`{n}`") != F.concat(F.lit(n), F.col("u").cast("string"))).isEmpty() for n in names)
