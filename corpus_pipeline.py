@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes all documents that the one before it kept. Its result is written as Parquet and
-read again, so a failed run can be resumed from the last written stage.
+read again, so an executor lost later costs no work of earlier stages. Every run starts anew.
 """
 
 from __future__ import annotations
