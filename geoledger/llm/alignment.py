@@ -42,7 +42,7 @@ FAN_IN = 32
 #: Tokens a task should count for each entry of its vector, so that vectors stay small beside the texts.
 TOKENS_PER_ENTRY = 8
 #: Bytes of text encoded, and tokens of one vocabulary aligned, at once.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 BATCH_TOKENS = 500_000
 #: Characters of joined words encoded in one call.
 CALL_CHARACTERS = 50_000
@@ -69,6 +69,7 @@ class Encoders:
                         for i, p in enumerate(pieces)]
         self.b_length = np.array([len(b) for b in self.b_bytes], np.int64)
         ids = range(max(len(self.a_length), len(pieces)))
+        self.id_type = np.min_scalar_type(len(ids))
         self.written = np.array([b"%d%s" % (i, s) for i in ids for s in _SEPARATORS], object)
         self.written_length = np.array([len(w) for w in self.written], np.int64)
 
@@ -127,14 +128,15 @@ def _encoded(tools: Encoders, parts: pa.ListArray) -> list[pa.Array]:
     out = []
     for side, length in zip(ids, (tools.a_length, tools.b_length)):
         count = np.diff(np.searchsorted(np.cumsum(length[side]), word_end, "right"), prepend=0)
-        values, end = _spread(side.astype(np.int32), np.append(count, 0), word_of)
-        out.append(pa.ListArray.from_arrays(pa.array(np.append(0, end)[first].astype(np.int32)), pa.array(values)))
+        values, end = _spread(side.astype(tools.id_type), np.append(count, 0), word_of)
+        start = (np.append(0, end)[first] * values.itemsize).astype(np.int32)
+        out.append(pa.BinaryArray.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(start), pa.py_buffer(values)]))
     return out
 
 
 def _token_ids(texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
-    """Token ids of every text (doc_id, text) in both vocabularies, as `a` and `b`."""
-    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, a array<int>, b array<int>"
+    """Token ids of every text (doc_id, text) in both vocabularies, packed as `a` and `b`."""
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, a binary, b binary"
     fields = arrow_schema(schema)
 
     def run(batches):
@@ -149,10 +151,10 @@ def _token_ids(texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
                     some = part.filter(chosen)
                     if some.num_rows:
                         ids = _encoded(encoders(*paths), split(some.column(1)))
-                        yield pa.RecordBatch.from_arrays([some.column(0), *(i.cast(fields[1].type) for i in ids)], schema=fields)
+                        yield pa.RecordBatch.from_arrays([some.column(0), *ids], schema=fields)
                 empty = part.filter(pc.invert(full))
                 if empty.num_rows:
-                    none = pa.array([[]] * empty.num_rows, fields[1].type)
+                    none = pa.array([b""] * empty.num_rows, pa.binary())
                     yield pa.RecordBatch.from_arrays([empty.column(0), none, none], schema=fields)
     return texts.mapInArrow(run, schema)
 
@@ -164,6 +166,13 @@ def _bounded(batch: pa.RecordBatch, size: pa.Array, limit: int) -> Iterator[pa.R
     return (batch.slice(start, stop - start) for start, stop in zip(edges, edges[1:]) if stop > start)
 
 
+def _unpacked(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some texts, one after the other, and how many each text has."""
+    _, ends, ids = packed.buffers()
+    ends = np.frombuffer(ends, np.int32)[packed.offset:packed.offset + len(packed) + 1].astype(np.int64) // kind.itemsize
+    return (np.frombuffer(ids, kind, ends[-1]) if ends[-1] else np.zeros(0, kind))[ends[0]:], np.diff(ends)
+
+
 @dataclass
 class Aligned:
     """Texts aligned from their token ids; the counts are per text, `link_key` is the pair of ids of each link."""
@@ -176,9 +185,8 @@ class Aligned:
     tokens: tuple
 
     @staticmethod
-    def of(tools: Encoders, a_lists: pa.ListArray, b_lists: pa.ListArray) -> Aligned:
-        a, b = (x.flatten().to_numpy() for x in (a_lists, b_lists))
-        n_a, n_b = (x.value_lengths().to_numpy().astype(np.int64) for x in (a_lists, b_lists))
+    def of(tools: Encoders, packed_a: pa.Array, packed_b: pa.Array) -> Aligned:
+        (a, n_a), (b, n_b) = (_unpacked(x, tools.id_type) for x in (packed_a, packed_b))
         a_end, b_end = np.cumsum(tools.a_length[a]), np.cumsum(tools.b_length[b])
         text_end = np.append(0, a_end)[np.cumsum(n_a)]
         ends = np.zeros(int(a_end[-1]) + 1 if len(a) else 1, np.int8)
@@ -220,7 +228,7 @@ class Aligned:
 def _aligned(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
     """Batches with columns `a` and `b`, in parts of bounded size, and their alignment."""
     for batch in batches:
-        for part in _bounded(batch, batch["a"].value_lengths(), BATCH_TOKENS):
+        for part in _bounded(batch, pc.binary_length(batch["a"]), BATCH_TOKENS * encoders(*paths).id_type.itemsize):
             yield part, Aligned.of(encoders(*paths), part["a"], part["b"])
 
 
@@ -321,9 +329,9 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     ids = materialize(_token_ids(named, paths).withColumn("row", F.monotonically_increasing_id()), "token-ids")
     pairs = materialize(_distinct_pairs(ids, paths), "pairs")
-    n, tokens = pairs.count(), ids.agg(F.coalesce(F.sum(F.size("a")), F.lit(0))).first()[0]
+    n, size = pairs.count(), ids.agg(F.coalesce(F.sum(F.length("a")), F.lit(0))).first()[0]
     slices = max(1, math.ceil(n / pairs_per_slice))
-    tasks = max(spark.sparkContext.defaultParallelism, tokens // (TOKENS_PER_ENTRY * max(1, n // slices)))
+    tasks = max(spark.sparkContext.defaultParallelism, size // encoders(*paths).id_type.itemsize // (TOKENS_PER_ENTRY * max(1, n // slices)))
     hashes = materialize(_hashes(pairs, slices), "pair-hashes")
     best = np.zeros(encoders(*paths).a.n_vocab, np.int64)
     vectors = []
