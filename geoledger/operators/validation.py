@@ -127,8 +127,8 @@ def clean_rows(tagged: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def rejected_rows(tagged: DataFrame) -> DataFrame:
-    """Rows with a reason, in the quarantine shape; text kept, missing tokens as NULL."""
+def rejected_rows(tagged: DataFrame, *more: Column) -> DataFrame:
+    """Rows with a reason, in the quarantine shape; text kept, missing tokens as NULL. `more` columns follow."""
     return tagged.filter(F.col("reason") != "").select(
         parse_id("id").alias("id"),
         F.col("reason"),
@@ -136,6 +136,7 @@ def rejected_rows(tagged: DataFrame) -> DataFrame:
         null_if_missing("category").alias("category"),
         null_if_missing("latitude").alias("latitude"),
         null_if_missing("longitude").alias("longitude"),
+        *more,
     )
 
 
