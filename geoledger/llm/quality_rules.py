@@ -14,8 +14,8 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 REPEAT_WINDOW = 8
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_stutters long"
-#: Groups with fewer documents take the limits of their whole language.
-LEAST_GROUP = 30
+#: Documents that the limits of the whole language count for beside a group's own.
+LANGUAGE_WEIGHT = 10
 
 #: Measured shares whose high values mark junk, and the smallest spread a limit allows for.
 MEASURES = {
@@ -63,7 +63,8 @@ def adaptive_limits(measured: DataFrame, spreads: float) -> DataFrame:
     shuffle, so a source holding most rows costs no more than any other. A limit lies `spreads`
     interquartile ranges above the third quartile. The range counts as no smaller than the
     measure's own least spread, so that even, clean sources keep all their documents. In a group of
-    few documents junk could set its own limit, so those take the limit over their language.
+    few documents junk could set its own limit. So each limit is a geometric mean of the group's own, weighted by
+    its documents, and that of its language, which counts for `LANGUAGE_WEIGHT` documents.
     """
     def limits(*group: str) -> DataFrame:
         sketches = measured.groupBy(*group).agg(
@@ -75,9 +76,9 @@ def adaptive_limits(measured: DataFrame, spreads: float) -> DataFrame:
         return sketches.select(*group, "n", *found)
     own = limits("lang", "source")
     whole = limits("lang").drop("n").withColumnsRenamed({c: f"{c}_whole" for c in ["lang", *(f"{m}_limit" for m in MEASURES)]})
+    share = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
     return own.join(whole, F.col("lang").eqNullSafe(F.col("lang_whole"))).select("lang", "source", *[
-        F.when(F.col("n") < LEAST_GROUP, F.col(f"{m}_limit_whole")).otherwise(F.col(f"{m}_limit")).alias(f"{m}_limit")
-        for m in MEASURES])
+        (F.pow(f"{m}_limit", share) * F.pow(f"{m}_limit_whole", 1 - share)).alias(f"{m}_limit") for m in MEASURES])
 
 
 def measure(rows: DataFrame) -> DataFrame:
@@ -106,8 +107,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Counts, `base_failed` and `kept` for every row of `docs`.
 
     A document is kept when it passes the base rules and none of its measures exceeds the limit of
-    its language and source, or of its language where the source has few documents. Documents that fail the base rules do not influence the limits. Null
-    languages and sources form groups of their own; null and empty texts have no words and fail.
+    its language and source, which leans on the whole language where the source has few documents.
+    Documents that fail the base rules do not influence the limits. Null languages and sources form
+    groups of their own; null and empty texts have no words and fail.
     Repeated rows are judged alike, and an empty table gives an empty result.
     """
     measured = materialize(measure(docs.select(

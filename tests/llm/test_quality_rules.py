@@ -62,5 +62,17 @@ def test_junk_does_not_set_the_limit_of_a_small_source(spark):
     assert [i for i, k in kept.items() if not k] == [60, 61, 62]
 
 
+def test_limits_change_gradually_with_the_size_of_a_source(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 60).replace(" ", " | ") for _ in range(64)]
+    data = [(i, prose(rng, 60), "en", "prose", 1, "r", 0) for i in range(400)]
+    for n in (8, 29, 30, 64):
+        data += [(len(data), t, "en", f"tables {n}", 1, "r", 0) for t in texts[:n]]
+    measured = quality_rules.measure(frame(spark, data).selectExpr("struct(doc_id) AS row", "lang", "source", "text"))
+    limit = {r.source: r.symbol_share_limit for r in quality_rules.adaptive_limits(measured, 3.0).collect()}
+    assert limit["prose"] < limit["tables 8"] < limit["tables 29"] < limit["tables 64"]
+    assert abs(limit["tables 30"] - limit["tables 29"]) < 0.1 * (limit["tables 64"] - limit["prose"])
+
+
 def test_empty_table(spark):
     assert quality_rules.judge(frame(spark, [])).count() == 0
