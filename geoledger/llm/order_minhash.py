@@ -12,7 +12,9 @@ from geoledger.llm.words import materialize
 #: Letters are words, cut every 16 characters so that texts without white space have many too.
 LETTER_PATTERN = r"([^\x20\x09-\x0D]{1,16})"
 POSITION_BITS = 27
+#: Rows of a bucket of neighbours, and ranges of ids of which each has its own bucket borders.
 BUCKET_ROWS = 4000
+RANGES = 256
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -82,19 +84,51 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / either)
 
 
+def _in_buckets(docs: DataFrame) -> DataFrame:
+    """`docs` with their order (`place`, `tie`, then text) and a `bucket` that follows it.
+
+    Borders are quantiles of the ids, first of all rows and then within each range between two of these,
+    so outlying ids don't widen any bucket. An id, or null, that fills whole buckets is split by its texts' hashes.
+    """
+    least = F.lit(-1 << 63)
+    docs = docs.withColumns({"place": F.bitwise_not(F.coalesce(F.col("doc_id").cast("long"), least)),
+                             "tie": F.shiftrightunsigned(F.xxhash64("text"), 33)})
+    n = docs.count()
+    ranges = max(1, min(RANGES, n // BUCKET_ROWS))
+    parts = max(1, n // (ranges * BUCKET_ROWS))
+
+    def quantiles(count: int) -> Column:
+        return F.percentile_approx("place", [i / count for i in range(count)], 100 * count)
+
+    def passed(borders: Column) -> Column:
+        return F.size(F.filter(borders, lambda b: b <= F.col("place")))
+
+    def equal(borders: Column) -> Column:
+        return F.size(F.filter(borders, lambda b: b == F.col("place")))
+
+    outer = F.array(*map(F.lit, docs.agg(quantiles(ranges)).first()[0] or [0]))
+    docs = docs.withColumn("range", passed(outer))
+    borders = materialize(docs.groupBy("range").agg(quantiles(parts).alias("borders")), "bucket-borders")
+    times = F.greatest(F.lit(1), equal(outer)) * F.greatest(F.lit(1), equal(F.col("borders")))
+    beyond = (equal(outer) == 0) & (equal(F.col("borders")) == 0)
+    return docs.join(borders, "range").select("doc_id", "text", "place", "tie", F.struct(
+        "range", passed(F.col("borders")).alias("part"), beyond.alias("beyond_border"),
+        F.shiftright(F.col("tie") * times, 31).alias("split")).alias("bucket"))
+
+
 def _with_next(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, text) by descending id in buckets, the row after each bucket's last copied in."""
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // max(1, n // BUCKET_ROWS)))
-    bucket = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)).cast("long"), F.lit(-1))
-    docs = docs.withColumn("bucket", bucket)
-    tops = docs.groupBy("bucket").agg(F.max("doc_id").alias("top"))
-    above = Window.orderBy("bucket")
-    tops = materialize(tops.select(F.col("bucket").alias("from"), "top", F.coalesce(
-        F.lead("bucket").over(above), F.min("bucket").over(Window.partitionBy())).alias("to")), "bucket-tops")
-    copied = docs.join(tops, (docs.bucket == tops["from"]) & docs.doc_id.eqNullSafe(tops.top))
-    return docs.select("doc_id", "text", "bucket", F.lit(False).alias("copied")).union(
-        copied.select("doc_id", "text", "to", F.lit(True)))
+    """Rows by descending id in buckets, the first row of the bucket after it copied into each."""
+    docs = _in_buckets(docs)
+    firsts = docs.groupBy("bucket").agg(F.min(F.struct("place", "tie")).alias("first"))
+    before = F.lag("bucket").over(Window.orderBy("bucket"))
+    firsts = materialize(firsts.select(F.col("bucket").alias("from"), "first.*", F.coalesce(
+        before, F.max("bucket").over(Window.partitionBy())).alias("to")).withColumnsRenamed(
+        {"place": "first_place", "tie": "first_tie"}), "bucket-firsts")
+    copied = docs.join(firsts, (F.col("bucket") == F.col("from")) & (F.col("place") == F.col("first_place"))
+                       & (F.col("tie") == F.col("first_tie")))
+    columns = ["doc_id", "text", "place", "tie"]
+    return docs.select(*columns, "bucket", F.lit(False).alias("copied")).union(
+        copied.select(*columns, "to", F.lit(True)))
 
 
 def fingerprints_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,18 +136,18 @@ def fingerprints_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     The edited text has its last third replaced by the beginning of the next document, by
     descending id (a whole number); after the last comes the first. Rows of equal id follow each
-    other by text, null ids come last, null texts count as empty, and an empty table gives an
+    other in an order set by their texts, null ids come last, null texts count as empty, and an empty table gives an
     empty result. Texts move once: neighbours share a bucket of ids, and only each bucket's first
     row is copied to the bucket before it.
     """
     rows = _with_next(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")))
-    order = Window.partitionBy("bucket").orderBy("copied", F.col("doc_id").desc_nulls_last(), "text")
+    order = Window.partitionBy("bucket").orderBy("copied", "place", "tie", "text")
     rows = rows.withColumn("next_text", F.coalesce(F.lead("text").over(order), F.lit("")))
     n = F.char_length("text")
     replaced = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - replaced), F.substring("next_text", F.lit(1), replaced))
     rows = rows.withColumns({"n_chars": n.cast("long"), "edited": edited})
-    rows = rows.select("doc_id", "bucket", "copied", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "text",
+    rows = rows.select("doc_id", "bucket", "copied", "place", "tie", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "text",
                        order_minhash(F.col("text")).alias("own"), order_minhash(F.col("edited")).alias("changed"))
     rows = rows.withColumn("following", F.lead("own").over(order)).where("NOT copied")
     return rows.select("doc_id", "n_chars", "edited_sha256", F.array_join("own", "").alias("fingerprint"),

@@ -9,6 +9,7 @@ from tests.llm.corpus import frame, prose, rows
 
 def test_edited_texts_and_order_of_documents(spark, monkeypatch):
     monkeypatch.setattr(order_minhash, "BUCKET_ROWS", 7)
+    monkeypatch.setattr(order_minhash, "RANGES", 3)
     data = [r for r in rows() if r[0] != 51]
     got = {r.doc_id: r for r in order_minhash.fingerprints_with_edits(frame(spark, data)).collect()}
     assert len(got) == len(data)
@@ -50,3 +51,21 @@ def test_empty_and_single_rows(spark):
     assert only.near_next == 1
     odd = [(None, "x y z", None, None, 1, "r", 0), (3, None, None, None, 1, "r", 0), (3, None, None, None, 1, "r", 0)]
     assert order_minhash.fingerprints_with_edits(frame(spark, odd)).count() == 3
+
+
+def test_buckets_stay_small_beside_outlying_and_common_ids(spark, monkeypatch):
+    """Every row has the same follower as in one sorted list, and no bucket gets most rows."""
+    monkeypatch.setattr(order_minhash, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(order_minhash, "RANGES", 8)
+    ids = [*range(300), 1 << 62, -(1 << 62), *[77] * 300, *[None] * 300]
+    docs = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], "doc_id long, text string")
+    got = order_minhash._with_next(docs).collect()
+    buckets = {}
+    for r in sorted(got, key=lambda r: (r.copied, r.place, r.tie, r.text)):
+        buckets.setdefault(r.bucket, []).append(r)
+    assert max(map(len, buckets.values())) < 100
+    follower = {a.text: b.text for rows in buckets.values() for a, b in zip(rows, rows[1:]) if not a.copied}
+    whole = sorted((r for r in got if not r.copied), key=lambda r: (r.place, r.tie, r.text))
+    assert follower == {a.text: b.text for a, b in zip(whole, whole[1:] + whole[:1])}
+    numbers = [r.doc_id for r in whole]
+    assert numbers == sorted((i for i in ids if i is not None), reverse=True) + [None] * 300
