@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geoledger.functions.parse import parse_date, parse_number
 from geoledger.functions.text import is_blank, null_if_missing
+from geoledger.operators import arrivals as A
 from geoledger.operators import disclosure as D
 from geoledger.operators import history as H
 from geoledger.operators import layers as L
@@ -198,6 +199,11 @@ def category_response_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.category_response_gaps(_store(spark, tables_dir))
 
 
+def emerging_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that stored reports suddenly use far more than in the weeks before."""
+    return T.emerging_terms(_store(spark, tables_dir))
+
+
 def resolve_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents that stored reports of one kind, close in space and time, belong to.
 
@@ -284,6 +290,22 @@ def recover_quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RC.recovered_rows(tagged)
 
 
+def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each past day's load added to and withdrew from the clean table; the rows lie in a table of changes."""
+    days, changes = A.replay(spark, _raw(spark, tables_dir), _table_name("replay"), new_work_path(spark, "replay"))
+    return A.daily_loads(days, changes)
+
+
+def nowcast_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's latest daily counts, corrected for reports still to arrive."""
+    return A.nowcast_daily_counts(_raw(spark, tables_dir))
+
+
+def feed_format_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw column and month, how far the written formats moved from the month before."""
+    return A.feed_format_drift(_raw(spark, tables_dir))
+
+
 def source_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows received, accepted and rejected per landing file, with the arrival span."""
     return P.source_file_report(V.tag(_raw(spark, tables_dir)))

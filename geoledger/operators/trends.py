@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoledger.functions.text import word_set
+
 CITY = ("city_name", "state_code")
 
 
@@ -150,6 +152,33 @@ def forecast_daily_counts(store: DataFrame, horizon_days: int = 28, history_week
         F.lit(history_weeks).cast("bigint").alias("history_days"))
 
 
+def emerging_terms(store: DataFrame, weeks: int = 8, min_reports: int = 5, min_score: float = 10.83) -> DataFrame:
+    """Words that a week's reports use more often than the `weeks` weeks before it, beyond chance.
+
+    score is the log-likelihood ratio of reports with and without the word, this week against those before.
+    A word counts once per report. Weeks start on Monday; those without earlier reports find nothing.
+    """
+    reports = store.where("occurrence_date is not null and description is not null").select(
+        F.trunc("occurrence_date", "week").alias("week"), word_set("description").alias("words"))
+
+    def before(counts: DataFrame, column: str, *group: str) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(F.unix_date("week")).rangeBetween(-7 * weeks, -1)
+        return counts.withColumn(f"{column}_before", F.coalesce(F.sum(column).over(earlier), F.lit(0)))
+    totals = before(reports.groupBy("week").agg(_n().alias("total")), "total")
+    words = before(reports.select("week", F.explode("words").alias("word")).groupBy("word", "week").agg(_n().alias("reports")),
+                   "reports", "word")
+
+    a, b, n, m = (F.col(c).cast("double") for c in ("reports", "reports_before", "total", "total_before"))
+
+    def part(count, row, column):
+        return F.when(count > 0, count * F.ln(count * (n + m) / (row * column))).otherwise(0.0)
+    rest = n + m - a - b
+    score = 2 * (part(a, n, a + b) + part(n - a, n, rest) + part(b, m, a + b) + part(m - b, m, rest))
+    return (words.join(F.broadcast(totals), "week")  # one row per calendar week
+            .where((m > 0) & (a >= min_reports) & (a * m > b * n)).withColumn("score", score).where(F.col("score") >= min_score)
+            .select("week", "word", "reports", F.col("reports_before").alias("earlier_reports"), "score"))
+
+
 # --- DuckDB statements of the results over `occurrence_store` ---------------------------------------
 
 MONTHLY_CATEGORY_TREND_SQL = """
@@ -222,3 +251,20 @@ best AS (SELECT * FROM gaps QUALIFY row_number() OVER (PARTITION BY city_name, s
 SELECT b.*, coalesce(g.gap_days, 0) AS gap_days, g.gap_start FROM bursts b LEFT JOIN best g ON b.category = g.category
   AND b.city_name IS NOT DISTINCT FROM g.city_name AND b.state_code IS NOT DISTINCT FROM g.state_code
 """
+
+EMERGING_TERMS_SQL = """
+WITH r AS (SELECT CAST(date_trunc('week', occurrence_date) AS DATE) AS week,
+    list_distinct(regexp_extract_all(lower(description), '[\\p{L}\\p{Nd}]+')) AS words
+  FROM occurrence_store WHERE occurrence_date IS NOT NULL AND description IS NOT NULL),
+totals AS (SELECT week, COUNT(*) AS n FROM r GROUP BY week),
+spans AS (SELECT t.week, t.n, SUM(e.n) AS m FROM totals t JOIN totals e ON e.week < t.week AND e.week >= t.week - 56 GROUP BY ALL),
+terms AS (SELECT week, word, COUNT(*) AS a FROM (SELECT week, unnest(words) AS word FROM r) GROUP BY ALL),
+counts AS (SELECT t.week, t.word, t.a, coalesce(SUM(e.a), 0) AS b FROM terms t
+  LEFT JOIN terms e ON e.word = t.word AND e.week < t.week AND e.week >= t.week - 56 GROUP BY ALL),
+cells AS (SELECT week, word, a, b, n, m, unnest([
+    {'c': a, 'e': n * (a + b) / (n + m)}, {'c': n - a, 'e': n * (n + m - a - b) / (n + m)},
+    {'c': b, 'e': m * (a + b) / (n + m)}, {'c': m - b, 'e': m * (n + m - a - b) / (n + m)}]) AS x
+  FROM counts JOIN spans USING (week) WHERE a >= 5 AND a / n > b / m)
+SELECT week, word, a AS reports, b AS earlier_reports, 2 * SUM(CASE WHEN x.c > 0 THEN x.c * ln(x.c / x.e) ELSE 0 END) AS score
+FROM cells GROUP BY week, word, a, b HAVING score >= 10.83
+"""
