@@ -8,11 +8,12 @@ checkpoint folder in a fresh sub-folder per run, and return what they read back.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoledger.functions.parse import parse_date, parse_number
+from geoledger.functions.parse import parse_date, parse_id, parse_number
 from geoledger.functions.text import is_blank, null_if_missing
 from geoledger.operators import arrivals as A
 from geoledger.operators import disclosure as D
@@ -24,10 +25,12 @@ from geoledger.operators import profiling as P
 from geoledger.operators import recovery as RC
 from geoledger.operators import spatial as G
 from geoledger.operators import summaries as S
+from geoledger.operators import tiles as TL
 from geoledger.operators import trends as T
 from geoledger.operators import validation as V
 from geoledger.plans import integration as IN
 from geoledger.plans import maintenance as MT
+from geoledger.plans import numbering as NU
 from geoledger.plans import stages as ST
 from geoledger.plans import synthetic as SY
 from geoledger.session import checkpoint_dir, materialize, new_work_path, read_table
@@ -246,6 +249,13 @@ def radius_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.radius_search(_store(spark, tables_dir))
 
 
+def build_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map in tiles, each written as its own GeoJSON file: clusters where reports are many, else single reports."""
+    tiles = materialize(TL.map_tiles(_store(spark, tables_dir)), "map-tiles")
+    TL.write_tiles(tiles, new_work_path(spark, "tiles-geojson"))
+    return tiles.drop("popup")
+
+
 def space_time_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map cells and weeks scored by how far their reports, with those around them, exceed chance."""
     return L.space_time_hotspots(_store(spark, tables_dir))
@@ -574,6 +584,15 @@ def integrate_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def assign_report_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lasting ids for valid reports without one of their own. Later runs over the same folder use the same register."""
+    raw = _raw(spark, tables_dir)
+    used = (raw.select(parse_id("id").alias("id")).unionByName(ingest_geojson_features(spark, tables_dir).select("id"))
+            .unionByName(_store(spark, tables_dir).select("id")))
+    register = f"report_ids_{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+    return NU.assign_ids(spark, NU.unnumbered_reports(raw), used, register)
+
+
 def export_layers_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City markers and heat cells written as GeoJSON point features and read back."""
     path = new_work_path(spark, "layers-geojson")

@@ -89,16 +89,20 @@ def seeded_sample(df: DataFrame, size: int, seed: int, key: str = "id") -> DataF
     return drawn.filter((F.col("_u") < p) | short).orderBy("_u", key).limit(size).drop("_u")
 
 
-def sample_markers(store: DataFrame, size: int = 2000, seed: int = 42) -> DataFrame:
-    """A seeded uniform sample of stored rows with their marker popup text."""
-    sample = seeded_sample(store.select("id", "latitude", "longitude", "category", *CITY, "occurrence_date"),
-                           size, seed)
-    popup = F.concat(
+def marker_popup() -> Column:
+    """The popup text of one report's marker."""
+    return F.concat(
         F.lit("<b>Categoria:</b> "), html_escape("category"),
         F.lit("<br><b>Cidade:</b> "), html_escape("city_name"), F.lit("/"), html_escape("state_code"),
         F.lit("<br><b>Data:</b> "), html_escape(F.date_format("occurrence_date", "yyyy-MM-dd")),
         F.lit("<br><b>ID:</b> "), html_escape("id"))
-    return sample.select("id", "latitude", "longitude", popup.alias("popup"))
+
+
+def sample_markers(store: DataFrame, size: int = 2000, seed: int = 42) -> DataFrame:
+    """A seeded uniform sample of stored rows with their marker popup text."""
+    sample = seeded_sample(store.select("id", "latitude", "longitude", "category", *CITY, "occurrence_date"),
+                           size, seed)
+    return sample.select("id", "latitude", "longitude", marker_popup().alias("popup"))
 
 
 def stratified_sample(df: DataFrame, groups: list[str], k: int, seed: int, key: str = "id",
