@@ -27,10 +27,11 @@ def placeholder_ids(raw: DataFrame, min_records: int = 20) -> DataFrame:
 def unnumbered_reports(raw: DataFrame, min_records: int = 20) -> DataFrame:
     """Valid reports without an id of their own: their cleaned columns and deliveries, one row per different report."""
     placeholders = materialize(placeholder_ids(raw, min_records), "placeholder-ids")
-    passing = with_row_rules(raw).where("not (_bad_date or _blank_category or _bad_coords or _outside)")
-    clean = clean_rows(passing.withColumn("reason", F.lit("")), id_key("id").alias("id_key")).select("id_key", *CONTENT)
-    rows = clean.where("id_key is null").unionByName(lookup(clean, placeholders, ["id_key"], "rows").drop("rows"))
-    return rows.groupBy(*CONTENT).agg(F.count("*").alias("deliveries"))
+    keyed = raw.select(id_key("id").alias("id_key"), *RECORD_COLUMNS)
+    rows = keyed.where("id_key is null").unionByName(lookup(keyed, placeholders, ["id_key"], "rows").drop("rows"))
+    # Only the chosen rows are parsed.
+    passing = with_row_rules(rows).where("not (_bad_date or _blank_category or _bad_coords or _outside)")
+    return clean_rows(passing.withColumn("reason", F.lit(""))).groupBy(*CONTENT).agg(F.count("*").alias("deliveries"))
 
 
 def new_ids(reports: DataFrame, used: DataFrame, bits: int = 53) -> DataFrame:
