@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geoledger.functions.geometry import EARTH_RADIUS_KM, haversine_km
 from geoledger.operators.graph import components
-from geoledger.operators.skew import lookup
+from geoledger.operators.skew import lookup, shuffled
 from geoledger.session import materialize
 
 #: Distinct places of a cell that are compared at once.
@@ -76,8 +76,8 @@ def _blocks(places: DataFrame, cells: DataFrame, key: list[str]) -> DataFrame:
 
 def _meeting(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """`pairs` of nodes (u, v) with every two blocks of theirs (`here`, `there`)."""
-    return (pairs.join(left.select(F.col("node").alias("u"), F.col("at").alias("here")), "u")
-            .join(right.select(F.col("node").alias("v"), F.col("at").alias("there")), "v"))
+    return (pairs.join(shuffled(left.select(F.col("node").alias("u"), F.col("at").alias("here"))), "u")
+            .join(shuffled(right.select(F.col("node").alias("v"), F.col("at").alias("there"))), "v"))
 
 
 def incident_members(reports: DataFrame, radius_m: float = 100, days: int = 7) -> DataFrame:
@@ -101,7 +101,7 @@ def incident_members(reports: DataFrame, radius_m: float = 100, days: int = 7) -
     crowded = F.col("places") > BLOCK_PLACES
     pairs = materialize(
         grid.reached(cells.select(*key, F.col("node").alias("u"), crowded.alias("u_crowded")), range(-1, 2), half=True)
-        .join(cells.select(*key, F.col("node").alias("v"), crowded.alias("v_crowded")), key)
+        .join(shuffled(cells.select(*key, F.col("node").alias("v"), crowded.alias("v_crowded"))), key)
         .select("u", "v", (F.col("u_crowded") | F.col("v_crowded")).alias("crowded")), "cell-pairs")
 
     def linked(some: DataFrame, of: DataFrame) -> DataFrame:
@@ -113,10 +113,11 @@ def incident_members(reports: DataFrame, radius_m: float = 100, days: int = 7) -
     links = materialize(linked(pairs, blocks.where("block = 0")), "cell-links")
     roots = components(links)
     if not pairs.where("crowded").isEmpty():
-        apart = (pairs.where("crowded").join(roots.toDF("u", "u_root"), "u", "left").join(roots.toDF("v", "v_root"), "v", "left")
+        apart = (pairs.where("crowded").join(shuffled(roots.toDF("u", "u_root")), "u", "left")
+                 .join(shuffled(roots.toDF("v", "v_root")), "v", "left")
                  .where(F.coalesce("u_root", "u") != F.coalesce("v_root", "v")))
         roots = components(links.union(linked(apart, blocks)))
-    found = cells.join(roots, "node", "left").select(*key, "reports", F.coalesce("root", "node").alias("incident_id"))
+    found = cells.join(shuffled(roots), "node", "left").select(*key, "reports", F.coalesce("root", "node").alias("incident_id"))
     return (lookup(rows, found, key, "reports").select(*reports.columns, "incident_id")
             .union(reports.where(~usable).withColumn("incident_id", F.col("id"))))
 
@@ -148,11 +149,11 @@ def category_followups(reports: DataFrame, radius_m: float = 200, days: int = 30
     earlier, earlier_blocks = numbered(counts.select(*cell, *PLACE).distinct(), cell)
     later, later_blocks = numbered(counts, [*cell, "category"])
     pairs = (grid.reached(earlier.select(*cell, F.col("node").alias("u")), range(2), half=False)
-             .join(later.select(*cell, F.col("category").alias("next_category"), F.col("node").alias("v")), cell)
+             .join(shuffled(later.select(*cell, F.col("category").alias("next_category"), F.col("node").alias("v"))), cell)
              .select("u", "v", "next_category"))
     followed = F.filter("here", lambda a: F.exists("there", lambda b: (b["day"] - a["day"]).between(1, days) & grid.near(a, b)))
     places = _meeting(pairs, earlier_blocks, later_blocks).select("next_category", F.inline(followed)).distinct()
-    found = (places.join(counts.select(*PLACE, "category", "reports"), PLACE)
+    found = (places.join(shuffled(counts.select(*PLACE, "category", "reports")), PLACE)
              .groupBy("category", "next_category").agg(F.sum("reports").alias("followed")))
     per_category = counts.groupBy("category").agg(F.sum("reports").alias("reports"))
     of_next = found.groupBy("next_category").agg(F.sum("followed").alias("any"))

@@ -98,3 +98,11 @@ def test_followups_equal_all_pairs(spark, monkeypatch, block):
     for (a, b), r in found.items():
         assert (r.reports, r.followed) == (reports[a], followed[a, b])
         assert r.lift == (pytest.approx(followed[a, b] / reports[a] / (total[b] / len(dated))) if total[b] else None)
+
+
+def test_places_with_followers_are_found_without_broadcast(spark):
+    """Only categories, which stay few, may go to every task; small files say little of the rows in them."""
+    found = nearby.category_followups(spark.createDataFrame(spread(8, 250, 0.012), SCHEMA))
+    assert "BroadcastHashJoin [u#" not in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert "BroadcastHashJoin [v#" not in plan and "BroadcastHashJoin [day#" not in plan
+    assert "SortMergeJoin [u#" in plan and "SortMergeJoin [v#" in plan
