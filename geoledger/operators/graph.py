@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoledger.operators.skew import shuffled
 from geoledger.session import materialize
 
 
@@ -25,10 +26,10 @@ def components(edges: DataFrame) -> DataFrame:
     while state[0]:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = (both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = (both.where("v > u").join(shuffled(least), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .where("u <> v").distinct())
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = (large.join(shuffled(least), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .where("u <> v").union(least.select("u", "m")).distinct())
         edges = materialize(small, "links")
         before, state = state, _state(edges)

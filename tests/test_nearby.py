@@ -7,7 +7,8 @@ from datetime import date, timedelta
 
 import pytest
 
-from geoledger.operators import nearby
+from geoledger.operators import graph, nearby
+from geoledger.session import materialize
 
 SCHEMA = "id long, category string, occurrence_date date, latitude double, longitude double, node long"
 DAY = date(2024, 1, 1)
@@ -100,9 +101,22 @@ def test_followups_equal_all_pairs(spark, monkeypatch, block):
         assert r.lift == (pytest.approx(followed[a, b] / reports[a] / (total[b] / len(dated))) if total[b] else None)
 
 
+def broadcasts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
 def test_places_with_followers_are_found_without_broadcast(spark):
     """Only categories, which stay few, may go to every task; small files say little of the rows in them."""
     found = nearby.category_followups(spark.createDataFrame(spread(8, 250, 0.012), SCHEMA))
     assert "BroadcastHashJoin [u#" not in (plan := found._jdf.queryExecution().executedPlan().toString())
     assert "BroadcastHashJoin [v#" not in plan and "BroadcastHashJoin [day#" not in plan
     assert "SortMergeJoin [u#" in plan and "SortMergeJoin [v#" in plan
+
+
+def test_linked_cells_are_compared_without_broadcast(spark, monkeypatch):
+    written = []
+    for module in (nearby, graph):
+        monkeypatch.setattr(module, "materialize", lambda df, label: (written.append((label, broadcasts(df))), materialize(df, label))[1])
+    assert len(set(members(spark, spread(4, 300, 0.004)).values())) > 1
+    # Blocks look up crowded cells by broadcast: at most ten thousand, however many cells there are.
+    assert {label for label, n in written if n} <= {"blocks"}
