@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.operators.merge import merge_by_id, merge_counts
+from geoledger.session import materialize
 from geoledger.sources import tables as TB
 
 LOG_DDL = "batch_id STRING, fingerprint STRING, version STRING, base STRING, applied_at TIMESTAMP_NTZ"
@@ -29,6 +30,8 @@ def apply_batch(spark: SparkSession, table: str, batch: DataFrame, root: str, ba
     """Merge `batch` into `table` by id once; returns the inserted/updated/unchanged counts."""
     log = f"{table}__batches"
     TB.create_if_missing(spark, log, LOG_DDL, root)
+    # Fingerprint, counts and merge all read the batch: what it is computed from is read only once.
+    batch = materialize(batch, "batch")
     fp = fingerprint(batch)
     done = spark.table(log).filter((F.col("batch_id") == batch_id) & (F.col("fingerprint") == fp)).collect()
     if done:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoledger.functions.geometry import make_point
+from geoledger.session import materialize
 
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
@@ -78,8 +79,8 @@ def _string_prop(v: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def parsed_features(checked: DataFrame) -> DataFrame:
-    """Typed rows of the well-formed features of a frame from `with_feature_checks`."""
+def _typed_values() -> dict[str, Column]:
+    """What a well-formed feature says, from its parsed VARIANT `_v`."""
     v = F.col("_v")
     idv = F.try_variant_get(v, "$.properties.id", "variant")
     id_type = F.schema_of_variant(idv)
@@ -90,11 +91,30 @@ def parsed_features(checked: DataFrame) -> DataFrame:
     day = F.when(date_text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(date_text, "yyyy-MM-dd"))
     lon = F.try_variant_get(v, "$.geometry.coordinates[0]", "double")
     lat = F.try_variant_get(v, "$.geometry.coordinates[1]", "double")
+    return {"id": ident, "occurrence_date": day,
+            **{c: _string_prop(v, c) for c in ("category", "description", "city_name", "state_code")},
+            "latitude": lat, "longitude": lon, "geom": make_point(lon, lat)}
+
+
+def parsed_features(checked: DataFrame) -> DataFrame:
+    """Typed rows of the well-formed features of a frame from `with_feature_checks`."""
     return checked.filter(F.col("problem").isNull()).select(
         *[c for c in checked.columns if c not in ("_v", "problem", "feature")],
-        ident.alias("id"), day.alias("occurrence_date"),
-        *[_string_prop(v, c).alias(c) for c in ("category", "description", "city_name", "state_code")],
-        lat.alias("latitude"), lon.alias("longitude"), make_point(lon, lat).alias("geom"))
+        *[value.alias(name) for name, value in _typed_values().items()])
+
+
+def split_features(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the well-formed `lines` (line_id, source_file, feature), and the others with their problem.
+
+    Every line is parsed once. Filters on what was parsed would parse it again for each mention, so the
+    parsed rows are written down before they are told apart.
+    """
+    values = _typed_values()
+    rows = materialize(with_feature_checks(lines).select(
+        "line_id", "source_file", F.when(F.col("problem").isNotNull(), F.col("feature")).alias("feature"), "problem",
+        F.struct(*[value.alias(name) for name, value in values.items()]).alias("typed")), "features")
+    return (rows.filter(F.col("problem").isNull()).select("line_id", *[f"typed.{name}" for name in values]),
+            rows.filter(F.col("problem").isNotNull()).select("line_id", "source_file", "feature", "problem"))
 
 
 def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -119,3 +119,15 @@ def test_generated_file_keeps_its_planted_rows(spark, small):
     assert len(rows) == 24
     assert (rows["21"].occurrence_date, rows["22"].category, rows["23"].latitude) == ("data_invalida", None, None)
     assert (rows["24"].latitude, rows["24"].longitude) == ("80.0", "120.0")
+
+
+def test_split_features_equal_checks_without_parsing_again(spark, odd):
+    from geoledger.session import read_table
+    from geoledger.sources.geojson import split_features
+    lines = read_table(spark, odd, "occurrence_geojson")
+    good, bad = split_features(lines)
+    checked = with_feature_checks(lines)
+    assert sorted(map(repr, good.collect())) == sorted(map(repr, parsed_features(checked.drop("source_file")).collect()))
+    want = checked.where("problem is not null").select("line_id", "source_file", "feature", "problem")
+    assert sorted(map(repr, bad.collect())) == sorted(map(repr, want.collect())) != []
+    assert not any("parse_json" in df._jdf.queryExecution().executedPlan().toString().lower() for df in (good, bad))

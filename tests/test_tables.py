@@ -210,3 +210,18 @@ def test_validation_stage_outputs(spark, small):
         sorted((r.id, r.latitude, r.longitude) for r in clean.collect())
     rejected = read_csv_text(spark, f"{out}/rejected_csv", ("id", "reason"))
     assert rejected.count() == counts["rejected_rows"]
+
+
+def test_batch_is_computed_once_for_its_merge(spark, tmp_path):
+    from pyspark.sql import functions as F
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(x):
+        seen.add(1)
+        return x
+    name, root = "merged_once", str(tmp_path)
+    TB.replace(spark, name, occ_rows(spark, [(1, "A"), (2, "B")]), root, TB.OCCURRENCE_BUCKETS)
+    batch = occ_rows(spark, [(2, "C"), (3, "D"), (4, "E")]).drop("created_at").withColumn("category", F.udf(look, "string")("category"))
+    assert tuple(MT.apply_batch(spark, name, batch, root, "b").first()) == (2, 1, 0)
+    assert seen.value == 3
+    assert {r.id: r.category for r in spark.table(name).collect()} == {1: "A", 2: "C", 3: "D", 4: "E"}
