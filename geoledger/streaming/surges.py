@@ -56,7 +56,7 @@ def joined_runs(runs: DataFrame, gap_hours: int, min_reports: int) -> DataFrame:
 
 
 def stream_surge_alerts(spark: SparkSession, landing: str, municipality: DataFrame, work_dir: str, gap_hours: int = 6,
-                        min_reports: int = 3, files_per_batch: int = 1) -> DataFrame:
+                        min_reports: int = 3, files_per_batch: int | None = 1) -> DataFrame:
     """Surges of at least `min_reports` reports: municipality_id, category, started, ended, alerted_at, reports.
 
     A surge is a run of reports of one category in one municipality, each received at most `gap_hours` after the one
