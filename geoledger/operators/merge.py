@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoledger.operators.skew import shuffled
 from geoledger.sources.tables import OCCURRENCE_COLUMNS
 
 COMPARED = ("occurrence_date", "category", "description", "city_name", "state_code", "latitude", "longitude")
@@ -20,7 +21,7 @@ def merge_by_id(store: DataFrame, batch: DataFrame, at: datetime) -> DataFrame:
     """
     batch_rows = batch.select(*[c for c in OCCURRENCE_COLUMNS if c != "created_at"]) \
         .withColumn("created_at", F.lit(at).cast("timestamp_ntz"))
-    kept = store.join(batch.select("id"), "id", "left_anti").select(*OCCURRENCE_COLUMNS)
+    kept = store.join(shuffled(batch.select("id")), "id", "left_anti").select(*OCCURRENCE_COLUMNS)
     return kept.unionByName(batch_rows)
 
 
@@ -28,7 +29,7 @@ def merge_counts(store: DataFrame, batch: DataFrame) -> DataFrame:
     """One row: inserted (batch ids new to the store), updated (present, some column differs) and
     unchanged (present, all compared columns equal, NULL equal to NULL)."""
     s = store.select("id", *[F.col(c).alias(f"_s_{c}") for c in COMPARED]).withColumn("_in_s", F.lit(True))
-    j = batch.select("id", *COMPARED).join(s, "id", "left")
+    j = batch.select("id", *COMPARED).join(shuffled(s), "id", "left")
     same = F.lit(True)
     for c in COMPARED:
         same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
