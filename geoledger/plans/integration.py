@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from geoledger.functions.text import is_blank, normalize_code, normalize_name
 from geoledger.operators import merge as MG
 from geoledger.operators import validation as V
+from geoledger.operators.skew import shuffled
 from geoledger.operators.spatial import assign_points
+from geoledger.session import materialize
 from geoledger.sources.geojson import parsed_features
 
 CARRIED = [c for c in MG.OCCURRENCE_COLUMNS if c != "created_at"]
@@ -27,17 +29,19 @@ def feature_batch(features: DataFrame) -> DataFrame:
         "latitude", "longitude", "geom")
 
 
-def integrate(feed: DataFrame, checked_features: DataFrame, store: DataFrame, municipality: DataFrame) -> DataFrame:
+def integrate(feed: DataFrame, features: DataFrame, store: DataFrame, municipality: DataFrame) -> DataFrame:
     """One row per id of any source, placed in its municipality, with its source.
 
     A row comes whole from the feed, else from the features, else from the store. Only a missing city or
     state is filled, from the municipality that contains the point. Feeding the result back as the store
-    changes nothing. Rows without an id are left out.
+    changes nothing. Rows without an id are left out. `features` are typed, or as `with_feature_checks` leaves them.
     """
-    merged, sources = None, [("feed", feed), ("feature", feature_batch(parsed_features(checked_features))), ("store", store)]
+    if "problem" in features.columns:
+        features = parsed_features(features)
+    merged, sources = None, [("feed", feed), ("feature", materialize(feature_batch(features), "feature-batch")), ("store", store)]
     for name, rows in sources:
         rows = rows.filter(F.col("id").isNotNull()).select(*CARRIED, F.lit(name).alias("source"))
-        merged = rows if merged is None else merged.unionByName(rows.join(merged.select("id"), "id", "left_anti"))
+        merged = rows if merged is None else merged.unionByName(rows.join(shuffled(merged.select("id")), "id", "left_anti"))
     placed = assign_points(merged, municipality)
     return placed.select(*[c for c in CARRIED if c not in ("city_name", "state_code")],
                          F.coalesce("city_name", normalize_name("municipality_name")).alias("city_name"),

@@ -121,10 +121,13 @@ def test_generated_file_keeps_its_planted_rows(spark, small):
     assert (rows["24"].latitude, rows["24"].longitude) == ("80.0", "120.0")
 
 
-def test_split_features_equal_checks_without_parsing_again(spark, odd):
-    from geoledger.session import read_table
+def test_split_features_equal_checks_without_parsing_again(spark):
+    """The lines are made up; the second is cut off on purpose."""
     from geoledger.sources.geojson import split_features
-    lines = read_table(spark, odd, "occurrence_geojson")
+    line = ('{"type": "Feature", "properties": {"id": "7", "occurrence_date": "2024-02-01", "category": "Leak"}, '
+            '"geometry": {"type": "Point", "coordinates": [-46.5, -23.5]}}')
+    texts = [line, line[:60], None, "", line.replace("Point", "Polygon"), line.replace("-46.5", '"-46.5"'), line]
+    lines = spark.createDataFrame([(i, "f", x) for i, x in enumerate(texts)], "line_id long, source_file string, feature string")
     good, bad = split_features(lines)
     checked = with_feature_checks(lines)
     assert sorted(map(repr, good.collect())) == sorted(map(repr, parsed_features(checked.drop("source_file")).collect()))
