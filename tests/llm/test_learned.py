@@ -31,6 +31,25 @@ def test_preferences_separate_held_out_documents(spark):
     assert ranking.classify(frame(spark, []), table).count() == 0
 
 
+def test_all_labels_set_weights_and_cut(spark):
+    """Weights are least in loss over every pair, and as many rows lie below the cut as are labelled bad."""
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(60, ranking.FEATURES))
+    y = (x[:, 0] + rng.normal(size=60) > 0).astype(int)
+    rows = spark.createDataFrame([(int(k), *map(float, r)) for k, r in zip(y, x)], ["y", *ranking.COLUMNS])
+    spread = x.std(0)
+    w = ranking.fit_preferences(rows)[1:] * spread
+    ahead = ((x[y == 1][:, None] - x[y == 0]) / spread).reshape(-1, ranking.FEATURES)
+    slope = -(ahead / (1 + np.exp(ahead @ w))[:, None]).mean(0) + 1e-4 * w
+    assert np.abs(slope).max() < 1e-3 < np.abs(w).max()
+
+    words = random.Random(8)
+    data = [(i, prose(words, words.randint(20, 60)), "en", "s", 1, "r", 0) for i in range(22_000)]
+    bad = {i for i in range(22_000) if words.random() < 0.2}
+    labels = spark.createDataFrame([(i, int(i not in bad)) for i in range(22_000)], "doc_id long, quality int")
+    assert ranking.classify(frame(spark, data), labels).where("predicted = 0").count() == len(bad)
+
+
 def test_forward_backward_sums_over_all_paths():
     rng = np.random.default_rng(2)
     scores = [rng.normal(size=(n, 3)) for n in (4, 1, 3)]
