@@ -64,31 +64,34 @@ def ring_edges(ring: Column) -> Column:
     )
 
 
-def _crossings(ring: Column, px: Column, py: Column) -> Column:
-    """Number of ring edges a ray from (px, py) towards +x crosses (even-odd rule)."""
+def _crossings(edges: Column, px: Column, py: Column) -> Column:
+    """Number of edges a ray from (px, py) towards +x crosses (even-odd rule)."""
     def crosses(e: Column) -> Column:
         ax, ay, bx, by = e["a"]["x"], e["a"]["y"], e["b"]["x"], e["b"]["y"]
         straddles = (ay > py) != (by > py)
         x_at = ax + (py - ay) * (bx - ax) / (by - ay)
         return straddles & (px < x_at)
-    return F.size(F.filter(ring_edges(ring), crosses))
+    return F.size(F.filter(edges, crosses))
 
 
-def _on_boundary(ring: Column, px: Column, py: Column) -> Column:
-    """True when (px, py) lies exactly on an edge of the ring."""
+def _on_boundary(edges: Column, px: Column, py: Column) -> Column:
+    """True when (px, py) lies exactly on one of the edges."""
     def on_edge(e: Column) -> Column:
         ax, ay, bx, by = e["a"]["x"], e["a"]["y"], e["b"]["x"], e["b"]["y"]
         cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
-        return (cross == 0) & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx)) \
-            & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by))
-    return F.exists(ring_edges(ring), on_edge)
+        return (py >= F.least(ay, by)) & (py <= F.greatest(ay, by)) \
+            & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx)) & (cross == 0)
+    return F.exists(edges, on_edge)
 
 
-def polygon_contains(polygon: Column, px: Column, py: Column) -> Column:
-    """Point in polygon: inside or on the outer ring, and not strictly inside any hole."""
-    outer = F.try_element_at(polygon, F.lit(1))
+def polygon_contains(rings: Column, px: Column, py: Column) -> Column:
+    """Point in polygon: inside or on the outer ring, and not strictly inside any hole.
+
+    `rings` holds the `ring_edges` of each ring, so that they are paired once and not for every point.
+    """
+    outer = F.try_element_at(rings, F.lit(1))
     in_outer = _on_boundary(outer, px, py) | (_crossings(outer, px, py) % 2 == 1)
-    holes = F.slice(polygon, 2, F.greatest(F.size(polygon) - 1, F.lit(0)))
+    holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0)))
     in_hole = F.exists(holes, lambda h: ~_on_boundary(h, px, py) & (_crossings(h, px, py) % 2 == 1))
     return in_outer & ~in_hole
 

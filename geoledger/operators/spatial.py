@@ -13,31 +13,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoledger.functions.geometry import (
-    EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km, polygon_contains, ring_area_deg2, ring_mean_point,
+    EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km, polygon_contains, ring_area_deg2, ring_edges, ring_mean_point,
 )
 from geoledger.functions.text import strip_text
 
 DEFAULT_CELL_DEG = 0.1
 # Boundary grids up to this estimated size are broadcast to every task; larger ones are
 # shuffle-joined on the grid cell.  A polygon is copied into every cell its bounding box covers,
-# so the estimate counts the polygon points each cell carries (32 bytes per point in an array of structs).
+# so the estimate counts the polygon edges each cell carries (80 bytes per edge in an array of structs).
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-BYTES_PER_POINT = 32
+BYTES_PER_EDGE = 80
 # More than the diagonal of a one-degree cell at the equator.
 CELL_DIAMETER_KM = 160.0
 
 
 def _grid_for_join(grid: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """The grid marked for broadcast when its estimated size is within `max_bytes`."""
-    points = F.aggregate(F.col("cands"), F.lit(0).cast("long"),
-                         lambda acc, c: acc + F.size(F.flatten(c["polygon"])).cast("long"))
-    carried = grid.agg(F.coalesce(F.sum(points), F.lit(0)).alias("p")).collect()[0].p
-    return F.broadcast(grid) if carried * BYTES_PER_POINT <= max_bytes else grid
+    edges = F.aggregate(F.col("cands"), F.lit(0).cast("long"),
+                        lambda acc, c: acc + F.size(F.flatten(c["rings"])).cast("long"))
+    carried = grid.agg(F.coalesce(F.sum(edges), F.lit(0)).alias("n")).collect()[0].n
+    return F.broadcast(grid) if carried * BYTES_PER_EDGE <= max_bytes else grid
 
 
 def polygon_grid(municipality: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """One row per grid cell touched by some polygon bounding box: gx, gy and `cands`, an array of
-    (municipality_id, city_name, state_code, polygon)."""
+    (municipality_id, city_name, state_code, rings), each ring as its edges."""
     polys = municipality.select(
         F.col("id").alias("municipality_id"), "city_name", "state_code",
         F.posexplode("geom").alias("_pi", "polygon"))
@@ -49,9 +49,9 @@ def polygon_grid(municipality: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) ->
         "_gx0": F.floor(F.array_min(xs) / g), "_gx1": F.floor(F.array_max(xs) / g),
         "_gy0": F.floor(F.array_min(ys) / g), "_gy1": F.floor(F.array_max(ys) / g),
     })
-    cells = (boxed.withColumn("gx", F.explode(F.sequence("_gx0", "_gx1")))
+    cells = (boxed.withColumn("rings", F.transform("polygon", ring_edges)).withColumn("gx", F.explode(F.sequence("_gx0", "_gx1")))
              .withColumn("gy", F.explode(F.sequence("_gy0", "_gy1"))))
-    cand = F.struct("municipality_id", "city_name", "state_code", "polygon")
+    cand = F.struct("municipality_id", "city_name", "state_code", "rings")
     return cells.groupBy("gx", "gy").agg(F.collect_list(cand).alias("cands"))
 
 
@@ -65,7 +65,7 @@ def assign_points(points: DataFrame, municipality: DataFrame, cell_deg: float =
     keyed = points.withColumns({"_gx": F.floor(F.col(x) / g), "_gy": F.floor(F.col(y) / g)})
     joined = keyed.join(grid, (keyed["_gx"] == grid["gx"]) & (keyed["_gy"] == grid["gy"]), "left")
     px, py = F.col(x), F.col(y)
-    inside = F.filter(F.coalesce(F.col("cands"), F.array()), lambda c: polygon_contains(c["polygon"], px, py))
+    inside = F.filter(F.coalesce(F.col("cands"), F.array()), lambda c: polygon_contains(c["rings"], px, py))
     best = F.array_min(F.transform(inside, lambda c: F.struct(
         c["municipality_id"].alias("id"), c["city_name"].alias("name"), c["state_code"].alias("state"))))
     return joined.withColumn("_best", best).select(

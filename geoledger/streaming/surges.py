@@ -18,14 +18,16 @@ RUN_DDL = "municipality_id int, category string, started timestamp_ntz, ended ti
 def different_reports(raw: DataFrame) -> DataFrame:
     """A stream of valid records, each with its first arrival; `first_seen` equals `last_seen` in the batch that brought it.
 
-    Spark's state store keeps one row per different record, so copies in later batches are known as such.
+    Spark's state store keeps one row per different record, so copies in later batches are known as such. All rows that
+    break a rule share one row without `record`: a filter here would parse every field again for each rule.
     """
     record = F.sha2(F.to_json(F.struct(*V.RECORD_COLUMNS), {"ignoreNullFields": "false"}), 256)
-    valid = V.with_row_rules(raw).where("not (_bad_date or _blank_category or _bad_coords or _outside)")
+    judged = V.with_row_rules(raw).withColumn("_valid", F.expr("not (_bad_date or _blank_category or _bad_coords or _outside)"))
+    keys = {"record": record, "category": normalize_name("category"), "latitude": F.col("_lat"), "longitude": F.col("_lon")}
     now = F.current_timestamp()
-    return (valid.select(record.alias("record"), normalize_name("category").alias("category"), F.col("_lat").alias("latitude"),
-                         F.col("_lon").alias("longitude"), "received_at", now.alias("seen"))
-            .groupBy("record", "category", "latitude", "longitude")
+    return (judged.select(*[F.when(F.col("_valid"), value).alias(name) for name, value in keys.items()],
+                          "received_at", now.alias("seen"))
+            .groupBy(*keys)
             .agg(F.min("received_at").alias("received_at"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")))
 
 
@@ -67,7 +69,7 @@ def stream_surge_alerts(spark: SparkSession, landing: str, municipality: DataFra
     tables = EpochTables(spark, f"{work_dir}/tables")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = batch.where("first_seen = last_seen").select("category", "latitude", "longitude", "received_at")
+        new = batch.where("record is not null and first_seen = last_seen").select("category", "latitude", "longitude", "received_at")
         tables.write("placed", assign_points(new, municipality).where("municipality_id is not null").select(*PLACE, "received_at"), epoch)
         placed = spark.read.schema("municipality_id int, category string, received_at timestamp_ntz").parquet(f"{tables.root}/placed/epoch={epoch}")
         before = tables.read("open", RUN_DDL, before=epoch)
@@ -75,10 +77,11 @@ def stream_surge_alerts(spark: SparkSession, landing: str, municipality: DataFra
         tables.write("surges", joined_runs(runs, gap_hours, min_reports), epoch)
         surges = spark.read.schema(f"{RUN_DDL}, latest boolean").parquet(f"{tables.root}/surges/epoch={epoch}")
         alerted = before.where(F.col("reports") >= min_reports).select(*PLACE, "started")
-        tables.append("alerts", surges.where(F.col("reports") >= min_reports).join(alerted, [*PLACE, "started"], "left_anti")
-                      .select(*PLACE, "started", F.get("earliest", F.lit(min_reports - 1)).alias("alerted_at")), epoch)
-        tables.append("closed", surges.where("not latest").drop("latest"), epoch)
-        tables.write("open", surges.where("latest").drop("latest"), epoch)
+        tables.write_all({
+            "alerts": surges.where(F.col("reports") >= min_reports).join(alerted, [*PLACE, "started"], "left_anti")
+            .select(*PLACE, "started", F.get("earliest", F.lit(min_reports - 1)).alias("alerted_at")),
+            "closed": surges.where("not latest").drop("latest"),
+            "open": surges.where("latest").drop("latest")}, epoch)
         tables.commit(epoch)
 
     _run(different_reports(raw_stream(spark, landing, files_per_batch)), work_dir, handle)
