@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -21,9 +22,14 @@ FREQUENT = CLASSES * MEMBERS - RARE - 1
 SIDE = 3
 WIDTH = 24
 CHUNK = 16_384
-#: Texts numbered together, and words scored together.
+#: Texts numbered together, places that follow each other in one run, and runs taken in one step.
 TEXTS = 500
-STEP = 16_384
+RUN = 32
+STEP = 256
+#: Words of one class predicted together, so that their chances stay in the processor's cache.
+PIECE = 240
+#: No weight grows beyond this, so that the exponentials of all sums stay finite.
+LARGEST = 3.4
 
 
 def rare_class(word: bytes) -> int:
@@ -32,25 +38,26 @@ def rare_class(word: bytes) -> int:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """word and n over all of `docs`, counted within each batch first."""
+    """word, ending (its `rare_class`) and n over all of `docs`, counted within each batch first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter()
             for text in batch.column(0).to_pylist():
                 counts.update(split_words(text))
-            if counts:
-                yield record_batch([(w, rare_class(w), n) for w, n in counts.items()], schema)
-    ddl = "word binary, ending int, n long"
+            yield pa.RecordBatch.from_arrays([pa.array(counts, schema[0].type), pa.array(counts.values(), schema[1].type)], schema=schema)
+    ddl = "word binary, n long"
     schema = arrow_schema(ddl)
-    return docs.select("text").mapInArrow(run, ddl).groupBy("word", "ending").agg(F.sum("n").alias("n"))
+    ending = FREQUENT + 1 + F.crc32(F.substring("word", -3, 3)) % RARE
+    return (docs.select("text").mapInArrow(run, ddl).groupBy("word").agg(F.sum("n").alias("n"))
+            .select("word", ending.cast("int").alias("ending"), "n"))
 
 
 class Network:
     """Embeddings of the words on both sides, weighted by distance, predict class and member."""
 
+    #: The last weight of each class and member is its bias.
     SHAPES = {"words": (CLASSES * MEMBERS, WIDTH), "sides": (2 * SIDE, WIDTH), "bias": (WIDTH,),
-              "classes": (CLASSES, WIDTH), "class_bias": (CLASSES,),
-              "members": (CLASSES, MEMBERS, WIDTH), "member_bias": (CLASSES, MEMBERS)}
+              "classes": (CLASSES, WIDTH + 1), "members": (CLASSES, MEMBERS, WIDTH + 1)}
 
     def __init__(self, values: np.ndarray):
         at = 0
@@ -58,82 +65,128 @@ class Network:
             n = int(np.prod(shape))
             setattr(self, name, values[at:at + n].reshape(shape))
             at += n
+        self.member_bias = self.members[:, :, WIDTH]
         self.values = values
 
+    @classmethod
+    def zeros(cls) -> Network:
+        return cls(np.zeros(sum(int(np.prod(s)) for s in cls.SHAPES.values()), np.float32))
+
     @classmethod
     def start(cls, seed: int = 5) -> Network:
-        n = sum(int(np.prod(s)) for s in cls.SHAPES.values())
-        net = cls(np.zeros(n, np.float32))
+        net = cls.zeros()
         rng = np.random.default_rng(seed)
         net.words[:] = rng.normal(0, 0.3, net.words.shape)
         net.sides[:] = 1 / SIDE
         return net
 
-    def _around(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        near = ids[at[:, None] + [k for k in range(-SIDE, SIDE + 1) if k]]
-        return near, np.tanh(np.einsum("nkd,kd->nd", self.words[near], self.sides) + self.bias)
-
     @staticmethod
-    def _chances(logits: np.ndarray) -> np.ndarray:
-        e = np.exp(logits - logits.max(1, keepdims=True))
-        return e / e.sum(1, keepdims=True)
-
-    def _by_class(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        order = np.argsort(target // MEMBERS, kind="stable")
-        sorted_classes = target[order] // MEMBERS
-        first = np.flatnonzero(np.diff(sorted_classes, prepend=-1))
-        return zip(sorted_classes[first].tolist(), np.split(order, first[1:]))
-
-    def log_chances(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Log-probability of the word at each place, given the words around it."""
-        target = ids[at]
-        _, h = self._around(ids, at)
-        chance = self._chances(h @ self.classes.T + self.class_bias)
-        out = np.log(chance[np.arange(len(at)), target // MEMBERS] + 1e-12)
-        for c, rows in self._by_class(target):
-            inner = self._chances(h[rows] @ self.members[c].T + self.member_bias[c])
-            out[rows] += np.log(inner[np.arange(len(rows)), target[rows] % MEMBERS] + 1e-12)
+    def _neighbours(length: int) -> list[slice]:
+        """Where the neighbours of a run's places lie among the values of the run with its margins."""
+        return [slice(k * WIDTH, (k + length) * WIDTH) for k in range(2 * SIDE + 1) if k != SIDE]
+
+    def _around(self, ids: np.ndarray, runs: np.ndarray, length: int, gaps: bool) -> tuple[np.ndarray, ...]:
+        """The runs with their margins, the embeddings there, and by class: places (with `gaps`, all), words, hidden values."""
+        near = ids[runs[:, None] + np.arange(-SIDE, length + SIDE)]
+        seen = self.words.take(near, 0).reshape(len(runs), -1)
+        total = np.empty((len(runs), length * WIDTH), np.float32)
+        total[:] = np.tile(self.bias, length)
+        part = np.empty_like(total)
+        for side, k in zip(self.sides, self._neighbours(length)):
+            total += np.multiply(seen[:, k], np.tile(side, length), out=part)
+        target = near[:, SIDE:-SIDE].ravel()
+        places = np.arange(len(target)) if gaps else np.flatnonzero(target)
+        places = places[np.argsort((target[places] // MEMBERS).astype(np.uint8), kind="stable")]
+        h = np.ones((len(places), WIDTH + 1), np.float32)
+        h[:, :WIDTH] = np.tanh(total, out=total).reshape(-1, WIDTH)[places]
+        return near, seen, places, target[places], h
+
+    def _chances(self, target: np.ndarray, h: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+        """For each piece of a class: the weights of all classes and of its members, and the chances of both."""
+        edges = np.searchsorted(target // MEMBERS, np.arange(CLASSES + 1)).tolist()
+        ones = np.ones(MEMBERS, np.float32)
+        for c, (first, end) in enumerate(zip(edges, edges[1:])):
+            if first == end:
+                continue
+            weights = np.concatenate([self.classes, self.members[c]])
+            across = np.ascontiguousarray(weights.T)
+            for at in range(first, end, PIECE):
+                rows = slice(at, min(at + PIECE, end))
+                e = h[rows] @ across
+                e = np.exp(e, out=e).reshape(-1, MEMBERS)
+                e /= (e @ ones)[:, None]
+                yield c, rows, weights, e.reshape(-1, CLASSES + MEMBERS)
+
+    def log_chances(self, ids: np.ndarray, at: np.ndarray, length: int = 1) -> np.ndarray:
+        """Log-probability of the word at each place, given the words around it, for runs of `length` places from `at` on."""
+        *_, places, target, h = self._around(ids, at, length, gaps=True)
+        out, member = np.zeros(len(places)), CLASSES + target % MEMBERS
+        for c, rows, _, chance in self._chances(target, h):
+            own = chance[np.arange(len(chance)), member[rows]]
+            out[places[rows]] = np.log(chance[:, c] + 1e-12) + np.log(own + 1e-12)
         return out
 
-    def learn(self, ids: np.ndarray, at: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on the words at the masked places."""
-        target = ids[at]
-        near, h = self._around(ids, at)
-        back = np.zeros_like(h)
-        error = self._chances(h @ self.classes.T + self.class_bias)
-        error[np.arange(len(at)), target // MEMBERS] -= 1
-        back += error @ self.classes
-        scale = rate / len(at) ** 0.5
-        self.classes -= scale * error.T @ h
-        self.class_bias -= scale * error.sum(0)
-        for c, rows in self._by_class(target):
-            inner = self._chances(h[rows] @ self.members[c].T + self.member_bias[c])
-            inner[np.arange(len(rows)), target[rows] % MEMBERS] -= 1
-            back[rows] += inner @ self.members[c]
-            self.members[c] -= scale * inner.T @ h[rows]
-            self.member_bias[c] -= scale * inner.sum(0)
+    def slope(self, ids: np.ndarray, runs: np.ndarray, out: Network) -> None:
+        """Write to `out` how the log-probabilities of the words in the runs fall with each value."""
+        near, seen, places, target, h = self._around(ids, runs, RUN, gaps=False)
+        out.values[:] = 0
+        back, member = np.empty_like(h), CLASSES + target % MEMBERS
+        for c, rows, weights, error in self._chances(target, h):
+            error[:, c] -= 1
+            error[np.arange(len(error)), member[rows]] -= 1
+            np.matmul(error, weights, out=back[rows])
+            both = error.T @ h[rows]
+            out.classes += both[:CLASSES]
+            out.members[c] += both[CLASSES:]
         back *= 1 - h * h
-        self.bias -= scale * back.sum(0)
-        seen = self.words[near]
-        self.sides -= scale * np.einsum("nd,nkd->kd", back, seen)
-        cells = near[:, :, None] * WIDTH + np.arange(WIDTH)
-        np.add.at(self.words.reshape(-1), cells.ravel(), (-scale * back[:, None, :] * self.sides).ravel())
-
-
-def numbered(texts: list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np.ndarray, list[int]]:
-    """All texts as one row of word numbers, with gaps of 0 between them, and their lengths."""
-    ids, lengths = [0] * SIDE, []
-    for words in texts:
-        ids.extend([numbers[w] if w in numbers else rare_class(w) for w in words])
-        ids.extend([0] * SIDE)
-        lengths.append(len(words))
-    return np.array(ids), lengths
-
-
-def places(lengths: list[int]) -> np.ndarray:
-    """Where the words of each text stand in the row that `numbered` makes."""
-    n = np.array(lengths, np.int64)
-    return np.arange(n.sum()) + np.repeat(SIDE * np.arange(1, len(n) + 1), n)
+        wide = np.zeros((len(runs) * RUN, WIDTH), np.float32)
+        wide[places] = back[:, :WIDTH]
+        out.bias[:] = wide.sum(0)
+        wide = wide.reshape(-1, RUN * WIDTH)
+        words, part = np.zeros_like(seen), np.empty_like(wide)
+        for i, k in enumerate(self._neighbours(RUN)):
+            out.sides[i] = np.einsum("rk,rk->k", wide, seen[:, k]).reshape(RUN, WIDTH).sum(0)
+            words[:, k] += np.multiply(wide, np.tile(self.sides[i], RUN), out=part)
+        cells = near.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        np.add.at(out.words.reshape(-1), cells.ravel(), words.ravel())
+
+
+class Learner:
+    """Gradient descent in which each value's steps shrink with the slopes it has met (AdaGrad)."""
+
+    def __init__(self, rate: float):
+        self.net, self.rate = Network.start(), rate
+        self.slope, self.met = Network.zeros(), np.zeros_like(self.net.values)
+        self.part = np.empty_like(self.met)
+
+    def learn(self, ids: np.ndarray, runs: np.ndarray) -> None:
+        """One step on all words in the runs."""
+        self.net.slope(ids, runs, self.slope)
+        slope, part, values = self.slope.values, self.part, self.net.values
+        self.met += np.multiply(slope, slope, out=part)
+        np.sqrt(self.met, out=part)
+        part += 1e-3
+        np.divide(slope, part, out=part)
+        part *= self.rate
+        values -= part
+        np.clip(values, -LARGEST, LARGEST, out=values)
+
+
+class Numbers(dict):
+    """Numbers of words; those of rare words are kept once they were asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = rare_class(word)
+        return number
+
+
+def numbered(texts: list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one row of word numbers, with gaps of 0 between them, and where its runs start."""
+    known, gap = Numbers(numbers), [b""] * SIDE
+    known[b""] = 0
+    words = chain(gap, chain.from_iterable(chain(words, gap) for words in texts), [b""] * RUN)
+    ids = np.fromiter(map(known.__getitem__, words), np.int64)
+    return ids, np.arange(SIDE, len(ids) - RUN - SIDE + 1, RUN)
 
 
 def _average(parts: pd.DataFrame) -> pd.DataFrame:
@@ -144,7 +197,7 @@ def _average(parts: pd.DataFrame) -> pd.DataFrame:
                          "values": [values.astype(np.float32)]})
 
 
-def train(docs: DataFrame, numbers, rate: float = 0.1, step: int = 1024) -> np.ndarray:
+def train(docs: DataFrame, numbers, rate: float = 0.15, step: int = STEP) -> np.ndarray:
     """Network values learned from all of `docs`.
 
     Every task passes once over its own rows, hides each word in turn and learns to predict it from
@@ -156,18 +209,18 @@ def train(docs: DataFrame, numbers, rate: float = 0.1, step: int = 1024) -> np.n
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         part = TaskContext.get().partitionId()
-        net, rng, seen = Network.start(), np.random.default_rng(part), 0
+        learner, rng, seen = Learner(rate), np.random.default_rng(part), 0
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for i in range(0, len(texts), TEXTS):
-                ids, lengths = numbered([split_words(t) for t in texts[i:i + TEXTS]], numbers.value)
-                at = rng.permutation(places(lengths))
-                seen += sum(lengths)
-                for j in range(0, len(at), step):
-                    net.learn(ids, at[j:j + step], rate)
+                ids, runs = numbered([split_words(t) for t in texts[i:i + TEXTS]], numbers.value)
+                runs = rng.permutation(runs)
+                seen += np.count_nonzero(ids)
+                for j in range(0, len(runs), step):
+                    learner.learn(ids, runs[j:j + step])
         if seen:
-            yield record_batch([(i, part, float(seen), net.values[i * CHUNK:(i + 1) * CHUNK])
-                                for i in range(-(-len(net.values) // CHUNK))], schema)
+            yield record_batch([(i, part, float(seen), learner.net.values[i * CHUNK:(i + 1) * CHUNK])
+                                for i in range(-(-len(learner.net.values) // CHUNK))], schema)
     parts = materialize(docs.select("text").mapInArrow(run, ddl), "networks")
     top = parts.agg(F.max("part")).first()[0]
     while top is not None:
@@ -218,15 +271,14 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for start in range(0, batch.num_rows, TEXTS):
                 doc_ids, texts = (c.to_pylist() for c in batch.slice(start, TEXTS).columns)
                 texts = [split_words(t) for t in texts]
-                ids, lengths = numbered(texts, shared.value)
+                ids, runs = numbered(texts, shared.value)
                 rare = [[w for w in words if w not in shared.value] for words in texts]
-                at, n = places(lengths), np.array(lengths)
-                total, owner = np.zeros(len(n)), np.repeat(np.arange(len(n)), n)
-                for i in range(0, len(at), STEP):
-                    part = at[i:i + STEP]
-                    total += np.bincount(owner[i:i + STEP], net.log_chances(ids, part), len(n))
-                yield record_batch(list(zip(doc_ids, lengths, total, range(row, row + len(n)), rare)), schema)
-                row += len(n)
+                chances = np.concatenate([net.log_chances(ids, runs[i:i + STEP], RUN) for i in range(0, len(runs), STEP)] or [np.zeros(0)])
+                lengths = [len(words) for words in texts]
+                places = np.flatnonzero(ids) - SIDE
+                total = np.bincount(np.repeat(np.arange(len(texts)), lengths), chances[places], len(texts))
+                yield record_batch(list(zip(doc_ids, lengths, total, range(row, row + len(texts)), rare)), schema)
+                row += len(texts)
     scored = materialize(rows.mapInArrow(score, ddl), "scored")
     within = (scored.select("row", F.explode("rare").alias("word")).join(rare_shares(counts, numbers), "word")
               .groupBy("row").agg(F.sum("share").alias("within")))

@@ -17,3 +17,26 @@ def test_rare_words_score_by_their_counts(spark):
     data = [*enumerate([usual] * 6), *((10 + i, "once-end" if i == 4 else "often-end") for i in range(5))]
     got = {r.doc_id: r for r in scoring.score_documents(spark.createDataFrame(data, "doc_id long, text string")).collect()}
     assert abs(got[10].log_likelihood - got[14].log_likelihood - np.log(4)) < 1e-4
+
+
+def test_slope_is_that_of_the_log_chances():
+    """Over two texts, one of them longer than a run, and for values of every kind."""
+    numbers = {b"w%d" % i: 1 + 70 * i for i in range(40)}
+    ids, runs = scoring.numbered([[b"w%d" % (i * i % 40) for i in range(n)] for n in (45, 3)], numbers)
+    net, slope = scoring.Network.start(), scoring.Network.zeros()
+    rng = np.random.default_rng(1)
+    for weights in (net.classes, net.members):
+        weights[:] = rng.normal(0, 0.3, weights.shape)
+    net.slope(ids, runs, slope)
+    for name, at in (("words", (71, 3)), ("sides", (4, 2)), ("bias", 5), ("classes", (1, 24)), ("members", (1, 7, 2))):
+        values, sums = getattr(net, name), []
+        for change in (0.01, -0.02):
+            values[at] += change
+            sums.append(net.log_chances(ids, np.flatnonzero(ids)).sum())
+        assert abs((sums[1] - sums[0]) / 0.02 - getattr(slope, name)[at]) < 0.02
+
+
+def test_rare_words_are_counted_under_their_class(spark):
+    docs = spark.createDataFrame([("é a ab abc xabc a",), (None,), ("a",)], "text string")
+    found = {bytes(r.word): (r.ending, r.n) for r in scoring.count_words(docs).collect()}
+    assert found == {w.encode(): (scoring.rare_class(w.encode()), n) for w, n in {"é": 1, "a": 3, "ab": 1, "abc": 1, "xabc": 1}.items()}
