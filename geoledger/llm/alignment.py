@@ -29,7 +29,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoledger.llm.packing import Vocabulary
+from geoledger.llm.packing import vocabulary
 from geoledger.llm.perfect_hash import PerfectHash, build
 from geoledger.llm.words import arrow_schema, materialize, record_batch
 
@@ -59,7 +59,7 @@ class Encoders:
     """Both vocabularies with the bytes of their tokens."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        self.a = Vocabulary(byte_path).encoding
+        self.a = vocabulary(byte_path)
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         self.a_length = np.zeros(self.a.n_vocab, np.int64)
         for token in self.a.token_byte_values():

@@ -16,68 +16,35 @@ from geoledger.llm.words import arrow_schema, map_rows, materialize
 
 #: How a byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 300_000
 PIECES = ("doc_id {id}, source string, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
-class _NotSeparable(Exception):
-    """A part of a text starts or ends with white space, so it can't be tokenised by itself."""
-
-
-class Vocabulary(dict):
-    """Byte-level BPE ids, little-endian 32-bit, by word with its leading space.
-
-    A word between two single spaces always gets the same ids, so each is merged once and kept,
-    up to `CACHED_WORDS` of them. Texts with other runs of white space are tokenised whole.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        other = [b for b in range(256) if b not in plain]
-        to_byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-        ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items()
-                 if t not in special}
-        self.encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                          special_tokens=special)
-
-    def merged(self, text: str) -> bytes:
-        return np.asarray(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _NotSeparable
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.merged(" " + word)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if not rest or not first or first[-1].isspace():
-            return self.merged(text)
-        try:
-            return self.merged(first) + b"".join(map(self.__getitem__, rest))
-        except _NotSeparable:
-            return self.merged(text)
+@lru_cache(maxsize=1)
+def vocabulary(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE vocabulary of a `tokenizers` file."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    to_byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items()
+             if t not in special}
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-@lru_cache(maxsize=1)
-def vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
+def token_ids(encoding: tiktoken.Encoding, text: str | None, end_id: int) -> np.ndarray:
+    """Ids of a whole text, encoded in one call (calls for single words cost more than their merges), and the end id."""
+    ids = encoding.encode_to_numpy(text, allowed_special="all") if text else ()
+    return np.append(ids, end_id).astype("<u4")
 
 
 def tokenize(docs: DataFrame, vocabulary_path: str, id_col: str, text_col: str, source_col: str,
              end_id: int) -> DataFrame:
     """doc_id, source, tokens (16-bit where all ids fit, else 32-bit) and doc_tokens, the end id included."""
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(doc_id, source, text):
-        ids = np.frombuffer((vocabulary(vocabulary_path).encode(text) if text else b"") + end, "<u4")
+        ids = token_ids(vocabulary(vocabulary_path), text, end_id)
         return doc_id, source, ids.astype("<u2").tobytes() if ids.max() < 65536 else ids.tobytes(), len(ids)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),

@@ -37,6 +37,20 @@ def test_ids_round_trip_and_layout(spark):
         assert end == 1024 or end & (end - 1) == 0
 
 
+def test_a_text_is_encoded_in_one_call():
+    class Counting:
+        calls = 0
+
+        def __getattr__(self, name):
+            self.calls += 1
+            return getattr(packing.vocabulary(PATH), name)
+    encoding, text = Counting(), " ".join(f"word{i}," for i in range(300))
+    ids = packing.token_ids(encoding, text, 7)
+    assert encoding.calls == 1
+    assert ids.tolist() == Tokenizer.from_file(PATH).encode(text, add_special_tokens=False).ids + [7]
+    assert packing.token_ids(encoding, None, 7).tolist() == packing.token_ids(encoding, "", 7).tolist() == [7]
+
+
 def test_windows_keep_to_proportions(spark):
     data = [(i, "word " * (50 + i % 90), "en", "big" if i % 4 else "small", 1, "r", 0) for i in range(800)]
     pieces = packing.pack(frame(spark, data), PATH, chunk=64).collect()
