@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoledger.llm.words import arrow_schema, materialize, record_batch, split_words
+from geoledger.llm.words import arrow_schema, as_lists, materialize, record_batch, split_lists
 
 #: Words are numbered within classes, so that a prediction takes two choices among 64.
 CLASSES = MEMBERS = 64
@@ -26,6 +25,8 @@ CHUNK = 16_384
 TEXTS = 500
 RUN = 32
 STEP = 256
+#: Runs scored together.
+SCORED = 1024
 #: Words of one class predicted together, so that their chances stay in the processor's cache.
 PIECE = 240
 #: No weight grows beyond this, so that the exponentials of all sums stay finite.
@@ -41,10 +42,8 @@ def count_words(docs: DataFrame) -> DataFrame:
     """word, ending (its `rare_class`) and n over all of `docs`, counted within each batch first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = Counter()
-            for text in batch.column(0).to_pylist():
-                counts.update(split_words(text))
-            yield pa.RecordBatch.from_arrays([pa.array(counts, schema[0].type), pa.array(counts.values(), schema[1].type)], schema=schema)
+            counts = pc.value_counts(split_lists(batch.column(0)).flatten())
+            yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(counts.flatten(), schema)], schema=schema)
     ddl = "word binary, n long"
     schema = arrow_schema(ddl)
     ending = FREQUENT + 1 + F.crc32(F.substring("word", -3, 3)) % RARE
@@ -101,29 +100,26 @@ class Network:
         h[:, :WIDTH] = np.tanh(total, out=total).reshape(-1, WIDTH)[places]
         return near, seen, places, target[places], h
 
-    def _chances(self, target: np.ndarray, h: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
-        """For each piece of a class: the weights of all classes and of its members, and the chances of both."""
+    def _odds(self, target: np.ndarray, h: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each piece of a class: the weights of all classes and of its members, the odds of both, and their two sums."""
         edges = np.searchsorted(target // MEMBERS, np.arange(CLASSES + 1)).tolist()
         ones = np.ones(MEMBERS, np.float32)
+        both = np.concatenate([np.broadcast_to(self.classes, self.members.shape), self.members], 1)
+        turned = np.ascontiguousarray(both.transpose(0, 2, 1))
         for c, (first, end) in enumerate(zip(edges, edges[1:])):
-            if first == end:
-                continue
-            weights = np.concatenate([self.classes, self.members[c]])
-            across = np.ascontiguousarray(weights.T)
             for at in range(first, end, PIECE):
                 rows = slice(at, min(at + PIECE, end))
-                e = h[rows] @ across
+                e = h[rows] @ turned[c]
                 e = np.exp(e, out=e).reshape(-1, MEMBERS)
-                e /= (e @ ones)[:, None]
-                yield c, rows, weights, e.reshape(-1, CLASSES + MEMBERS)
+                yield c, rows, both[c], e, e @ ones
 
     def log_chances(self, ids: np.ndarray, at: np.ndarray, length: int = 1) -> np.ndarray:
         """Log-probability of the word at each place, given the words around it, for runs of `length` places from `at` on."""
         *_, places, target, h = self._around(ids, at, length, gaps=True)
-        out, member = np.zeros(len(places)), CLASSES + target % MEMBERS
-        for c, rows, _, chance in self._chances(target, h):
-            own = chance[np.arange(len(chance)), member[rows]]
-            out[places[rows]] = np.log(chance[:, c] + 1e-12) + np.log(own + 1e-12)
+        out, member = np.zeros(len(places)), target % MEMBERS
+        for c, rows, _, odds, total in self._odds(target, h):
+            own = odds[np.arange(1, len(odds), 2), member[rows]]
+            out[places[rows]] = np.log(odds[::2, c] / total[::2] + 1e-12) + np.log(own / total[1::2] + 1e-12)
         return out
 
     def slope(self, ids: np.ndarray, runs: np.ndarray, out: Network) -> None:
@@ -131,7 +127,9 @@ class Network:
         near, seen, places, target, h = self._around(ids, runs, RUN, gaps=False)
         out.values[:] = 0
         back, member = np.empty_like(h), CLASSES + target % MEMBERS
-        for c, rows, weights, error in self._chances(target, h):
+        for c, rows, weights, error, total in self._odds(target, h):
+            error /= total[:, None]
+            error = error.reshape(-1, CLASSES + MEMBERS)
             error[:, c] -= 1
             error[np.arange(len(error)), member[rows]] -= 1
             np.matmul(error, weights, out=back[rows])
@@ -172,21 +170,28 @@ class Learner:
         np.clip(values, -LARGEST, LARGEST, out=values)
 
 
-class Numbers(dict):
-    """Numbers of words; those of rare words are kept once they were asked for."""
+def word_numbers(words: pa.Array, numbers: dict[bytes, int]) -> tuple[np.ndarray, pa.Array]:
+    """The number of each word, and the words without one of their own, whose endings are looked up once each."""
+    at = pc.index_in(words, value_set=pa.array(numbers, words.type))
+    ids = np.array([*numbers.values(), 0], np.int64)[at.fill_null(-1).to_numpy()]
+    rare = words.filter(at.is_null())
+    endings = pc.binary_slice(rare, -3, None).dictionary_encode()
+    classes = np.array([rare_class(e) for e in endings.dictionary.to_pylist()], np.int64)
+    ids[at.is_null().to_numpy(zero_copy_only=False)] = classes[endings.indices.to_numpy()]
+    return ids, rare
 
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = rare_class(word)
-        return number
 
+def in_runs(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts of these lengths as one row of word numbers, with gaps of 0 between them, and where its runs start."""
+    row = np.zeros(len(ids) + SIDE * (len(lengths) + 1) + RUN, np.int64)
+    row[np.arange(len(ids)) + SIDE * (1 + np.repeat(np.arange(len(lengths)), lengths))] = ids
+    return row, np.arange(SIDE, len(row) - RUN - SIDE + 1, RUN)
 
-def numbered(texts: list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one row of word numbers, with gaps of 0 between them, and where its runs start."""
-    known, gap = Numbers(numbers), [b""] * SIDE
-    known[b""] = 0
-    words = chain(gap, chain.from_iterable(chain(words, gap) for words in texts), [b""] * RUN)
-    ids = np.fromiter(map(known.__getitem__, words), np.int64)
-    return ids, np.arange(SIDE, len(ids) - RUN - SIDE + 1, RUN)
+
+def numbered(texts: pa.ListArray | list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Texts, each a list of words, as a row of word numbers with its runs."""
+    texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.list_(pa.binary()))
+    return in_runs(word_numbers(texts.flatten(), numbers)[0], texts.value_lengths().to_numpy())
 
 
 def _average(parts: pd.DataFrame) -> pd.DataFrame:
@@ -211,9 +216,8 @@ def train(docs: DataFrame, numbers, rate: float = 0.15, step: int = STEP) -> np.
         part = TaskContext.get().partitionId()
         learner, rng, seen = Learner(rate), np.random.default_rng(part), 0
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for i in range(0, len(texts), TEXTS):
-                ids, runs = numbered([split_words(t) for t in texts[i:i + TEXTS]], numbers.value)
+            for i in range(0, batch.num_rows, TEXTS):
+                ids, runs = numbered(split_lists(batch.column(0).slice(i, TEXTS)), numbers.value)
                 runs = rng.permutation(runs)
                 seen += np.count_nonzero(ids)
                 for j in range(0, len(runs), step):
@@ -232,12 +236,14 @@ def train(docs: DataFrame, numbers, rate: float = 0.15, step: int = STEP) -> np.
     return Network.start().values
 
 
-def rare_shares(counts: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
-    """word and share for all words without a number: the log of its part in its class's words."""
-    known = counts.sparkSession.createDataFrame([(w,) for w in numbers], "word binary")
-    rare = counts.join(F.broadcast(known), "word", "left_anti")
-    totals = rare.groupBy("ending").agg(F.sum("n").alias("total"))
-    return rare.join(F.broadcast(totals), "ending").select("word", F.log(F.col("n") / F.col("total")).alias("share"))
+def log_totals(counts: DataFrame, frequent: list) -> np.ndarray:
+    """By word number: the log of how often words share it, 0 for the `frequent` words, which share none."""
+    totals = np.zeros(CLASSES * MEMBERS)
+    for row in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect():
+        totals[row.ending] = row.n
+    for row in frequent:
+        totals[row.ending] -= row.n
+    return np.log(np.maximum(totals, 1))
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -258,7 +264,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     numbers = {bytes(r.word): i + 1 for i, r in enumerate(frequent)}
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(numbers)
-    network = context.broadcast(train(rows, shared))
+    network = context.broadcast((train(rows, shared), log_totals(counts, frequent)))
 
     ddl = (f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, "
            "by_class double, row long, rare array<binary>")
@@ -266,21 +272,25 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        net, row = Network(network.value), TaskContext.get().partitionId() << 40
+        values, totals = network.value
+        net, row = Network(values), TaskContext.get().partitionId() << 40
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
-                doc_ids, texts = (c.to_pylist() for c in batch.slice(start, TEXTS).columns)
-                texts = [split_words(t) for t in texts]
-                ids, runs = numbered(texts, shared.value)
-                rare = [[w for w in words if w not in shared.value] for words in texts]
-                chances = np.concatenate([net.log_chances(ids, runs[i:i + STEP], RUN) for i in range(0, len(runs), STEP)] or [np.zeros(0)])
-                lengths = [len(words) for words in texts]
-                places = np.flatnonzero(ids) - SIDE
-                total = np.bincount(np.repeat(np.arange(len(texts)), lengths), chances[places], len(texts))
-                yield record_batch(list(zip(doc_ids, lengths, total, range(row, row + len(texts)), rare)), schema)
+                doc_ids, texts = batch.slice(start, TEXTS).columns
+                words = split_lists(texts)
+                lengths = words.value_lengths().to_numpy()
+                numbers, rare = word_numbers(words.flatten(), shared.value)
+                ids, runs = in_runs(numbers, lengths)
+                chances = np.concatenate([net.log_chances(ids, runs[i:i + SCORED], RUN) for i in range(0, len(runs), SCORED)])
+                owner = np.repeat(np.arange(len(texts)), lengths)
+                by_class = np.bincount(owner, chances[np.flatnonzero(ids) - SIDE] - totals[numbers], len(texts))
+                n_rare = np.bincount(owner[numbers > FREQUENT], minlength=len(texts))
+                columns = [doc_ids, lengths, by_class, np.arange(row, row + len(texts)), as_lists(rare, n_rare)]
+                yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, schema)], schema=schema)
                 row += len(texts)
     scored = materialize(rows.mapInArrow(score, ddl), "scored")
-    within = (scored.select("row", F.explode("rare").alias("word")).join(rare_shares(counts, numbers), "word")
+    repeated = counts.where("n > 1").select("word", F.log("n").alias("share"))
+    within = (scored.select("row", F.explode("rare").alias("word")).join(repeated, "word")
               .groupBy("row").agg(F.sum("share").alias("within")))
     total = F.col("by_class") + F.coalesce("within", F.lit(0.0))
     return scored.join(within, "row", "left").select(

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +26,21 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").split() if text else []
 
 
+def as_lists(words: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive words as lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), words)
+
+
+def split_lists(texts: pa.Array) -> pa.ListArray:
+    """`split_words` of all texts of an Arrow array at once."""
+    parts = pc.ascii_split_whitespace(texts.fill_null(""))
+    words = parts.flatten().cast(pa.binary())
+    real = pc.greater(pc.binary_length(words), 0)
+    owner = np.repeat(np.arange(len(texts)), parts.value_lengths().to_numpy())
+    lengths = np.bincount(owner[real.to_numpy(zero_copy_only=False)], minlength=len(texts))
+    return as_lists(words.filter(real), lengths)
+
+
 def word_count(text: Column) -> Column:
     """Number of words, computed by Spark; null texts have none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 
 from geoledger.llm import scoring
+from geoledger.llm.words import split_lists, split_words
 
 
 def test_every_word_is_learned(spark):
@@ -19,6 +21,24 @@ def test_rare_words_score_by_their_counts(spark):
     assert abs(got[10].log_likelihood - got[14].log_likelihood - np.log(4)) < 1e-4
 
 
+def test_rare_words_are_numbered_by_distinct_endings(monkeypatch):
+    asked, find = [], scoring.rare_class
+    monkeypatch.setattr(scoring, "rare_class", lambda word: asked.append(word) or find(word))
+    words = [b"%d-%s" % (i, end) for i in range(200) for end in (b"ing", b"ed.")] + [b"the", b"a"]
+    ids, _ = scoring.numbered([words, [], [b"the"]], {b"the": 9})
+    assert sorted(asked) == [b"a", b"ed.", b"ing"]
+    gap = [0] * scoring.SIDE
+    want = [find(w) for w in words[:-2]] + [9, find(b"a")]
+    assert ids.tolist() == [*gap, *want, *gap, *gap, 9, *gap, *[0] * scoring.RUN]
+
+
+def test_words_of_arrow_texts():
+    """Arrow's white space and Python's are the same, also at both ends of a text and in parts of an array."""
+    texts = [" a b\n\x0bc ", "", None, " ", "x\x1cy\xa0z\x85 é", "\t"]
+    for at in range(3):
+        assert split_lists(pa.array(texts)[at:]).to_pylist() == [split_words(t) for t in texts[at:]]
+
+
 def test_slope_is_that_of_the_log_chances():
     """Over two texts, one of them longer than a run, and for values of every kind."""
     numbers = {b"w%d" % i: 1 + 70 * i for i in range(40)}
